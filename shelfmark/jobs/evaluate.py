@@ -1,11 +1,14 @@
 """Measure a text classifier against labelled texts, stored labels and known misreadings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.conventions import LEVEL_COLUMNS, LEVELS, SPLITS, TRAIN
+from shelfmark.conventions import LEVEL_COLUMNS, LEVELS, SEED, SPLITS, TRAIN
 from shelfmark.functions.codes import shared_depth
 from shelfmark.functions.levels import leading_true, level_rows
+from shelfmark.functions.randomness import random_bits
 from shelfmark.model.classifier import Classifier
 from shelfmark.operators import metrics
 from shelfmark.operators.batch_metrics import accuracy_by_class, batch_accuracy
@@ -30,6 +33,11 @@ def evaluate_sets(model: Classifier, samples: DataFrame) -> DataFrame:
     return metrics.measure_by_depth(sample_outcomes(model, samples), ["split_name"], measures)
 
 
+def in_random_order(samples: DataFrame, key: Sequence[str], seed: int = SEED) -> DataFrame:
+    """Give samples that have no order of their own a random, reproducible ``sample_id``."""
+    return samples.withColumn("sample_id", random_bits(seed, "order", *map(F.col, key)))
+
+
 def class_report(model: Classifier, samples: DataFrame, order_by: str, rows_path: str) -> DataFrame:
     """Box-plot figures per true top-level class. The per-row results go to ``rows_path``."""
     rows = batch_accuracy(sample_outcomes(model, samples), order_by)

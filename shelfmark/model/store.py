@@ -14,7 +14,7 @@ from shelfmark.model.classifier import Classifier
 from shelfmark.model.labels import MAX_CLASSES, LabelSet
 from shelfmark.model.network import as_lists, as_matrix
 from shelfmark.model.tokenizers import HashedNgrams, WordPieces
-from shelfmark.sources.files import exists, read_text, write_file
+from shelfmark.sources.files import DamagedFileError, exists, read_text, write_file
 from shelfmark.sources.tables import read_table, table_path
 
 MANIFEST = "model.json"
@@ -48,7 +48,7 @@ def read_manifest(spark: SparkSession, folder: str) -> dict[str, Any] | None:
         return None
     try:
         return json.loads(read_text(spark, location))
-    except json.JSONDecodeError:
+    except (DamagedFileError, json.JSONDecodeError):
         return None
 
 

@@ -16,6 +16,7 @@ from shelfmark.conventions import SEQUENCE_LENGTH
 from shelfmark.functions.text import hashed_ngrams
 from shelfmark.functions.vectors import pad
 from shelfmark.model.network import as_lists
+from shelfmark.sources.files import read_text
 
 MAX_PIECES = 500_000
 MAX_WORD_LENGTH = 100
@@ -24,7 +25,7 @@ MAX_WORD_LENGTH = 100
 PAD, UNK, CLS, SEP = "[PAD]", "[UNK]", "[CLS]", "[SEP]"
 
 # Control and format characters and the replacement character, except those that separate words.
-_INVISIBLE = r"[\p{Cc}\p{Cf}�&&[^\t\n\r]]"
+_INVISIBLE = r"[\p{Cc}\p{Cf}\x{FFFD}&&[^\t\n\r]]"
 
 # Characters that are words of their own: punctuation, ASCII symbols and the CJK ideograph blocks.
 _OWN_WORD = (
@@ -66,6 +67,12 @@ class WordPieces:
         table = collect_bounded(columns, MAX_PIECES, "the word-piece table").sort_by("piece_id")
         return cls(*(tuple(column.to_pylist()) for column in table.columns), length)
 
+    @classmethod
+    def from_file(cls, spark: SparkSession, path: str, length: int = SEQUENCE_LENGTH) -> "WordPieces":
+        """Read the usual vocabulary file: one piece per line, with ids counting from 0."""
+        pieces = read_text(spark, path).replace("\r\n", "\n").removesuffix("\n").split("\n")
+        return cls(tuple(pieces), tuple(range(len(pieces))), length)
+
     def tokens(self, text: Column) -> Column:
         """The positions in ``pieces`` of the tokens that the encoder reads, without padding."""
         pieces, length = self._shared_pieces, self.length

@@ -101,20 +101,24 @@ SELECT * REPLACE (
 """
 
 
-def _profile(name: str, extract: str) -> str:
-    return f"""
-    SELECT '{name}' AS extract_name, column_name, count(*) AS row_count,
-           count(nullif(field, '')) AS filled_count,
-           count(DISTINCT nullif(field, '')) AS distinct_count,
-           sum(length(field))::BIGINT AS total_chars
-    FROM (SELECT coalesce(COLUMNS(*)::VARCHAR, '') FROM ({extract}))
-    UNPIVOT (field FOR column_name IN (COLUMNS(*)))
-    GROUP BY column_name
-    """
+def _profile(name: str, columns: str) -> str:
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{name}' AS extract_name, '{column}' AS column_name, count(*) AS row_count,
+               count(field) AS filled_count, count(DISTINCT field) AS distinct_count,
+               coalesce(sum(length(field)), 0)::BIGINT AS total_chars
+        FROM (SELECT nullif({column}::VARCHAR, '') AS field FROM {name}_extract)
+        """
+        for column in columns.split(", ")
+    )
+
 
+_VARIANT_COLUMNS = "row_id, ocr_value_id, ocr_value, ocr_value_id_correct, ocr_value_correct"
 
 EXTRACT_PROFILES = f"""
-{_profile("verified_ocrs", TRUSTED_LABELS)} UNION ALL {_profile("fuzzy_mappings", VARIANT_EXTRACT)}
+WITH verified_ocrs_extract AS ({TRUSTED_LABELS}), fuzzy_mappings_extract AS ({VARIANT_EXTRACT})
+{_profile("verified_ocrs", f"{_KEY}, ocr_value_id, sum_receipts")}
+UNION ALL {_profile("fuzzy_mappings", _VARIANT_COLUMNS)}
 """
 
 CHAIN_ENDS = """

@@ -2,12 +2,17 @@
 
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Names that Spark's file writers and their commit protocols leave in an output folder.
 _OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary", ".spark-staging-")
 
 
+class DamagedFileError(OSError):
+    """A file is not what was meant to be written, as after a crash in mid-write."""
+
+
 def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """The Hadoop ``FileSystem`` and ``Path`` of a path or URL."""
     path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
@@ -47,6 +52,10 @@ def read_text(spark: SparkSession, location: str) -> str:
     stream = filesystem.open(path)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8-sig")
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+            raise DamagedFileError(f"{location} does not match its checksum") from error
+        raise
     finally:
         stream.close()
 
