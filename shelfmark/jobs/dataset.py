@@ -4,10 +4,9 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.bounded import broadcast_if_small
 from shelfmark.conventions import SEED, SPLITS
 from shelfmark.jobs.encode import load_records
 from shelfmark.jobs.export import VARIANT_EXTRACT_NAME, VERIFIED_EXTRACT_NAME
@@ -17,6 +16,7 @@ from shelfmark.operators.variants import (
     NoMisreadingsError,
     add_misreadings,
     clean_variants,
+    distinct_spellings,
     is_misreading,
 )
 from shelfmark.operators.vocabulary import build_vocabulary, category_counts, encode_categories
@@ -54,27 +54,18 @@ def build_dataset(
     extracts do not match; with ``require_misreadings`` it fails the job before anything is written.
     """
     variant_extract = read_csv(spark, f"{raw_dir}/{VARIANT_EXTRACT_NAME}", schemas.VARIANT_EXTRACT)
-    (records, _), variants = run_together(
+    (records, _), spellings = run_together(
         spark,
         partial(load_records, spark, f"{raw_dir}/{VERIFIED_EXTRACT_NAME}"),
-        partial(materialize, clean_variants(variant_extract)),
+        partial(materialize, distinct_spellings(clean_variants(variant_extract))),
     )
-    categories = broadcast_if_small(category_counts(records))
-
-    holdout = draw_holdout(categories, seed=seed)
-    held_out_records = categories.where(holdout.includes).agg(F.sum("record_count")).first()[0] or 0
-    log.info("held out %d categories with %d records", holdout.size, held_out_records)
-
+    categories = materialize(category_counts(records))
     unit = ["verified_ocr"] if split_by_text else RECORD_KEY
-    split_records = assign_splits(records, holdout, unit=unit, seed=seed)
-    in_set = [F.col("split_name") == name for name in SPLITS]
-    rows, counts = materialize_observed(
-        add_misreadings(split_records, variants, within=["split_name"]),
-        rows=F.array(*[F.count_if(member) for member in in_set]),
-        misreadings=F.array(*[F.count_if(member & is_misreading()) for member in in_set]),
+    (rows, report), vocabulary = run_together(
+        spark,
+        lambda: _split_and_augment(records, categories, spellings, unit, seed),
+        lambda: materialize(build_vocabulary(categories)),
     )
-    by_set = {name: dict(zip(SPLITS, values)) for name, values in counts.items()}
-    report = DatasetReport(holdout.size, held_out_records, **by_set)
 
     plain_sets = [name for name, count in report.misreadings.items() if not count]
     if plain_sets:
@@ -83,11 +74,31 @@ def build_dataset(
             raise NoMisreadingsError(problem)
         log.warning(problem)
 
-    vocabulary = broadcast_if_small(build_vocabulary(categories))
     run_together(
         spark,
-        partial(dataset.write_splits, encode_categories(rows, vocabulary)),
-        partial(write_vocabulary, vocabulary, dataset.vocabulary_path),
-        partial(write_category_list, categories, dataset.categories_path),
+        lambda: dataset.write_splits(encode_categories(rows, vocabulary)),
+        lambda: write_vocabulary(vocabulary, dataset.vocabulary_path),
+        lambda: write_category_list(categories, dataset.categories_path),
     )
     return report
+
+
+def _split_and_augment(
+    records: DataFrame, categories: DataFrame, spellings: DataFrame, unit: list[str], seed: int
+) -> tuple[DataFrame, DatasetReport]:
+    holdout = draw_holdout(categories, seed=seed)
+    (held_out_records,), split_records = run_together(
+        records.sparkSession,
+        categories.where(holdout.includes).agg(F.coalesce(F.sum("record_count"), F.lit(0))).first,
+        partial(assign_splits, records, holdout, unit=unit, seed=seed),
+    )
+    log.info("held out %d categories with %d records", holdout.size, held_out_records)
+
+    in_set = [F.col("split_name") == name for name in SPLITS]
+    rows, counts = materialize_observed(
+        add_misreadings(split_records, spellings, within=["split_name"]),
+        rows=F.array(*[F.count_if(member) for member in in_set]),
+        misreadings=F.array(*[F.count_if(member & is_misreading()) for member in in_set]),
+    )
+    by_set = {name: dict(zip(SPLITS, values)) for name, values in counts.items()}
+    return rows, DatasetReport(holdout.size, held_out_records, **by_set)

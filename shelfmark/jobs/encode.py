@@ -42,7 +42,10 @@ class EncodingOutputs:
 
 @dataclass(frozen=True)
 class EncodingReport:
-    """Row counts. ``too_deep`` are the loaded rows whose code has more than five levels."""
+    """Row counts. ``too_deep`` are the loaded rows whose code has more than five levels.
+
+    Loaded rows are counted in passing, so those that a lost executor had read may count twice.
+    """
 
     loaded: int
     too_deep: int
@@ -75,17 +78,22 @@ def load_records(spark: SparkSession, extract_path: str) -> tuple[DataFrame, Enc
     return records, report
 
 
-def encode_extract(spark: SparkSession, extract_path: str, outputs: EncodingOutputs) -> EncodingReport:
+def encode_extract(
+    spark: SparkSession, extract_path: str, outputs: EncodingOutputs
+) -> EncodingReport:
     """Encode an extract with a vocabulary that is built from its own codes."""
     records, report = load_records(spark, extract_path)
-    categories = broadcast_if_small(category_counts(records))
-    vocabulary = broadcast_if_small(build_vocabulary(categories))
-    run_together(
-        spark,
-        partial(write_csv, encode_categories(records, vocabulary), outputs.records),
-        partial(write_vocabulary, vocabulary, outputs.vocabulary),
-        partial(write_category_list, categories, outputs.categories),
-    )
+    categories = category_counts(records)
+
+    def encode() -> None:
+        vocabulary = broadcast_if_small(build_vocabulary(categories))
+        run_together(
+            spark,
+            lambda: write_csv(encode_categories(records, vocabulary), outputs.records),
+            lambda: write_vocabulary(vocabulary, outputs.vocabulary),
+        )
+
+    run_together(spark, encode, partial(write_category_list, categories, outputs.categories))
     log.info("saved %d encoded rows", report.saved)
     return report
 
@@ -112,7 +120,8 @@ def encode_with_vocabulary(
     categories = broadcast_if_small(
         mark_unencodable(encode_categories(category_counts(records), vocabulary))
     )
-    rejected, example = categories.where(lacking).agg(F.sum("record_count"), F.min("category")).first()
+    unencodable = categories.where(lacking)
+    rejected, example = unencodable.agg(F.sum("record_count"), F.min("category")).first()
     if rejected:
         problem = f"{rejected} records have a segment that the vocabulary lacks, such as {example}"
         if strict:

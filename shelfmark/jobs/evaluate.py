@@ -12,9 +12,10 @@ from shelfmark.functions.randomness import random_bits
 from shelfmark.model.classifier import Classifier
 from shelfmark.operators import metrics
 from shelfmark.operators.batch_metrics import accuracy_by_class, batch_accuracy
-from shelfmark.operators.outcomes import outcomes
+from shelfmark.operators.outcomes import outcomes, predicted_at, target_at
 from shelfmark.operators.trusted import TEXT_KEY, unreviewed_machine_labels
 from shelfmark.sources.tables import write_table
+from shelfmark.workspace import materialize
 
 
 def sample_outcomes(model: Classifier, samples: DataFrame) -> DataFrame:
@@ -38,10 +39,17 @@ def in_random_order(samples: DataFrame, key: Sequence[str], seed: int = SEED) ->
     return samples.withColumn("sample_id", random_bits(seed, "order", *map(F.col, key)))
 
 
+def batch_results(model: Classifier, samples: DataFrame, order_by: str) -> DataFrame:
+    """Each sample's top-level prediction and target, beside the five accuracies of its batch."""
+    judged = sample_outcomes(model, samples)
+    needed = judged.select(order_by, predicted_at(1), target_at(1), "right_depth")
+    # Stored first, as sorting would otherwise score the texts a second time to sample its bounds.
+    return batch_accuracy(materialize(needed), order_by)
+
+
 def class_report(model: Classifier, samples: DataFrame, order_by: str, rows_path: str) -> DataFrame:
-    """Box-plot figures per true top-level class. The per-row results go to ``rows_path``."""
-    rows = batch_accuracy(sample_outcomes(model, samples), order_by)
-    return accuracy_by_class(write_table(rows, rows_path))
+    """Box-plot figures per true top-level class. The ``batch_results`` go to ``rows_path``."""
+    return accuracy_by_class(write_table(batch_results(model, samples, order_by), rows_path))
 
 
 def accuracy_against_baseline(model: Classifier, samples: DataFrame) -> DataFrame:
@@ -80,7 +88,9 @@ def accuracy_against_baseline(model: Classifier, samples: DataFrame) -> DataFram
     return all_rows.join(measured, ["split_name", "depth"], "left").fillna(0, subset="row_count")
 
 
-def recheck_machine_labels(model: Classifier, sightings: DataFrame, reviews: DataFrame) -> DataFrame:
+def recheck_machine_labels(
+    model: Classifier, sightings: DataFrame, reviews: DataFrame
+) -> DataFrame:
     """The model's own code for each unreviewed machine label, and how far the two agree."""
     labels = (
         unreviewed_machine_labels(sightings, reviews)
@@ -91,7 +101,8 @@ def recheck_machine_labels(model: Classifier, sightings: DataFrame, reviews: Dat
     return (
         model.classify(labels, "ocr_value_verified")
         .drop("predicted")
-        .withColumns({"agreed_levels": shared_depth(stored, predicted), "same_code": stored == predicted})
+        .withColumn("agreed_levels", shared_depth(stored, predicted))
+        .withColumn("same_code", stored == predicted)
     )
 
 

@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators.joins import having_key
 from shelfmark.operators.trusted import (
     LABEL_KEY,
     TEXT_KEY,
@@ -17,6 +16,7 @@ from shelfmark.operators.trusted import (
 )
 from shelfmark.sources import schemas
 from shelfmark.sources.keyed_table import KeyedTable
+from shelfmark.workspace import materialize, run_together
 
 _REVIEW_SCHEMA = "mapping_group_id bigint, verified_ocr_value_id bigint, open_reviews bigint"
 
@@ -51,47 +51,65 @@ class TrustedLabelStore:
         if increment_no > previous + 1:
             raise ValueError(f"increment {previous + 1} must be applied before {increment_no}")
 
-        new_reviews, new_totals = open_review_counts(reviews), receipt_totals(sightings)
-        reviewed = new_reviews.select(*TEXT_KEY)
-        touched = partial(having_key, keys=reviewed.union(sightings.select(*TEXT_KEY)))
-
-        old_reviews = self._reviews.read(previous, only=partial(having_key, keys=reviewed))
-        self._reviews.commit(_add(old_reviews, new_reviews, "open_reviews"), version=increment_no)
+        def merge_reviews() -> None:
+            arrived = open_review_counts(reviews)
+            stored = self._reviews.read(previous, matching=arrived.select(*TEXT_KEY))
+            self._reviews.commit(_add(stored, arrived, "open_reviews"), version=increment_no)
+
+        totals, touched = receipt_totals(sightings), None
+        if previous < 0:
+            merge_reviews()
+        else:
+            named = sightings.select(*TEXT_KEY).union(open_review_counts(reviews).select(*TEXT_KEY))
+            _, touched = run_together(
+                sightings.sparkSession, merge_reviews, partial(materialize, named.distinct())
+            )
+            totals = _add(self._labels.read(previous, matching=touched), totals, "receipts")
 
-        totals = _add(self._labels.read(previous, only=touched), new_totals, "receipts")
-        labels = with_open_reviews(totals, self._reviews.read(increment_no, only=touched))
+        labels = with_open_reviews(totals, self._reviews.read(increment_no, matching=touched))
         return self._labels.commit(
             labels.withColumns(extract_columns()), deleted=awaits_review(), version=increment_no
         )
 
     def changes(self, increment_no: int) -> DataFrame:
         """Every label present before or after an increment, with its ``change_kind``."""
-        after, values = F.col("after"), list(extract_columns())
-        versions = self.read(increment_no).withColumn("after", F.lit(True))
-        versions = versions.union(self.read(increment_no - 1).withColumn("after", F.lit(False)))
+        version, values = F.col("version"), list(extract_columns())
+        written = self._labels.changes(increment_no).select(
+            *LABEL_KEY, *values, F.when(F.col("is_deleted"), "gone").otherwise("new")
+        )
+        versions = self.read(increment_no - 1).withColumn("version", F.lit("old")).union(written)
+
+        def value(name: str, of: str) -> Column:
+            return F.max(F.when(version == of, F.col(name)))
+
+        def has(wanted: str) -> Column:
+            return F.bool_or(version == wanted)
+
+        def after(name: str) -> Column:
+            return F.when(has("new"), value(name, "new")).when(~has("gone"), value(name, "old"))
 
         def same(name: str) -> Column:
-            return F.col(name).eqNullSafe(F.col(f"old_{name}"))
+            return after(name).eqNullSafe(value(name, "old"))
 
         change_kind = (
-            F.when(~F.col("was_there"), "inserted")
-            .when(~F.col("is_there"), "deleted")
+            F.when(~has("old"), F.when(has("new"), "inserted"))
+            .when(has("gone"), "deleted")
             .when(same("ocr_value_id") & same("sum_receipts"), "unchanged")
             .otherwise("updated")
         )
         return (
             versions.groupBy(*LABEL_KEY)
             .agg(
-                F.bool_or(after).alias("is_there"),
-                F.bool_or(~after).alias("was_there"),
-                *[F.max(F.when(after, F.col(name))).alias(name) for name in values],
-                *[F.max(F.when(~after, F.col(name))).alias(f"old_{name}") for name in values],
+                *[after(name).alias(name) for name in values],
+                value("sum_receipts", "old").alias("old_sum_receipts"),
+                change_kind.alias("change_kind"),
             )
-            .select(*LABEL_KEY, *values, "old_sum_receipts", change_kind.alias("change_kind"))
+            .where(F.col("change_kind").isNotNull())
         )
 
 
 def _add(stored: DataFrame, arrived: DataFrame, amount: str) -> DataFrame:
     """Add up ``amount`` over both tables, by the other columns of ``arrived``."""
     key = [name for name in arrived.columns if name != amount]
-    return stored.select(*arrived.columns).union(arrived).groupBy(*key).agg(F.sum(amount).alias(amount))
+    both = stored.select(*arrived.columns).union(arrived)
+    return both.groupBy(*key).agg(F.sum(amount).alias(amount))

@@ -16,7 +16,12 @@ from shelfmark.model.training import Samples, fit
 from shelfmark.operators.cleaning import training_records
 from shelfmark.operators.features import assemble_features
 from shelfmark.operators.trusted import trusted_labels
-from shelfmark.operators.variants import add_misreadings, clean_variants, variant_extract
+from shelfmark.operators.variants import (
+    add_misreadings,
+    clean_variants,
+    distinct_spellings,
+    variant_extract,
+)
 from shelfmark.operators.vocabulary import build_vocabulary, category_counts, encode_categories
 from shelfmark.sources.tables import write_table
 from shelfmark.workspace import materialize, materialize_observed, run_together
@@ -65,7 +70,7 @@ def all_training_rows(
     records, variants = run_together(
         sightings.sparkSession,
         lambda: materialize(training_records(trusted_labels(sightings, reviews))),
-        lambda: materialize(clean_variants(variant_extract(mappings))),
+        lambda: materialize(distinct_spellings(clean_variants(variant_extract(mappings)))),
     )
     vocabulary = broadcast_if_small(build_vocabulary(category_counts(records)))
     return encode_categories(add_misreadings(records, variants), vocabulary), vocabulary
@@ -96,7 +101,10 @@ def refit_and_classify(
     texts = (
         seen.union(rows.select("ocr", F.lit(True)))
         .groupBy(text)
-        .agg(F.count_if(~F.col("trained")).alias("row_count"), (~F.bool_or("trained")).alias("is_new"))
+        .agg(
+            F.count_if(~F.col("trained")).alias("row_count"),
+            (~F.bool_or("trained")).alias("is_new"),
+        )
         .where(F.col("row_count") > 0)
     )
     return write_table(model.classify(texts, text).drop("predicted"), predictions_path)

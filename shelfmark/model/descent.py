@@ -1,4 +1,4 @@
-"""One shard's share of an epoch: a pass of mini-batch Adam over its rows."""
+"""One shard's share of an epoch: a pass of mini-batch steps over its rows."""
 
 from typing import NamedTuple
 
@@ -28,20 +28,37 @@ class Stage(NamedTuple):
 
 
 class Adam:
-    """Adam on a copy of a matrix, in which a step only moves the rows that have a slope."""
+    """Adam on a copy of a matrix."""
 
     def __init__(self, start: np.ndarray, learning_rate: float):
         self.values = start.copy()
         self._mean, self._square = np.zeros_like(start), np.zeros_like(start)
         self._learning_rate, self._steps = learning_rate, 0
 
-    def step(self, slope: np.ndarray, rows: np.ndarray | slice = slice(None)) -> None:
+    def step(self, slope: np.ndarray) -> None:
         self._steps += 1
-        self._mean[rows] = mean = _MEAN_DECAY * self._mean[rows] + (1 - _MEAN_DECAY) * slope
-        square = _SQUARE_DECAY * self._square[rows] + (1 - _SQUARE_DECAY) * slope * slope
-        self._square[rows] = square
+        self._mean += (1 - _MEAN_DECAY) * (slope - self._mean)
+        self._square += (1 - _SQUARE_DECAY) * (slope * slope - self._square)
         correction = (1 - _SQUARE_DECAY**self._steps) ** 0.5 / (1 - _MEAN_DECAY**self._steps)
-        self.values[rows] -= self._learning_rate * correction * mean / (np.sqrt(square) + _EPSILON)
+        direction = self._mean / (np.sqrt(self._square) + _EPSILON)
+        self.values -= self._learning_rate * correction * direction
+
+
+class RowAdagrad:
+    """Adagrad on a copy of a table of token vectors, with one step size per token.
+
+    A step only touches the batch's tokens, and the optimiser's state is one number per token.
+    """
+
+    def __init__(self, start: np.ndarray, learning_rate: float):
+        self.values = start.copy()
+        self._square = np.zeros(len(start), start.dtype)
+        self._learning_rate = learning_rate
+
+    def step(self, slope: np.ndarray, rows: np.ndarray) -> None:
+        self._square[rows] += np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
+        rates = self._learning_rate / (np.sqrt(self._square[rows]) + _EPSILON)
+        self.values[rows] -= rates[:, None] * slope
 
 
 def descend(
@@ -55,7 +72,7 @@ def descend(
     heads = Adam(network.heads, stage.learning_rate)
     network = network._replace(heads=heads.values)
     if stage.tune_encoder:
-        vectors = Adam(network.vectors, stage.learning_rate)
+        vectors = RowAdagrad(network.vectors, stage.learning_rate)
         network = network._replace(vectors=vectors.values)
 
     order = random.permutation(len(targets))

@@ -25,7 +25,7 @@ def share_weights(*matrices: np.ndarray | None) -> Broadcast:
     """Broadcast a model's matrices. Their size depends on the model alone, and is checked."""
     size = sum(matrix.nbytes for matrix in matrices if matrix is not None)
     if size > MAX_SHARED_BYTES:
-        raise ValueError(f"{size:,} bytes of weights are too many to broadcast; use an ONNX encoder")
+        raise ValueError(f"{size:,} bytes of weights are too many to broadcast")
     return SparkSession.active().sparkContext.broadcast(matrices)
 
 
@@ -73,8 +73,9 @@ def encode_pretrained(
         for batch in batches:
             for start in range(0, batch.num_rows, batch_size):
                 part = batch.slice(start, batch_size)
-                ids, mask = (as_matrix(part[name], length) for name in ("input_ids", "attention_mask"))
-                vectors = [as_lists(np.asarray(output, np.float32)) for output in encoder(ids, mask)]
+                ids = as_matrix(part["input_ids"], length)
+                outputs = encoder(ids, as_matrix(part["attention_mask"], length))
+                vectors = [as_lists(np.asarray(output, np.float32)) for output in outputs]
                 yield pa.record_batch(part.select(kept).columns + vectors, names)
 
     schema = StructType(rows.schema.fields + added.fields)
@@ -105,8 +106,9 @@ def onnx_encoder(
         wanted = [model_input.name for model_input in session.get_inputs()]
 
         def run(ids: np.ndarray, mask: np.ndarray) -> Sequence[np.ndarray]:
-            inputs = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
-            return session.run(list(outputs), {name: inputs[name].astype(np.int64) for name in wanted})
+            given = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
+            feed = {name: given[name].astype(np.int64) for name in wanted}
+            return session.run(list(outputs), feed)
 
         return run
 

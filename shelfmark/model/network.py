@@ -6,8 +6,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-# Rows whose token vectors are gathered at a time, which keeps the gathered block in the cache.
-_POOLING_ROWS = 256
+# Token vectors that are gathered at a time, which keeps the gathered block in the cache.
+_POOLING_TOKENS = 4096
 
 
 class Network(NamedTuple):
@@ -88,15 +88,20 @@ def blank_heads(level_sizes: tuple[int, ...], width: int) -> np.ndarray:
 
 
 def mean_vectors(vectors: np.ndarray, tokens: pa.ListArray) -> np.ndarray:
-    """The mean vector of each non-empty list of token numbers, in double precision."""
-    means = np.empty((len(tokens), vectors.shape[1]))
-    for start in range(0, len(tokens), _POOLING_ROWS):
-        block = tokens.slice(start, _POOLING_ROWS)
-        counts = block.value_lengths().to_numpy()
-        gathered = vectors[block.flatten().to_numpy()].astype(np.float64, copy=False)
-        sums = np.add.reduceat(gathered, counts.cumsum() - counts)
-        means[start : start + len(block)] = sums / counts[:, None]
-    return means
+    """The mean vector of each non-empty list of token numbers, in double precision.
+
+    Lists of equal length are summed together, each in its own order, so that a list's result does
+    not depend on its neighbours.
+    """
+    counts, numbers = tokens.value_lengths().to_numpy(), tokens.flatten().to_numpy()
+    starts = counts.cumsum() - counts
+    sums = np.empty((len(tokens), vectors.shape[1]))
+    for count in np.unique(counts):
+        rows = np.flatnonzero(counts == count)
+        for block in np.array_split(rows, 1 + len(rows) * int(count) // _POOLING_TOKENS):
+            by_position = numbers[starts[block] + np.arange(count)[:, None]]
+            sums[block] = vectors.take(by_position, axis=0).sum(axis=0, dtype=np.float64)
+    return sums / counts[:, None]
 
 
 def as_matrix(lists: pa.ListArray, width: int) -> np.ndarray:

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ from shelfmark.model.store import load_model, read_manifest, save_model, write_s
 from shelfmark.model.training import Samples, cached_shards, measure, schedule, train_epoch
 from shelfmark.operators.history import MONITORED_DEPTH
 from shelfmark.sources.files import list_names
+from shelfmark.workspace import run_together
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +53,14 @@ class TrainingRun:
         folders = [f"{root}/{name}" for name in list_names(self.spark, root)]
         return [folder for folder in folders if read_manifest(self.spark, folder)]
 
+    def best_checkpoint(self) -> str | None:
+        """The checkpoint with the highest monitored validation accuracy, the earliest on ties."""
+
+        def accuracy(folder: str) -> float:
+            return _monitored(read_manifest(self.spark, folder)["notes"]["metrics"]) or 0.0
+
+        return max(self.checkpoints(), key=accuracy, default=None)
+
     def train(
         self,
         model: Classifier,
@@ -75,24 +85,22 @@ class TrainingRun:
         model, done, attempt_no = self._resume(model, setup)
         end = len(epochs) if stop_after_epoch is None else min(stop_after_epoch + 1, len(epochs))
 
+        # Each epoch is measured and saved while the next one trains.
         with cached_shards(model, samples, seed) as shards:
+            saving = []
             for epoch_no in range(done, end):
                 stage_no, stage = epochs[epoch_no]
-                network = train_epoch(shards, model.network, stage, (seed, epoch_no))
+                training = partial(train_epoch, shards, model.network, stage, (seed, epoch_no))
+                network, *_ = run_together(self.spark, training, *saving)
                 model = replace(model, network=network)
-                train, validation = measure(shards, network)
-                metrics = {
+                epoch = {
                     "epoch_no": epoch_no,
                     "stage_no": stage_no,
                     "learning_rate": stage.learning_rate,
-                    "train_rows": train.rows,
-                    "validation_rows": validation.rows,
-                    "train_loss": train.loss,
-                    "validation_loss": validation.loss,
-                    "validation_accuracy": validation.accuracy,
                     "attempt_no": attempt_no,
                 }
-                self._save_checkpoint(model, setup, metrics)
+                saving = [partial(self._save_checkpoint, shards, model, setup, epoch)]
+            run_together(self.spark, *saving)
 
         if end == len(epochs) and not read_manifest(self.spark, self.final_path):
             save_model(self.spark, model, self.final_path, {"setup": setup})
@@ -114,10 +122,18 @@ class TrainingRun:
         return model, metrics["epoch_no"] + 1, metrics["attempt_no"] + 1
 
     def _save_checkpoint(
-        self, model: Classifier, setup: dict[str, Any], metrics: dict[str, Any]
+        self, shards: DataFrame, model: Classifier, setup: dict[str, Any], epoch: dict[str, Any]
     ) -> None:
-        accuracy = metrics["validation_accuracy"]
-        mark = f"{accuracy[MONITORED_DEPTH - 1]:.3f}" if accuracy else "none"
+        train, validation = measure(shards, model.network)
+        metrics = epoch | {
+            "train_rows": train.rows,
+            "validation_rows": validation.rows,
+            "train_loss": train.loss,
+            "validation_loss": validation.loss,
+            "validation_accuracy": validation.accuracy,
+        }
+        accuracy = _monitored(metrics)
+        mark = "none" if accuracy is None else f"{accuracy:.3f}"
         name = f"epoch-{metrics['epoch_no']:04d}-depth{MONITORED_DEPTH}-accuracy-{mark}"
         notes = {"setup": setup, "metrics": metrics}
         save_model(self.spark, model, f"{self.folder}/checkpoints/{name}", notes)
@@ -129,3 +145,8 @@ class TrainingRun:
         row = pa.Table.from_pylist([metrics], to_arrow_schema(StructType.fromDDL(HISTORY_SCHEMA)))
         location = f"{self.folder}/history/epoch-{metrics['epoch_no']:04d}.parquet"
         write_small_table(self.spark, row, location)
+
+
+def _monitored(metrics: dict[str, Any]) -> float | None:
+    by_depth = metrics["validation_accuracy"]
+    return by_depth[MONITORED_DEPTH - 1] if by_depth else None

@@ -30,7 +30,8 @@ def save_model(
     manifest: dict[str, Any] = {"width": network.width, "notes": notes or {}}
     if isinstance(tokenizer, HashedNgrams):
         used = np.flatnonzero(network.vectors.any(axis=1))
-        tables["ngram_vectors"] = pa.table({"bucket": used, "vector": as_lists(network.vectors[used])})
+        vectors = as_lists(network.vectors[used])
+        tables["ngram_vectors"] = pa.table({"bucket": used, "vector": vectors})
         manifest["ngrams"] = asdict(tokenizer)
     elif isinstance(tokenizer, WordPieces):
         columns = [list(tokenizer.piece_ids), list(tokenizer.pieces), as_lists(network.vectors)]

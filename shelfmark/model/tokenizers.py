@@ -68,7 +68,9 @@ class WordPieces:
         return cls(*(tuple(column.to_pylist()) for column in table.columns), length)
 
     @classmethod
-    def from_file(cls, spark: SparkSession, path: str, length: int = SEQUENCE_LENGTH) -> "WordPieces":
+    def from_file(
+        cls, spark: SparkSession, path: str, length: int = SEQUENCE_LENGTH
+    ) -> "WordPieces":
         """Read the usual vocabulary file: one piece per line, with ids counting from 0."""
         pieces = read_text(spark, path).replace("\r\n", "\n").removesuffix("\n").split("\n")
         return cls(tuple(pieces), tuple(range(len(pieces))), length)
@@ -86,7 +88,7 @@ class WordPieces:
         return piece_numbers(_visible_lower_case(text))
 
     def tokenize(self, rows: DataFrame, text: str = "ocr") -> DataFrame:
-        """Add padded ``input_ids``, their ``attention_mask`` and the whole text's ``piece_count``."""
+        """Add padded ``input_ids``, an ``attention_mask`` and the whole text's ``piece_count``."""
         pieces, piece_ids, length = self._shared_pieces, np.array(self.piece_ids), self.length
 
         @F.arrow_udf("struct<input_ids: array<bigint>, piece_count: int>")
@@ -128,7 +130,8 @@ def _sequencer(
     def sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = _words(texts)
         distinct = words.flatten().dictionary_encode()
-        cuts = [[token.id for token in cutter.tokenize(word)] for word in distinct.dictionary.tolist()]
+        spellings = distinct.dictionary.tolist()
+        cuts = [[token.id for token in cutter.tokenize(word)] for word in spellings]
         by_word = pa.array(cuts, pa.list_(pa.int32())).take(distinct.indices)
         bounds = by_word.offsets.to_numpy()[words.offsets.to_numpy()]
         counts = np.diff(bounds)

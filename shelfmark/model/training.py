@@ -87,10 +87,12 @@ def shard_count(rows: int) -> int:
     return max(math.ceil(rows / MAX_SHARD_ROWS), min(MIN_SHARDS, rows // MIN_SHARD_ROWS), 1)
 
 
-def fit(model: Classifier, samples: Samples, stages: Sequence[Stage], seed: int = SEED) -> Classifier:
+def fit(
+    model: Classifier, samples: Samples, stages: Sequence[Stage], seed: int = SEED
+) -> Classifier:
     """Train on all train rows, keeping neither checkpoints nor metrics."""
     network = model.network
-    with cached_shards(model, samples, seed) as shards:
+    with cached_shards(model, samples, seed, [TRAIN]) as shards:
         for epoch_no, (_, stage) in enumerate(schedule(stages)):
             network = train_epoch(shards, network, stage, (seed, epoch_no))
     return replace(model, network=network)
@@ -102,8 +104,10 @@ def schedule(stages: Sequence[Stage]) -> list[tuple[int, Stage]]:
 
 
 @contextmanager
-def cached_shards(model: Classifier, samples: Samples, seed: int) -> Iterator[DataFrame]:
-    """The train and validation rows as model inputs, with one partition per shard."""
+def cached_shards(
+    model: Classifier, samples: Samples, seed: int, sets: Sequence[str] = (TRAIN, VALIDATION)
+) -> Iterator[DataFrame]:
+    """The rows of the given sets as model inputs, with one partition per shard."""
     census = samples.census
     if census.rows and (
         census.lowest_id < 0 or np.greater_equal(census.highest_ids, model.labels.level_sizes).any()
@@ -113,7 +117,7 @@ def cached_shards(model: Classifier, samples: Samples, seed: int) -> Iterator[Da
     count = shard_count(census.rows)
     ticket = random_bits(seed, "shard", *[F.col(name) for name in samples.key])
     shards = (
-        samples.rows.where(F.col("split_name").isin(TRAIN, VALIDATION))
+        samples.rows.where(F.col("split_name").isin(*sets))
         .repartitionById(count, F.pmod(ticket, F.lit(count)).cast("int"))
         .sortWithinPartitions(ticket, *samples.key)
         .select(
@@ -132,10 +136,11 @@ def cached_shards(model: Classifier, samples: Samples, seed: int) -> Iterator[Da
 def train_epoch(
     shards: DataFrame, network: Network, stage: Stage, seed: tuple[int, ...]
 ) -> Network:
-    """Pass over all train rows once, and average the shards' weights.
+    """Pass over all train rows once, and move the weights by the mean of the shards' moves.
 
-    A shard only reports the weights that it changed. That keeps the shuffle small, and a rare
-    token's vector is not watered down by the shards that never saw it.
+    A shard only reports the weights that it moved. That keeps the shuffle small, and a rare
+    token's vector is not watered down by the shards that never saw it. What is collected is
+    never larger than one model.
     """
     level_sizes, weights = network.level_sizes, share_weights(network.heads, network.vectors)
     trained = ["heads", "vectors"] if stage.tune_encoder else ["heads"]
@@ -150,26 +155,26 @@ def train_epoch(
         before = Network(level_sizes, *weights.value)
         after = descend(before, inputs, as_matrix(targets, DEPTH), stage, random)
         for matrix_no, name in enumerate(trained):
-            strips = _strips(getattr(after, name))
-            changed = np.flatnonzero((strips != _strips(getattr(before, name))).any(axis=1))
-            values = as_lists(strips[changed].astype(np.float64))
-            columns = [np.full(len(changed), matrix_no), changed, values]
-            yield pa.record_batch(columns, ["matrix_no", "strip_no", "strip"])
+            moves = _strips(getattr(after, name) - getattr(before, name))
+            moved = np.flatnonzero(moves.any(axis=1))
+            values = as_lists(moves[moved].astype(np.float32))
+            columns = [np.full(len(moved), matrix_no), moved, values]
+            yield pa.record_batch(columns, ["matrix_no", "strip_no", "move"])
 
-    means = ", ".join(f"sum(strip[{column}]) / count(*)" for column in range(_STRIP))
+    means = ", ".join(f"float(sum(move[{column}]) / count(*))" for column in range(_STRIP))
     averaged = (
         shards.where("is_train")
         .select("inputs", "targets")
-        .mapInArrow(train_shard, "matrix_no bigint, strip_no bigint, strip array<double>")
+        .mapInArrow(train_shard, "matrix_no bigint, strip_no bigint, move array<float>")
         .groupBy("matrix_no", "strip_no")
-        .agg(F.expr(f"array({means})").alias("strip"))
+        .agg(F.expr(f"array({means})").alias("move"))
         .toArrow()
     )
     weights.destroy()
     matrix_nos = averaged["matrix_no"].to_numpy()
     return network._replace(
         **{
-            name: _with_strips(getattr(network, name), averaged.filter(matrix_nos == matrix_no))
+            name: _moved(getattr(network, name), averaged.filter(matrix_nos == matrix_no))
             for matrix_no, name in enumerate(trained)
         }
     )
@@ -215,7 +220,7 @@ def _strips(matrix: np.ndarray) -> np.ndarray:
     return np.pad(matrix, [(0, 0), (0, -matrix.shape[1] % _STRIP)]).reshape(-1, _STRIP)
 
 
-def _with_strips(matrix: np.ndarray, changes: pa.Table) -> np.ndarray:
+def _moved(matrix: np.ndarray, moves: pa.Table) -> np.ndarray:
     strips = _strips(matrix)
-    strips[changes["strip_no"].to_numpy()] = as_matrix(changes["strip"].combine_chunks(), _STRIP)
+    strips[moves["strip_no"].to_numpy()] += as_matrix(moves["move"].combine_chunks(), _STRIP)
     return strips.reshape(len(matrix), -1)[:, : matrix.shape[1]].copy()

@@ -8,7 +8,12 @@ from shelfmark.functions.codes import MAX_CODE_LENGTH, is_whole_code
 from shelfmark.functions.text import is_filled
 from shelfmark.operators.joins import lookup_join
 from shelfmark.operators.ranking import first_per_key
-from shelfmark.operators.trusted import TEXT_KEY
+from shelfmark.operators.trusted import (
+    MACHINE_SOURCE,
+    TEXT_KEY,
+    open_review_counts,
+    with_open_reviews,
+)
 
 DUPLICATE_KEY = [*TEXT_KEY, "category_code"]
 RECORD_KEY = [*TEXT_KEY, "category"]
@@ -41,6 +46,22 @@ def training_records(extract: DataFrame) -> DataFrame:
     )
 
 
+def record_keys(sightings: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The ``RECORD_KEY`` of every training record, straight from the source tables.
+
+    Which spelling a record keeps has no bearing on whether it exists, so no text is shuffled.
+    """
+    source, code = F.col("category_info_source"), F.col("category_code")
+    candidates = (
+        sightings.where(is_complete() & is_whole_code(code) & source.isNotNull())
+        .groupBy(*TEXT_KEY, code.alias("category"))
+        .agg(F.bool_and(source == MACHINE_SOURCE).alias("only_by_machine"))
+    )
+    untrusted = F.col("only_by_machine") & (F.col("open_reviews") > 0)
+    judged = with_open_reviews(candidates, open_review_counts(reviews))
+    return judged.where(~untrusted).select(*RECORD_KEY)
+
+
 def rejected_records(extract: DataFrame) -> DataFrame:
     """The rows that ``clean_extract`` removes, each with the first ``reason`` that applies."""
     keyed = extract.withColumn("_record", F.struct(*DUPLICATE_KEY))

@@ -37,10 +37,12 @@ def add_noise(
         }
     )
     pooled, states = F.col("pooled"), F.col("token_states")
+    noisy_pooled = _disturb_vector(pooled, F.col("_pooled_bits"), noisy)
+    noisy_states = _disturb_matrix(states, F.col("_token_bits"), noisy)
     return seeded.select(
         *features.columns,
-        _in_train(_disturb_vector(pooled, F.col("_pooled_bits"), noisy), pooled).alias("noisy_pooled"),
-        _in_train(_disturb_matrix(states, F.col("_token_bits"), noisy), states).alias("noisy_states"),
+        _in_train(noisy_pooled, pooled).alias("noisy_pooled"),
+        _in_train(noisy_states, states).alias("noisy_states"),
     )
 
 

@@ -23,7 +23,7 @@ def lookup_join(
     key_hash = F.xxhash64(*on)
     return (
         rows.withColumn("_key_hash", key_hash)
-        .join(lookup.withColumn("_key_hash", key_hash), [*on, "_key_hash"], how)
+        .join(lookup.withColumn("_key_hash", key_hash), ["_key_hash", *on], how)
         .drop("_key_hash")
     )
 
@@ -49,11 +49,13 @@ def fan_out_join(
     repeated = lookup_join(few, hot_keys, on).select(
         *few.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
     )
-    return repeated.join(dealt, [*on, "_slice"]).drop("_slice")
+    # A fixed number of partitions, as small inputs would otherwise be merged into few tasks again.
+    tasks, key = int(few.sparkSession.conf.get("spark.sql.shuffle.partitions")), [*on, "_slice"]
+    joined = repeated.repartition(tasks, *key).join(dealt.repartition(tasks, *key), key)
+    return joined.drop("_slice")
 
 
 def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with some row of ``keys`` in all its columns, nulls being equal."""
+    """The rows that agree with one of the distinct ``keys`` in all columns, nulls being equal."""
     key = F.struct(*keys.columns).alias("_key")
-    wanted = keys.distinct().select(key)
-    return rows.select("*", key).join(wanted, "_key", "left_semi").drop("_key")
+    return lookup_join(rows.select("*", key), keys.select(key), ["_key"], "left_semi").drop("_key")

@@ -2,14 +2,18 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.codes import is_whole_code
 from shelfmark.operators.cleaning import DUPLICATE_KEY, is_complete, training_records
 from shelfmark.operators.splits import HOLDOUT_SHARE
 from shelfmark.operators.trusted import trusted_labels
-from shelfmark.operators.variants import add_misreadings, clean_variants, variant_extract
+from shelfmark.operators.variants import (
+    add_misreadings,
+    clean_variants,
+    distinct_spellings,
+    variant_extract,
+)
 from shelfmark.workspace import materialize, run_together
 
 # A sketch has 2 ** SKETCH_BITS registers, for a standard error of about 0.6%.
@@ -50,14 +54,16 @@ def approx_label_profile(sightings: DataFrame) -> DataFrame:
         "approx_texts": "ocr_value_verified",
         "approx_codes": "category_code",
     }
-
-    def sketch(name: str) -> Column:
-        # The sketch ignores empty strings, so it is given their hashes.
-        return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), SKETCH_BITS)
-
-    groups = sightings.groupBy("mapping_group_id").agg(
-        F.count("*").alias("row_count"),
-        *[sketch(column).alias(name) for name, column in counted.items()],
+    # The sketch would ignore empty strings; their hashes count, and keep the rows narrow.
+    hashes = [
+        F.when(F.col(column).isNotNull(), F.xxhash64(column)).alias(name)
+        for name, column in counted.items()
+    ]
+    sketches = [F.hll_sketch_agg(name, SKETCH_BITS).alias(name) for name in counted]
+    groups = (
+        sightings.select("mapping_group_id", *hashes)
+        .groupBy("mapping_group_id")
+        .agg(F.count("*").alias("row_count"), *sketches)
     )
     total = groups.agg(
         F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
@@ -78,27 +84,23 @@ def stage_counts(sightings: DataFrame, reviews: DataFrame, mappings: DataFrame)
         lambda: materialize(trusted_labels(sightings, reviews).drop("sum_receipts")),
         lambda: materialize(clean_variants(extracted_variants)),
     )
-    per_code = (
-        extract.where(is_complete())
-        .select(*DUPLICATE_KEY)
-        .distinct()
-        .groupBy("category_code")
-        .agg(F.count("*").alias("records"))
-    )
-    rows, records, whole = F.count("*"), F.col("records"), is_whole_code(F.col("category_code"))
-    held_out = F.bround(F.count_if(whole) * F.lit(HOLDOUT_SHARE).cast("decimal(9, 8)"))
+    records = materialize(training_records(extract))
+    complete = extract.where(is_complete())
+
+    rows, categories = F.count("*"), F.count_distinct("category")
+    held_out = F.bround(categories * F.lit(HOLDOUT_SHARE).cast("decimal(9, 8)")).cast("bigint")
     stages = [
         sightings.agg(rows.alias("source")),
         extract.agg(rows.alias("extracted"), F.count_if(is_complete()).alias("complete")),
-        per_code.agg(
-            F.sum(records).alias("deduplicated"),
-            F.sum(F.when(whole, records)).alias("cleaned"),
-            F.count_if(whole).alias("categories"),
-            held_out.cast("bigint").alias("held_out_categories"),
+        complete.select(*DUPLICATE_KEY).distinct().agg(rows.alias("deduplicated")),
+        records.agg(
+            rows.alias("cleaned"),
+            categories.alias("categories"),
+            held_out.alias("held_out_categories"),
         ),
         extracted_variants.agg(rows.alias("variants_extracted")),
         variants.agg(rows.alias("variants_cleaned")),
-        add_misreadings(training_records(extract), variants).agg(rows.alias("augmented")),
+        add_misreadings(records, distinct_spellings(variants)).agg(rows.alias("augmented")),
     ]
     long_form = [stage.unpivot([], None, "stage_name", "row_count") for stage in stages]
     return reduce(DataFrame.union, long_form).fillna(0)

@@ -15,8 +15,9 @@ def first_per_key(
     """The first row of each key in the given order; null keys are equal.
 
     Spark applies the limit in every task before the shuffle, so a hot key sends one row per task.
+    Leading with the key's hash lets its sorts settle most comparisons on a single number.
     """
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order_by))
+    place = F.row_number().over(Window.partitionBy(F.xxhash64(*key), *key).orderBy(*order_by))
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 

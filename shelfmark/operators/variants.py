@@ -49,24 +49,29 @@ def clean_variants(extract: DataFrame) -> DataFrame:
     return first.where(~maps_to_itself()).drop("row_id")
 
 
+def distinct_spellings(variants: DataFrame) -> DataFrame:
+    """Each pair of texts in the clean variants once, however many ids list it."""
+    return variants.select("fuzzy_ocr", "verified_ocr").distinct()
+
+
 def is_misreading() -> Column:
     """Whether a training row came from a misreading rather than from the verified text."""
     return F.col("ocr") != F.col("verified_ocr")
 
 
 def add_misreadings(
-    records: DataFrame, variants: DataFrame, within: Sequence[str] = ()
+    records: DataFrame, spellings: DataFrame, within: Sequence[str] = ()
 ) -> DataFrame:
     """Training rows, one per ``ocr`` and ``category``: each record's text and its misreadings.
 
     A verified text wins over a misreading that is spelt the same; among misreadings, the least
     ``verified_ocr`` does. The groups ``within``, such as the sets of a split, are kept apart.
+    The records and the ``distinct_spellings`` are each read twice.
     """
-    labels = records.select(*within, "category", "verified_ocr").distinct()
-    spellings = variants.select("verified_ocr", F.col("fuzzy_ocr").alias("ocr")).distinct()
-    candidates = labels.withColumn("ocr", F.col("verified_ocr")).unionByName(
-        fan_out_join(labels, spellings, ["verified_ocr"])
-    )
+    labels = records.select(*within, "category", "verified_ocr")
+    misread = spellings.select("verified_ocr", F.col("fuzzy_ocr").alias("ocr"))
+    copies = fan_out_join(labels.distinct(), misread, ["verified_ocr"])
+    candidates = labels.withColumn("ocr", F.col("verified_ocr")).unionByName(copies)
     key = [*within, "ocr", "category"]
     chosen = first_per_key(candidates, key, [is_misreading(), "verified_ocr"])
     return chosen.select(*key, "verified_ocr")

@@ -67,29 +67,36 @@ def with_class_ids(classes: DataFrame, order_by: str = "label_id") -> DataFrame:
 
 
 def build_vocabulary(categories: DataFrame) -> DataFrame:
-    """Number the classes of the ``category_counts`` by level, then in code point order."""
-    classes = class_counts(categories).select(*CLASS_KEY)
-    label_id = (F.col("start_id") + F.col("class_id")).alias("label_id")
+    """Number the classes of the ``category_counts`` by level, then in code point order.
+
+    Each class is also shown to the later levels, which thereby learn where their own ids start.
+    """
+    level_no, seen_from = F.col("level_no"), F.col("seen_from")
+    position = F.row_number().over(Window.partitionBy(seen_from).orderBy(*CLASS_KEY)) - 1
+    earlier_classes = F.count_if(level_no < seen_from).over(Window.partitionBy(seen_from))
     return (
-        with_class_ids(classes, "cat")
-        .join(F.broadcast(level_layout(classes)), "level_no", "left")
-        .select(*CLASS_KEY, label_id, "class_id")
+        class_counts(categories)
+        .withColumn("seen_from", F.explode(F.sequence(level_no, F.lit(DEPTH))))
+        .withColumns({"label_id": position, "class_id": (position - earlier_classes).cast("int")})
+        .where(level_no == seen_from)
+        .select(*CLASS_KEY, "label_id", "class_id")
     )
 
 
 def encode_categories(rows: DataFrame, vocabulary: DataFrame, ids: str = "class_id") -> DataFrame:
     """Add ``level_1`` to ``level_5``: the vocabulary's ``ids`` for each row's ``category``.
 
-    A segment that the vocabulary lacks gives null; it never counts as UNKNOWN.
+    A segment that the vocabulary lacks gives null; it never counts as UNKNOWN. Level and segment
+    are looked up as one string, so that the five joins share one broadcast.
     """
-    lookup = broadcast_if_small(vocabulary.select(*CLASS_KEY, ids))
+    lookup = broadcast_if_small(
+        vocabulary.select(F.concat_ws(":", *CLASS_KEY).alias("_class"), F.col(ids).cast("int"))
+    )
     encoded = rows
     for level, name in zip(LEVELS, LEVEL_COLUMNS):
-        classes = lookup.where(F.col("level_no") == level).select(
-            F.col("cat").alias("_cat"), F.col(ids).cast("int").alias(name)
-        )
-        encoded = encoded.withColumn("_cat", class_at(F.col("category"), level))
-        encoded = encoded.join(classes, "_cat", "left")
+        wanted = F.concat_ws(":", F.lit(level), class_at(F.col("category"), level))
+        encoded = encoded.withColumn("_class", wanted)
+        encoded = encoded.join(lookup.withColumnRenamed(ids, name), "_class", "left")
     return encoded.select(*rows.columns, *LEVEL_COLUMNS)
 
 
@@ -119,7 +126,7 @@ def with_one_hot(samples: DataFrame, level_sizes: Sequence[int]) -> DataFrame:
 
 
 def vocabulary_changes(categories: DataFrame, saved: DataFrame) -> DataFrame:
-    """Every class of today's ``category_counts`` or of a saved vocabulary, and what became of it."""
+    """Every class of today's ``category_counts`` or a saved vocabulary, and what became of it."""
     today = with_class_ids(class_counts(categories), "cat")
     old_id, new_id = F.col("old_class_id"), F.col("new_class_id")
     change_kind = (
@@ -140,9 +147,10 @@ def vocabulary_changes(categories: DataFrame, saved: DataFrame) -> DataFrame:
 def class_support(samples: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Samples per class and set. ``untrained`` marks classes that are only ever evaluated."""
     sets = {"train_rows": TRAIN, "validation_rows": VALIDATION, "unseen_rows": UNSEEN}
+    split = F.col("split_name")
     counts = (
         samples.groupBy(*LEVEL_COLUMNS)
-        .agg(*[F.count_if(F.col("split_name") == split).alias(name) for name, split in sets.items()])
+        .agg(*[F.count_if(split == name).alias(column) for column, name in sets.items()])
         .select(level_rows("level_no", lambda level: {"class_id": F.col(f"level_{level}")}), *sets)
         .groupBy("level_no", "class_id")
         .agg(*[F.sum(name).alias(name) for name in sets])

@@ -155,7 +155,8 @@ WITH spelt AS (
         FROM ({CASES})
     )
 ), decoded AS (
-    SELECT model_name, case_id, split_part(array_to_string(cats, ''), 'UNKNOWN', 1) AS predicted_code
+    SELECT model_name, case_id,
+           split_part(array_to_string(cats, ''), 'UNKNOWN', 1) AS predicted_code
     FROM spelt
 )
 SELECT decoded.*, code AS known_code, breadcrumb,

@@ -73,7 +73,9 @@ def export_raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     export.register_source_tables(spark, data_dir)
     paths = export.export_extracts(spark, export.STANDARD_QUERIES, scratch_folder(spark, "raw"))
     profiles = [
-        profiling.column_profile(read_csv(spark, path)).select(F.lit(name).alias("extract_name"), "*")
+        profiling.column_profile(read_csv(spark, path)).select(
+            F.lit(name).alias("extract_name"), "*"
+        )
         for name, path in paths.items()
     ]
     return reduce(DataFrame.union, profiles)
@@ -98,5 +100,6 @@ def ingest_manual_export(spark: SparkSession, data_dir: str) -> DataFrame:
     good, bad = export.ingest_export_lines(lines, f"{folder}/records", f"{folder}/quarantine")
     fields = StructType.fromDDL(schemas.VERIFIED_EXTRACT).names
     return good.select("line_id", "file_name", F.lit(OK).alias("status"), *fields).unionByName(
-        bad.select("line_id", "file_name", F.col("reason").alias("status")), allowMissingColumns=True
+        bad.select("line_id", "file_name", F.col("reason").alias("status")),
+        allowMissingColumns=True,
     )

@@ -23,6 +23,7 @@ FROM (
 
 ASSEMBLED_FEATURES = """
 SELECT DISTINCT ON (feature_id) feature_id, split_name, targets,
-       pooled || [coalesce(token_states[i % 32 + 1][i // 32 + 1], 0) FOR i IN range(128)] AS features
+       pooled || [coalesce(token_states[i % 32 + 1][i // 32 + 1], 0) FOR i IN range(128)]
+           AS features
 FROM encoder_features WHERE pooled IS NOT NULL AND token_states IS NOT NULL
 """

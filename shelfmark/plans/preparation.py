@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.bounded import broadcast_if_small
 from shelfmark.conventions import LEVEL_COLUMNS
 from shelfmark.jobs import dataset, encode, export
 from shelfmark.jobs.train import all_training_rows
@@ -50,7 +49,7 @@ def split_code_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every segment in use at each level, plus UNKNOWN, with its label id and class id."""
-    return vocabulary.build_vocabulary(broadcast_if_small(_categories(spark, data_dir)))
+    return vocabulary.build_vocabulary(_categories(spark, data_dir))
 
 
 def level_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,13 +73,13 @@ def vocabulary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_hot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's category as label ids and as a 0/1 vector over the whole vocabulary."""
-    records = materialize(inputs.records(spark, data_dir).select(cleaning.RECORD_KEY))
+    records = materialize(cleaning.record_keys(*inputs.label_sources(spark, data_dir)))
     labels = vocabulary.build_vocabulary(vocabulary.category_counts(records))
     return vocabulary.with_multi_hot(records, labels)
 
 
 def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the verified extract and encode it with its own vocabulary; returns the stored rows."""
+    """Export the verified extract and encode it with its own vocabulary; returns what is stored."""
     folder = scratch_folder(spark, "encoding")
     outputs = _encoding_outputs(folder)
     write_csv(inputs.verified_extract(spark, data_dir), f"{folder}/extract")
@@ -89,7 +88,7 @@ def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_with_saved_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode the extract with the saved vocabulary; returns stored and quarantined rows together."""
+    """Encode the extract with the saved vocabulary; returns the stored and the quarantined rows."""
     folder = scratch_folder(spark, "encoding")
     outputs = _encoding_outputs(folder)
     extract, saved, quarantine = (f"{folder}/{name}" for name in ("extract", "saved", "quarantine"))
@@ -121,7 +120,7 @@ def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     records, misreadings = run_together(
         spark,
         partial(materialize, inputs.records(spark, data_dir)),
-        partial(materialize, inputs.variants(spark, data_dir)),
+        partial(materialize, variants.distinct_spellings(inputs.variants(spark, data_dir))),
     )
     return variants.label_conflicts(variants.add_misreadings(records, misreadings))
 
@@ -184,11 +183,12 @@ def class_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vocabulary.category_counts(inputs.records(spark, data_dir))
+    return vocabulary.category_counts(cleaning.record_keys(*inputs.label_sources(spark, data_dir)))
 
 
 def _encoding_outputs(folder: str) -> encode.EncodingOutputs:
-    return encode.EncodingOutputs(f"{folder}/vocabulary", f"{folder}/records", f"{folder}/categories")
+    names = ("vocabulary", "records", "categories")
+    return encode.EncodingOutputs(*(f"{folder}/{name}" for name in names))
 
 
 def _split(spark: SparkSession, data_dir: str, unit: Sequence[str]) -> DataFrame:

@@ -21,10 +21,15 @@ def evaluate_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.evaluate_sets(load_model(spark, data_dir), inputs.samples(spark, data_dir))
 
 
+def evaluation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unseen-category sample's top-level prediction, beside the accuracies of its batch."""
+    unseen = _unseen(spark, data_dir)
+    return evaluate.batch_results(load_model(spark, data_dir), unseen, "sample_id")
+
+
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level accuracy on the unseen categories, summarised for each true class."""
-    unseen = inputs.samples(spark, data_dir).where(F.col("split_name") == UNSEEN)
-    rows_path = scratch_folder(spark, "evaluation-rows")
+    unseen, rows_path = _unseen(spark, data_dir), scratch_folder(spark, "evaluation-rows")
     return evaluate.class_report(load_model(spark, data_dir), unseen, "sample_id", rows_path)
 
 
@@ -38,3 +43,7 @@ def misreading_robustness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a known misreading gets the same category as its verified text."""
     variants = inputs.variants(spark, data_dir)
     return evaluate.misreading_robustness(load_model(spark, data_dir), variants)
+
+
+def _unseen(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.samples(spark, data_dir).where(F.col("split_name") == UNSEEN)

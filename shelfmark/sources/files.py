@@ -70,7 +70,9 @@ def write_file(spark: SparkSession, location: str, content: bytes | str = b"") -
         stream.close()
 
 
-def require_replaceable(spark: SparkSession, location: str, partition_by: str | None = None) -> None:
+def require_replaceable(
+    spark: SparkSession, location: str, partition_by: str | None = None
+) -> None:
     """Refuse an output path that holds anything but an earlier Spark data set.
 
     Spark's overwrite mode replaces all that is at a path, so a mistyped one could lose other data.

@@ -2,14 +2,16 @@
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfmark.operators.joins import having_key
+from shelfmark.operators.ranking import first_per_key
 from shelfmark.sources.files import list_names, write_file
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
@@ -43,27 +45,24 @@ class KeyedTable:
         """The number of the last commit; -1 for a new table."""
         return max((part.version for part in self._parts()), default=-1)
 
-    def read(
-        self, as_of: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
+    def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows as they are now, or were after the version ``as_of``.
 
-        ``only`` picks rows by their key columns before the versions are merged, which spares
-        shuffling the rest of the table.
+        ``matching`` holds distinct values of some of the key columns. It picks rows before the
+        versions are merged, which spares merging the rest of the table.
         """
         parts = self._parts(as_of)
         rows = self._scan(parts)
-        if only is not None:
-            rows = only(rows)
+        if matching is not None:
+            rows = having_key(rows, matching)
         if len(parts) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+            rows = first_per_key(rows, self.key, [F.desc("_version")])
         return rows.where(~F.col("_deleted")).select(StructType.fromDDL(self.schema).names)
 
-    def changed_keys(self, version: int) -> DataFrame:
-        """The keys that one commit upserted or removed."""
-        parts = [part for part in self._marked() if (part.version, part.kind) == (version, _CHANGES)]
-        return self._scan(parts).select(*self.key)
+    def changes(self, version: int) -> DataFrame:
+        """The rows of one commit. Those that removed their key have ``is_deleted``."""
+        parts = [part for part in self._marked() if part[:2] == (version, _CHANGES)]
+        return self._scan(parts).drop("_version").withColumnRenamed("_deleted", "is_deleted")
 
     def commit(
         self, changes: DataFrame, *, deleted: Column | None = None, version: int | None = None
@@ -94,7 +93,9 @@ class KeyedTable:
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _version bigint, _deleted boolean")
-        return reader.parquet(*[f"{self.path}/{part.folder}" for part in parts])
+        rows = reader.parquet(*[f"{self.path}/{part.folder}" for part in parts])
+        # The limit tells the optimizer that a new table is empty, so joins with it fall away.
+        return rows if parts else rows.limit(0)
 
     def _marked(self) -> list[_Part]:
         """All complete folders, oldest first."""

@@ -6,7 +6,7 @@ it. These records are therefore matched one by one against the CSV grammar.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shelfmark.sources.schemas import VERIFIED_EXTRACT
 
@@ -27,27 +27,28 @@ def parse_export_lines(lines: DataFrame, schema: str = VERIFIED_EXTRACT) -> Data
     64-bit integer in a ``bigint`` field is ``bad_number``. Bad records have only null fields.
     """
     fields = StructType.fromDDL(schema).fields
-    record, values = F.col("record_text"), F.col("_values")
-
+    record = F.col("record_text")
     well_formed = record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(fields) - 1}}}\z")
-    raw_values = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    pieces = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    # Spark would copy the patterns into every use in a later filter, but not through a generator.
+    cut_once = F.explode(F.array(F.when(well_formed, pieces)))
 
-    status = F.when(values.isNull(), BAD_SHAPE)
-    for position, field in enumerate(fields):
+    raw = F.col("_raw")
+    status = F.when(raw.isNull(), BAD_SHAPE)
+    for field in fields:
         if field.dataType == LongType():
-            status = status.when(_is_bad_integer(values[position]), BAD_NUMBER)
+            status = status.when(_is_bad_integer(F.col(field.name)), BAD_NUMBER)
+
+    def typed(field: StructField) -> Column:
+        return F.when(F.col("status") == OK, F.col(field.name).try_cast(field.dataType))
 
-    is_ok = F.col("status") == OK
-    typed = {
-        field.name: F.when(is_ok, values[position].try_cast(field.dataType))
-        for position, field in enumerate(fields)
-    }
     return (
         lines.where(F.col("line_no") > 1)
-        .withColumn("_values", F.when(well_formed, F.transform(raw_values, _field_value)))
+        .withColumn("_raw", cut_once)
+        .withColumns({field.name: _field_value(raw[place]) for place, field in enumerate(fields)})
         .withColumn("status", status.otherwise(OK))
-        .withColumns(typed)
-        .drop("_values")
+        .withColumns({field.name: typed(field) for field in fields})
+        .drop("_raw")
     )
 
 

@@ -98,9 +98,10 @@ def watch_new_segments(
     """The segments of arriving codes that a vocabulary cannot encode: time to train again."""
     table = KeyedTable(sightings.sparkSession, f"{folder}/table", _NEW_SEGMENTS, CLASS_KEY)
     code = F.col("category_code")
+    classes = level_rows("level_no", lambda level: {"cat": class_at(code, level)})
     segments = (
         sightings.where(is_whole_code(code))
-        .select(level_rows("level_no", lambda level: {"cat": class_at(code, level)}), code, "seen_at")
+        .select(classes, code, "seen_at")
         .where(F.col("cat") != UNKNOWN)
         .join(vocabulary, CLASS_KEY, "left_anti")
         .groupBy(*CLASS_KEY)

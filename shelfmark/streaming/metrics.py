@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shelfmark.jobs.metric_tables import history_table
 from shelfmark.operators.history import BATCH_KEY, EPOCH_KEY, LOG_ORDER, epoch_points, is_void
-from shelfmark.operators.joins import having_key
 from shelfmark.operators.metrics import accuracy_profile
 from shelfmark.operators.outcomes import CASE_KEY, MODEL_AND_SPLIT, outcomes, usable_scores
 from shelfmark.sources.keyed_table import KeyedTable
@@ -54,8 +53,8 @@ def maintain_metric_history(logs: DataFrame, folder: str, interval: str | None =
 
     def merge(changed: DataFrame, delivery_no: int) -> None:
         upsert(batches, changed, delivery_no)
-        touched = partial(having_key, keys=batches.changed_keys(delivery_no).select(*EPOCH_KEY))
-        points = epoch_points(batches.read(delivery_no, only=touched))
+        epochs = batches.changes(delivery_no).select(*EPOCH_KEY).distinct()
+        points = epoch_points(batches.read(delivery_no, matching=epochs))
         history.commit(points, deleted=is_void(), version=delivery_no)
 
     return LiveTable(start_updates(newest_logs, merge, folder, interval), history)

@@ -13,7 +13,9 @@ from tests.support import stored_rows
 def words(text):
     spaced = "".join(" " if char in "\t\n\r" else char for char in text or "")
     visible = "".join(
-        char for char in spaced if unicodedata.category(char) not in ("Cc", "Cf") and char != "\ufffd"
+        char
+        for char in spaced
+        if unicodedata.category(char) not in ("Cc", "Cf") and char != "\N{REPLACEMENT CHARACTER}"
     )
     result = ""
     for char in unicodedata.normalize("NFD", visible.lower()):
@@ -55,7 +57,8 @@ class Checkpoint:
         return ["[CLS]", *self.cut(text)[:30], "[SEP]"]
 
     def input_ids(self, text):
-        return [self.pieces[piece]["piece_id"] for piece in (self.tokens(text) + ["[PAD]"] * 32)[:32]]
+        padded = (self.tokens(text) + ["[PAD]"] * 32)[:32]
+        return [self.pieces[piece]["piece_id"] for piece in padded]
 
     def mask(self, text):
         return ([1] * len(self.tokens(text)) + [0] * 32)[:32]

@@ -23,7 +23,8 @@ CODES = [
     *(None, "", "0", "01", "010", "0102", "0103", "010203", "01020304", "0102030405"),
     *("0102030406", "010203040506", "02", "0201", "XX", "01zz", "01  ", "\U0001f34b1", 'a"\n,'),
 ]
-SOURCES = [None, "", "Manual", "Manual", "Catalog", *["OCRClassification"] * 3, "ocrclassification "]
+SOURCES = [None, "", "Manual", "Manual", "Catalog"]
+SOURCES += ["OCRClassification"] * 3 + ["ocrclassification "]
 GROUPS = [None, 1, 2, -3]
 TIMES = [
     datetime(2024, 10, 1, tzinfo=UTC) + timedelta(seconds=shift)

@@ -64,7 +64,8 @@ def test_encoding_reports_and_writes_three_results(spark, extract_path, outputs)
 
 
 def test_an_earlier_vocabulary_quarantines_or_fails(spark, extract_path, outputs, tmp_path):
-    saved = ["level_no,cat,label_id", "1,09,0", "1,01,1"] + [f"{k},UNKNOWN,{k + 1}" for k in range(1, 6)]
+    saved = ["level_no,cat,label_id", "1,09,0", "1,01,1"]
+    saved += [f"{level},UNKNOWN,{level + 1}" for level in range(1, 6)]
     (tmp_path / "saved.csv").write_text("\n".join(saved))
     arguments = (spark, extract_path, f"{tmp_path}/saved.csv", outputs, f"{tmp_path}/quarantine")
 
@@ -80,7 +81,8 @@ def test_an_earlier_vocabulary_quarantines_or_fails(spark, extract_path, outputs
 
 
 def test_a_set_without_misreadings_fails_the_build(spark, extract_path, tmp_path):
-    variants = frame(spark, schemas.VARIANT_EXTRACT, [(1, 7, "P4N", 1, "PAN"), (2, 8, "5AL", 2, "SAL")])
+    misreadings = [(1, 7, "P4N", 1, "PAN"), (2, 8, "5AL", 2, "SAL")]
+    variants = frame(spark, schemas.VARIANT_EXTRACT, misreadings)
     write_csv(variants, f"{tmp_path}/raw/{export.VARIANT_EXTRACT_NAME}")
     folders = DatasetFolders(f"{tmp_path}/train", f"{tmp_path}/validation")
 
@@ -138,7 +140,8 @@ def test_recording_metrics_again_adds_no_points(spark, odd_dir, tmp_path):
     scores = read_table(spark, odd_dir, "eval_scores").where("model_name = 'a'")
     for _ in range(2):
         summary = metric_tables.record_evaluation(scores, f"{tmp_path}/metrics")
-    points = [(*row[:2], *point) for row in rows_of(summary) for point in zip(summary.columns[2:], row[2:])]
+    names = summary.columns[2:]
+    points = [(*row[:2], *point) for row in rows_of(summary) for point in zip(names, row[2:])]
     stored = metric_tables.evaluation_table(spark, f"{tmp_path}/metrics").read()
     assert_close(rows_of(stored), in_order(points))
 
@@ -157,7 +160,8 @@ def test_baseline_guesses_the_commonest_path_at_each_depth(spark, odd_dir):
     validation = [(1, 0), (2, 1), (2, 1), (3, 0)]
     rows = [(0, "train", "", *ids, 0, 0, 0) for ids in train]
     rows += [(0, "validation", "", *ids, 0, 0, 0) for ids in validation]
-    report = accuracy_against_baseline(load_model(spark, odd_dir), frame(spark, "labelled_samples", rows))
+    samples = frame(spark, "labelled_samples", rows)
+    report = accuracy_against_baseline(load_model(spark, odd_dir), samples)
     assert rows_of(report.where("depth <= 2 AND split_name <> 'train'").drop("accuracy")) == [
         ("unseen_categories", 1, 0, None),
         ("unseen_categories", 2, 0, None),

@@ -31,12 +31,13 @@ def final_plan(table):
 
 def test_a_hot_text_is_split_in_the_review_join(spark):
     text_id = F.when(F.col("id") % 3 != 0, F.col("id")).otherwise(0)
+    source = F.when(text_id % 2 == 0, "Manual").otherwise("OCRClassification")
     sightings = spark.range(0, 30_000, numPartitions=8).select(
         (text_id % 5).alias("mapping_group_id"),
         text_id.alias("verified_ocr_value_id"),
         F.md5(F.col("id").cast("string")).alias("ocr_value_verified"),
         F.lit("01").alias("category_code"),
-        F.when(text_id % 2 == 0, "Manual").otherwise("OCRClassification").alias("category_info_source"),
+        source.alias("category_info_source"),
         F.lit(1).alias("receipt_count"),
     )
     reviews = sightings.selectExpr(
@@ -95,7 +96,9 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     assert "seen_at" not in plan and "updated_at" not in plan
 
 
-@pytest.mark.parametrize("query", [features.tokenize_texts, features.encode_text, scoring.score_texts])
+@pytest.mark.parametrize(
+    "query", [features.tokenize_texts, features.encode_text, scoring.score_texts]
+)
 def test_texts_cross_into_python_once_and_are_not_shuffled(spark, odd_dir, query):
     plan = final_plan(query(spark, odd_dir))
     assert plan.count("EvalPython") == 1 and "Exchange" not in plan

@@ -19,8 +19,8 @@ from tests.support import frame, rows_of, run_sql, settings
 
 @pytest.mark.parametrize("within", [[], ["g"]])
 def test_numbers_and_totals_carry_across_ranges(spark, within):
-    random = Random(0)
-    rows = [(random.choice([None, 1, 1, 1, n]), n, random.choice([None, -2, 5])) for n in range(3000)]
+    pick = Random(0).choice
+    rows = [(pick([None, 1, 1, 1, n]), n, pick([None, -2, 5])) for n in range(3000)]
     table = frame(spark, "g int, n int, amount bigint", rows)
     order = [F.desc("amount"), "n"]
     window = Window.partitionBy(*within).orderBy(*order)
@@ -28,7 +28,8 @@ def test_numbers_and_totals_carry_across_ranges(spark, within):
         "*", F.row_number().over(window), F.sum(F.coalesce("amount", F.lit(0))).over(window)
     )
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        numbered = number_rows(table, "no", order, within=within, running_totals={"total": "amount"})
+        totals = {"total": "amount"}
+        numbered = number_rows(table, "no", order, within=within, running_totals=totals)
         assert len(numbered.inputFiles()) == 8
         assert rows_of(numbered) == rows_of(expected)
 

@@ -37,7 +37,7 @@ def batches_of(rows):
 
 
 def per_text(samples, *functions):
-    return [(row["sample_id"], *(function(row["ocr"]) for function in functions)) for row in samples]
+    return [(row["sample_id"], *(apply(row["ocr"]) for apply in functions)) for row in samples]
 
 
 def test_tokens(spark, any_dir, checkpoint, samples):
@@ -85,7 +85,7 @@ def test_metrics_of_each_set(spark, any_dir, checkpoint, samples):
         known = leading(t < len(classes) - 1 for t, classes in zip(targets, checkpoint.levels))
         compared = min(depth, known, 4)
         loss = cross_entropy(checkpoint.logits(sample["ocr"])[depth - 1], targets[depth - 1])
-        return loss, predicted[:depth] == targets[:depth], predicted[:compared] == targets[:compared]
+        return loss, *(predicted[:levels] == targets[:levels] for levels in (depth, compared))
 
     expected = [
         (split, depth, len(rows), *map(fmean, zip(*(judge(row, depth) for row in rows))))
@@ -95,6 +95,16 @@ def test_metrics_of_each_set(spark, any_dir, checkpoint, samples):
     assert_close(rows_of(scoring.evaluate_checkpoint(spark, any_dir)), expected)
 
 
+def test_rows_of_unseen_categories(spark, any_dir, checkpoint, samples):
+    expected = []
+    for batch_no, batch in enumerate(batches_of(by_split(samples)["unseen_categories"])):
+        judged = [(checkpoint.predicted(row["ocr"]), targets_of(row)) for row in batch]
+        shares = [fmean(ids[:k] == true[:k] for ids, true in judged) for k in range(1, 6)]
+        for row, (ids, true) in zip(batch, judged):
+            expected.append((row["sample_id"], batch_no, ids[0], true[0], *shares))
+    assert_close(rows_of(scoring.evaluation_rows(spark, any_dir)), expected)
+
+
 def test_box_plot_of_unseen_categories(spark, any_dir, checkpoint, samples):
     by_class = defaultdict(list)
     for batch in batches_of(by_split(samples)["unseen_categories"]):
@@ -106,7 +116,8 @@ def test_box_plot_of_unseen_categories(spark, any_dir, checkpoint, samples):
     for class_id, results in sorted(by_class.items()):
         values, right = zip(*results)
         q1, q2, q3 = np.percentile(values, [25, 50, 75]).tolist()
-        inside = [value for value in values if q1 - 1.5 * (q3 - q1) <= value <= q3 + 1.5 * (q3 - q1)]
+        reach = 1.5 * (q3 - q1)
+        inside = [value for value in values if q1 - reach <= value <= q3 + reach]
         box = (q1, q2, q3, min(inside), max(inside), len(values) - len(inside))
         expected.append((class_id, len(values), *box, fmean(right)))
     assert_close(rows_of(scoring.evaluation_report(spark, any_dir)), expected)

@@ -120,7 +120,7 @@ def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
 
     for version, state in enumerate(states, -1):
         assert rows_of(table.read(version)) == in_order(state.items())
-    assert rows_of(table.changed_keys(2)) == [(None,), (9,)]
+    assert rows_of(table.changes(2), "k", "is_deleted") == [(None, True), (9, True)]
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 

@@ -124,6 +124,8 @@ def test_each_checkpoint_reproduces_its_line_of_history(spark, feature_job, tmp_
         accuracy = [fmean(true[:k] == ids[:k] for true, _, ids in rows) for k in range(1, 6)]
         assert_close([len(rows), loss, accuracy], [line[4], line[6], line[7]])
         assert folder.endswith(f"{accuracy[2]:.3f}")
+    marks = [line[7][2] for line in rows_of(run.history())]
+    assert run.best_checkpoint() == run.checkpoints()[marks.index(max(marks))]
     assert (load_model(spark, run.final_path).network.heads == last.network.heads).all()
 
 

@@ -58,7 +58,8 @@ def test_vocabulary_and_encoding(records):
     labels = vocabulary.build_vocabulary(vocabulary.category_counts(records))
     layout = [(1, 0, 3, 3), (2, 3, 6, 3), (3, 6, 8, 2), (4, 8, 10, 2), (5, 10, 12, 2)]
     assert rows_of(vocabulary.level_layout(labels)) == layout
-    assert rows_of(vocabulary.encode_categories(records, labels), "verified_ocr", *LEVEL_COLUMNS) == [
+    encoded = vocabulary.encode_categories(records, labels)
+    assert rows_of(encoded, "verified_ocr", *LEVEL_COLUMNS) == [
         ("LECHE ENTERA", 0, 1, 0, 0, 0),
         ("LECHE ENTERA", 0, 1, 0, 0, 0),
         ("PAN", 1, 0, 1, 1, 1),
