@@ -4,6 +4,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.workspace import materialize
+
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 2**20
 
@@ -16,13 +18,20 @@ def collect_bounded(table: DataFrame, max_rows: int, what: str) -> pa.Table:
     return head
 
 
+def compute_once(table: DataFrame) -> DataFrame:
+    """Compute a table that is expected to be small: into memory if it is, else into scratch."""
+    small = _in_memory_if_small(table)
+    return materialize(table) if small is None else small
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Prepare a lookup table for joins.
+    """Compute a lookup table once. A small one is broadcast; a larger one is joined by shuffle."""
+    small = _in_memory_if_small(table)
+    return materialize(table) if small is None else F.broadcast(small)
+
 
-    A small one is computed now, once, and marked for broadcast. A larger one is returned as it
-    is, and Spark joins it by shuffling.
-    """
+def _in_memory_if_small(table: DataFrame) -> DataFrame | None:
     head = table.limit(BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
-        return table
-    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
+        return None
+    return table.sparkSession.createDataFrame(head, table.schema)

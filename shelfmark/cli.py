@@ -45,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfmark").setLevel(logging.INFO)
     spark = get_session(args.master)
-    with scratch_scope(spark):
+    with scratch_scope():
         args.run(spark, args)
 
 
@@ -64,7 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
         return options
 
     options = command("export", _export, "--output-dir")
-    options.add_argument("--queries-dir", default=export.STANDARD_QUERIES)
+    options.add_argument("--queries-dir", help="by default, the two standard extracts")
     options.add_argument("--data-dir", help="query these Parquet tables instead of a database")
     options.add_argument("--url", help=f"JDBC URL; by default ${URL_VARIABLE}")
     options.add_argument("--connections", type=int, default=1)
@@ -129,7 +129,8 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     else:
         sharing = {"split_by": args.split_by, "connections": args.connections}
         run_query = partial(read_query, spark, url=args.url, **sharing)
-    print(export.export_extracts(spark, args.queries_dir, args.output_dir, run_query))
+    queries_dir = args.queries_dir or export.standard_queries(spark)
+    print(export.export_extracts(spark, queries_dir, args.output_dir, run_query))
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:

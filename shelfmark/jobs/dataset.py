@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.bounded import compute_once
 from shelfmark.conventions import SEED, SPLITS
 from shelfmark.jobs.encode import load_records
 from shelfmark.jobs.export import VARIANT_EXTRACT_NAME, VERIFIED_EXTRACT_NAME
@@ -23,7 +24,7 @@ from shelfmark.operators.vocabulary import build_vocabulary, category_counts, en
 from shelfmark.sources import schemas
 from shelfmark.sources.csv import read_csv
 from shelfmark.sources.datasets import DatasetFolders, write_category_list, write_vocabulary
-from shelfmark.workspace import materialize, materialize_observed, run_together
+from shelfmark.workspace import materialize, materialize_observed, run_together, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +39,7 @@ class DatasetReport:
     misreadings: dict[str, int]
 
 
+@scratch_scope()
 def build_dataset(
     spark: SparkSession,
     raw_dir: str,
@@ -59,12 +61,12 @@ def build_dataset(
         partial(load_records, spark, f"{raw_dir}/{VERIFIED_EXTRACT_NAME}"),
         partial(materialize, distinct_spellings(clean_variants(variant_extract))),
     )
-    categories = materialize(category_counts(records))
+    categories = compute_once(category_counts(records))
     unit = ["verified_ocr"] if split_by_text else RECORD_KEY
     (rows, report), vocabulary = run_together(
         spark,
         lambda: _split_and_augment(records, categories, spellings, unit, seed),
-        lambda: materialize(build_vocabulary(categories)),
+        lambda: compute_once(build_vocabulary(categories)),
     )
 
     plain_sets = [name for name, count in report.misreadings.items() if not count]

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.bounded import broadcast_if_small
+from shelfmark.bounded import compute_once
 from shelfmark.conventions import LEVEL_COLUMNS
 from shelfmark.functions.codes import MAX_CODE_LENGTH
 from shelfmark.operators.cleaning import training_records
@@ -22,7 +22,7 @@ from shelfmark.sources import schemas
 from shelfmark.sources.csv import read_csv, write_csv
 from shelfmark.sources.datasets import read_vocabulary, write_category_list, write_vocabulary
 from shelfmark.sources.tables import write_table
-from shelfmark.workspace import materialize, materialize_observed, run_together
+from shelfmark.workspace import materialize_observed, run_together, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -78,6 +78,7 @@ def load_records(spark: SparkSession, extract_path: str) -> tuple[DataFrame, Enc
     return records, report
 
 
+@scratch_scope()
 def encode_extract(
     spark: SparkSession, extract_path: str, outputs: EncodingOutputs
 ) -> EncodingReport:
@@ -86,7 +87,7 @@ def encode_extract(
     categories = category_counts(records)
 
     def encode() -> None:
-        vocabulary = broadcast_if_small(build_vocabulary(categories))
+        vocabulary = compute_once(build_vocabulary(categories))
         run_together(
             spark,
             lambda: write_csv(encode_categories(records, vocabulary), outputs.records),
@@ -98,6 +99,7 @@ def encode_extract(
     return report
 
 
+@scratch_scope()
 def encode_with_vocabulary(
     spark: SparkSession,
     extract_path: str,
@@ -114,10 +116,10 @@ def encode_with_vocabulary(
     """
     records, report = load_records(spark, extract_path)
     # A copy, as the vocabulary may be about to be written back to where it came from.
-    vocabulary = materialize(with_class_ids(read_vocabulary(spark, vocabulary_path)))
+    vocabulary = compute_once(with_class_ids(read_vocabulary(spark, vocabulary_path)))
     lacking = F.col("missing_level").isNotNull()
 
-    categories = broadcast_if_small(
+    categories = compute_once(
         mark_unencodable(encode_categories(category_counts(records), vocabulary))
     )
     unencodable = categories.where(lacking)

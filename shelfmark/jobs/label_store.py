@@ -16,7 +16,7 @@ from shelfmark.operators.trusted import (
 )
 from shelfmark.sources import schemas
 from shelfmark.sources.keyed_table import KeyedTable
-from shelfmark.workspace import materialize, run_together
+from shelfmark.workspace import materialize, run_together, scratch_scope
 
 _REVIEW_SCHEMA = "mapping_group_id bigint, verified_ocr_value_id bigint, open_reviews bigint"
 
@@ -38,6 +38,7 @@ class TrustedLabelStore:
         """The verified extract as it is now, or was after the increment ``as_of``."""
         return self._labels.read(as_of).drop("receipts")
 
+    @scratch_scope()
     def apply(self, increment_no: int, sightings: DataFrame, reviews: DataFrame) -> bool:
         """Merge the next increment; they are numbered from 0. False if it was merged before.
 

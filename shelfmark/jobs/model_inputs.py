@@ -9,6 +9,7 @@ from shelfmark.model.tokenizers import WordPieces
 from shelfmark.operators.batches import assign_batches, pack_batches
 from shelfmark.sources.datasets import require_split_name
 from shelfmark.sources.tables import write_table
+from shelfmark.workspace import scratch_scope
 
 _BATCHES = (
     "batch_no bigint, sample_ids array<bigint>, input_ids array<array<bigint>>, "
@@ -16,6 +17,7 @@ _BATCHES = (
 )
 
 
+@scratch_scope()
 def write_model_inputs(
     samples: DataFrame, tokenizer: WordPieces, labels: LabelSet, path: str, size: int = BATCH_SIZE
 ) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.bounded import broadcast_if_small
+from shelfmark.bounded import compute_once
 from shelfmark.conventions import SEED, TRAIN
 from shelfmark.functions.text import is_filled
 from shelfmark.model.classifier import Classifier
@@ -24,7 +24,7 @@ from shelfmark.operators.variants import (
 )
 from shelfmark.operators.vocabulary import build_vocabulary, category_counts, encode_categories
 from shelfmark.sources.tables import write_table
-from shelfmark.workspace import materialize, materialize_observed, run_together
+from shelfmark.workspace import materialize, materialize_observed, run_together, scratch_scope
 
 # What tells the rows of one prepared set apart.
 TRAINING_ROW_KEY = ["ocr", "category"]
@@ -72,10 +72,11 @@ def all_training_rows(
         lambda: materialize(training_records(trusted_labels(sightings, reviews))),
         lambda: materialize(distinct_spellings(clean_variants(variant_extract(mappings)))),
     )
-    vocabulary = broadcast_if_small(build_vocabulary(category_counts(records)))
+    vocabulary = compute_once(build_vocabulary(category_counts(records)))
     return encode_categories(add_misreadings(records, variants), vocabulary), vocabulary
 
 
+@scratch_scope()
 def refit_and_classify(
     sightings: DataFrame,
     reviews: DataFrame,

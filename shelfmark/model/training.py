@@ -161,13 +161,13 @@ def train_epoch(
             columns = [np.full(len(moved), matrix_no), moved, values]
             yield pa.record_batch(columns, ["matrix_no", "strip_no", "move"])
 
-    means = ", ".join(f"float(sum(move[{column}]) / count(*))" for column in range(_STRIP))
+    sums = ", ".join(f"float(sum(move[{column}]))" for column in range(_STRIP))
     averaged = (
         shards.where("is_train")
         .select("inputs", "targets")
         .mapInArrow(train_shard, "matrix_no bigint, strip_no bigint, move array<float>")
         .groupBy("matrix_no", "strip_no")
-        .agg(F.expr(f"array({means})").alias("move"))
+        .agg(F.expr(f"array({sums})").alias("total"), F.count("*").alias("shards"))
         .toArrow()
     )
     weights.destroy()
@@ -222,5 +222,6 @@ def _strips(matrix: np.ndarray) -> np.ndarray:
 
 def _moved(matrix: np.ndarray, moves: pa.Table) -> np.ndarray:
     strips = _strips(matrix)
-    strips[moves["strip_no"].to_numpy()] += as_matrix(moves["move"].combine_chunks(), _STRIP)
+    totals = as_matrix(moves["total"].combine_chunks(), _STRIP)
+    strips[moves["strip_no"].to_numpy()] += totals / moves["shards"].to_numpy()[:, None]
     return strips.reshape(len(matrix), -1)[:, : matrix.shape[1]].copy()

@@ -25,19 +25,20 @@ def epoch_points(batches: DataFrame) -> DataFrame:
 
     ``row_count`` covers the batches that logged the metric. If none did, the point ``is_void``.
     """
-    size, right_rows = F.col("batch_rows"), F.col("right_rows")
-    amounts = {"loss": F.col("loss") * size}
-    amounts |= {f"accuracy_level_{depth}": right_rows[depth - 1] for depth in LEVELS}
+    size, loss, right_rows = F.col("batch_rows"), F.col("loss"), F.col("right_rows")
 
-    def point(name: str, amount: Column) -> Column:
-        rows = F.sum(F.when(amount.isNotNull(), size))
+    def point(name: str, logged: Column, amount: Column) -> Column:
+        rows = F.sum(F.when(logged.isNotNull(), size))
         return F.struct(
             F.lit(name).alias("metric_name"),
             (F.sum(amount) / rows).alias("metric_value"),
             rows.alias("row_count"),
         )
 
-    points = F.array(*[point(name, amount) for name, amount in amounts.items()])
+    points = F.array(
+        point("loss", loss, loss * size),
+        *[point(f"accuracy_level_{depth}", right_rows, right_rows[depth - 1]) for depth in LEVELS],
+    )
     epochs = batches.groupBy(*EPOCH_KEY).agg(points.alias("points"))
     return epochs.select(*EPOCH_KEY, F.inline("points"))
 

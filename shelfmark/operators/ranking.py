@@ -48,6 +48,7 @@ def number_rows(
     )
 
     run = F.struct(*within, "_range").alias("_run")
+    # This window has one row per range of a group, never more than there are partitions.
     ranges_so_far = Window.partitionBy(*within).orderBy("_range")
 
     def in_earlier_ranges(amount: Column) -> Column:

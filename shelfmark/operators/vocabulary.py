@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.bounded import broadcast_if_small
+from shelfmark.bounded import broadcast_if_small, compute_once
 from shelfmark.conventions import DEPTH, LEVEL_COLUMNS, LEVELS, TRAIN, UNKNOWN, UNSEEN, VALIDATION
 from shelfmark.functions.codes import class_at, segments
 from shelfmark.functions.levels import leading_true, level_array, level_rows
@@ -111,7 +111,7 @@ def mark_unencodable(encoded: DataFrame) -> DataFrame:
 
 def with_multi_hot(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add each category's five ``label_ids`` and their ``multi_hot`` vector over all labels."""
-    vocabulary = broadcast_if_small(vocabulary)
+    vocabulary = compute_once(vocabulary)
     return (
         encode_categories(rows, vocabulary, ids="label_id")
         .select(*rows.columns, F.array(*LEVEL_COLUMNS).alias("label_ids"))

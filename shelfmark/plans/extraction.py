@@ -71,7 +71,8 @@ def resolve_variant_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the two standard extracts as CSV, and profile every column of the written files."""
     export.register_source_tables(spark, data_dir)
-    paths = export.export_extracts(spark, export.STANDARD_QUERIES, scratch_folder(spark, "raw"))
+    queries_dir = export.standard_queries(spark)
+    paths = export.export_extracts(spark, queries_dir, scratch_folder(spark, "raw"))
     profiles = [
         profiling.column_profile(read_csv(spark, path)).select(
             F.lit(name).alias("extract_name"), "*"

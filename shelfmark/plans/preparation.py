@@ -152,7 +152,7 @@ def build_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "dataset")
     folders = DatasetFolders(f"{folder}/train", f"{folder}/validation")
     export.register_source_tables(spark, data_dir)
-    export.export_extracts(spark, export.STANDARD_QUERIES, f"{folder}/raw")
+    export.export_extracts(spark, export.standard_queries(spark), f"{folder}/raw")
     dataset.build_dataset(spark, f"{folder}/raw", folders, require_misreadings=False)
 
     origin = F.min(F.struct(variants.is_misreading(), "verified_ocr"))["verified_ocr"]

@@ -33,6 +33,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
 
 
+def folder_size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below ``folder``."""
+    filesystem, path = hadoop_path(spark, folder)
+    return filesystem.getContentSummary(path).getLength()
+
+
 def find_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     """The sorted paths of the files that end in ``suffix``, at any depth below ``folder``."""
     filesystem, path = hadoop_path(spark, folder)

@@ -12,16 +12,17 @@ from pyspark.sql.types import StructType
 
 from shelfmark.operators.joins import having_key
 from shelfmark.operators.ranking import first_per_key
-from shelfmark.sources.files import list_names, write_file
+from shelfmark.sources.files import folder_size, list_names, write_file
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
-_MARKER = re.compile(rf"((\d+)-({_CHANGES}|{_SNAPSHOT})-[0-9a-f]+)\.done")
+_MARKER = re.compile(rf"((\d+)-({_CHANGES}|{_SNAPSHOT})-[0-9a-f]+)\.(\d+)\.done")
 
 
 class _Part(NamedTuple):
     version: int
     kind: str
     folder: str
+    size: int
 
 
 @dataclass(frozen=True)
@@ -29,8 +30,10 @@ class KeyedTable:
     """A table with one row per key, stored as numbered folders of changed rows.
 
     A commit writes only its changes and then an empty marker file. Readers take the latest row of
-    each key from the marked folders, so they see a version whole or not at all. Every
-    ``compact_after`` commits a snapshot is written, which bounds what a reader has to merge.
+    each key from the marked folders, so they see a version whole or not at all. A snapshot is
+    written once ``compact_after`` commits have piled up and outweigh the last one, which bounds
+    what a reader has to merge and keeps the rewriting in proportion to the changes.
+
     Folders older than the latest snapshot are only read for earlier versions; they are left for
     the owner's retention policy. A table takes one writer at a time.
     """
@@ -72,13 +75,13 @@ class KeyedTable:
         Giving the ``version`` makes a retry safe: one that the table has already reached is
         skipped, and the result is then false.
         """
-        parts = self._parts()
-        latest = parts[-1].version if parts else -1
+        latest = self.latest_version()
         version = latest + 1 if version is None else version
         if version <= latest:
             return False
         self._write(changes, F.lit(False) if deleted is None else deleted, version, _CHANGES)
-        if len(parts) >= self.compact_after:
+        base, *later = self._parts()
+        if len(later) >= self.compact_after and sum(part.size for part in later) >= base.size:
             self._write(self.read(), F.lit(False), version, _SNAPSHOT)
         return True
 
@@ -89,7 +92,7 @@ class KeyedTable:
             F.lit(version).cast("bigint").alias("_version"),
             deleted.eqNullSafe(True).alias("_deleted"),
         ).write.parquet(folder)
-        write_file(self.spark, f"{folder}.done")
+        write_file(self.spark, f"{folder}.{folder_size(self.spark, folder)}.done")
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _version bigint, _deleted boolean")
@@ -100,7 +103,7 @@ class KeyedTable:
     def _marked(self) -> list[_Part]:
         """All complete folders, oldest first."""
         markers = filter(None, map(_MARKER.fullmatch, list_names(self.spark, self.path)))
-        return [_Part(int(marker[2]), marker[3], marker[1]) for marker in markers]
+        return [_Part(int(marker[2]), marker[3], marker[1], int(marker[4])) for marker in markers]
 
     def _parts(self, as_of: int | None = None) -> list[_Part]:
         """The folders that make up a version: the last snapshot and the changes after it."""

@@ -6,7 +6,7 @@ it. These records are therefore matched one by one against the CSV grammar.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructType
 
 from shelfmark.sources.schemas import VERIFIED_EXTRACT
 
@@ -30,28 +30,32 @@ def parse_export_lines(lines: DataFrame, schema: str = VERIFIED_EXTRACT) -> Data
     record = F.col("record_text")
     well_formed = record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(fields) - 1}}}\z")
     pieces = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    # Spark would copy the patterns into every use in a later filter, but not through a generator.
-    cut_once = F.explode(F.array(F.when(well_formed, pieces)))
+    raw, values = F.col("_raw"), F.col("_values")
+    unquoted = F.array(*[_field_value(raw[place]) for place in range(len(fields))])
 
-    raw = F.col("_raw")
     status = F.when(raw.isNull(), BAD_SHAPE)
-    for field in fields:
+    for place, field in enumerate(fields):
         if field.dataType == LongType():
-            status = status.when(_is_bad_integer(F.col(field.name)), BAD_NUMBER)
-
-    def typed(field: StructField) -> Column:
-        return F.when(F.col("status") == OK, F.col(field.name).try_cast(field.dataType))
-
+            status = status.when(_is_bad_integer(values[place]), BAD_NUMBER)
+    typed = {
+        field.name: F.when(F.col("status") == OK, values[place].try_cast(field.dataType))
+        for place, field in enumerate(fields)
+    }
     return (
         lines.where(F.col("line_no") > 1)
-        .withColumn("_raw", cut_once)
-        .withColumns({field.name: _field_value(raw[place]) for place, field in enumerate(fields)})
-        .withColumn("status", status.otherwise(OK))
-        .withColumns({field.name: typed(field) for field in fields})
-        .drop("_raw")
+        .withColumn("_raw", _once(F.when(well_formed, pieces)))
+        .withColumn("_values", _once(unquoted))
+        .withColumn("status", _once(status.otherwise(OK)))
+        .withColumns(typed)
+        .drop("_raw", "_values")
     )
 
 
+def _once(value: Column) -> Column:
+    """Spark copies an expression into each of its uses in a later filter, but not a generator."""
+    return F.explode(F.array(value))
+
+
 def _field_value(raw: Column) -> Column:
     missing = [*MISSING_VALUES, *(f'"{value}"' for value in MISSING_VALUES)]
     unquoted = F.replace(F.substring(raw, 2, F.length(raw) - 2), F.lit('""'), F.lit('"'))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from shelfmark.sources.files import hadoop_path
 
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_made_in_scope: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,25 +35,23 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique path inside the shared folder."""
     folder = f"{shared_folder(spark)}/shelfmark-{purpose}-{uuid.uuid4().hex}"
-    made = _made_in_scope.get()
-    if made is not None:
-        made.append(folder)
+    _made_in_scope.get([]).append((spark, folder))
     return folder
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving the block, the scratch folders that were made inside it.
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving the block or decorated function, the scratch folders made inside it.
 
-    DataFrames built inside the block may read those folders and must not be used after it.
+    DataFrames that read those folders must not be used afterwards.
     """
-    made: list[str] = []
+    made: list[tuple[SparkSession, str]] = []
     token = _made_in_scope.set(made)
     try:
         yield
     finally:
         _made_in_scope.reset(token)
-        for folder in made:
+        for spark, folder in made:
             filesystem, path = hadoop_path(spark, folder)
             filesystem.delete(path, True)
 

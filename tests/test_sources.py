@@ -135,7 +135,7 @@ def test_keyed_table_ignores_replays_and_failed_commits(spark, tmp_path):
 
 def test_a_scratch_scope_removes_only_its_own_folders(spark):
     outside = workspace.materialize(spark.range(3))
-    with workspace.scratch_scope(spark):
+    with workspace.scratch_scope():
         (inside,) = workspace.run_together(spark, lambda: workspace.materialize(spark.range(3)))
         assert inside.count() == 3
     assert not any(exists(spark, file) for file in inside.inputFiles())
@@ -152,6 +152,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_large_tables_are_neither_collected_nor_broadcast(spark):
     large = spark.range(bounded.BROADCAST_ROWS + 1)
-    assert bounded.broadcast_if_small(large) is large
+    assert bounded.broadcast_if_small(large).inputFiles()
+    assert not bounded.broadcast_if_small(large.where("id > 0")).inputFiles()
     with pytest.raises(ValueError, match="more than 10 rows"):
         bounded.collect_bounded(large, 10, "the table")

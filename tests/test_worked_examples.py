@@ -11,7 +11,7 @@ from shelfmark.functions.vectors import one_hot
 from shelfmark.operators import cleaning, metrics, taxonomy, variants, vocabulary
 from shelfmark.operators.batch_metrics import accuracy_by_class
 from shelfmark.operators.chains import resolve_chains
-from shelfmark.operators.outcomes import outcomes
+from shelfmark.operators.outcomes import code_outcomes, outcomes
 from shelfmark.operators.trusted import trusted_labels
 from shelfmark.sources import schemas
 from tests.support import assert_close, frame, rows_of
@@ -141,13 +141,23 @@ def test_accuracy_and_exact_scores(spark):
     ]
     scored = frame(spark, "targets array<int>, logits array<array<double>>", rows)
     measures = {"a": metrics.accuracy, "b": metrics.exact_score, "c": metrics.full_exact_score}
-    assert rows_of(metrics.measure_by_depth(outcomes(scored), [], measures)) == [
+    expected = [
         (1, 4, 0.75, 0.75, 0.75),
         (2, 4, 0.75, 0.75, 0.75),
         (3, 4, 0.5, 0.75, 0.75),
         (4, 4, 0.5, 0.75, 0.75),
         (5, 4, 0.25, 0.75, 0.5),
     ]
+    assert rows_of(metrics.measure_by_depth(outcomes(scored), [], measures)) == expected
+
+    as_codes = [
+        ("0102030405", "0102030405"),
+        ("0102030405", "01020304"),
+        ("0201", "0201030405"),
+        ("020203", "010203"),
+    ]
+    pairs = code_outcomes(frame(spark, "truth string, guess string", as_codes), "guess", "truth")
+    assert rows_of(metrics.measure_by_depth(pairs, [], measures)) == expected
 
 
 def test_score_functions(spark):
