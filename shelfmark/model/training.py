@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ MIN_SHARDS = 8
 
 # Weights are averaged in strips of this many columns, which Spark sums in generated code.
 _STRIP = 48
+_MOVES = "matrix_no bigint, row_no bigint, strip_no bigint, move array<float>"
 
 
 @dataclass(frozen=True)
@@ -152,32 +154,28 @@ def train_epoch(
             return
         inputs, targets = (column.combine_chunks() for column in pa.Table.from_batches(batches))
         random = np.random.default_rng([*entropy, TaskContext.get().partitionId()])
-        before = Network(level_sizes, *weights.value)
+        before, rows = Network(level_sizes, *weights.value), {}
+        if stage.tune_encoder:
+            rows["vectors"], inputs = _own_tokens(inputs)
+            before = before._replace(vectors=before.vectors[rows["vectors"]])
         after = descend(before, inputs, as_matrix(targets, DEPTH), stage, random)
         for matrix_no, name in enumerate(trained):
-            moves = _strips(getattr(after, name) - getattr(before, name))
-            moved = np.flatnonzero(moves.any(axis=1))
-            values = as_lists(moves[moved].astype(np.float32))
-            columns = [np.full(len(moved), matrix_no), moved, values]
-            yield pa.record_batch(columns, ["matrix_no", "strip_no", "move"])
+            yield _moves(matrix_no, getattr(after, name) - getattr(before, name), rows.get(name))
 
     sums = ", ".join(f"float(sum(move[{column}]))" for column in range(_STRIP))
     averaged = (
         shards.where("is_train")
         .select("inputs", "targets")
-        .mapInArrow(train_shard, "matrix_no bigint, strip_no bigint, move array<float>")
-        .groupBy("matrix_no", "strip_no")
+        .mapInArrow(train_shard, _MOVES)
+        .groupBy("matrix_no", "row_no", "strip_no")
         .agg(F.expr(f"array({sums})").alias("total"), F.count("*").alias("shards"))
         .toArrow()
     )
     weights.destroy()
-    matrix_nos = averaged["matrix_no"].to_numpy()
-    return network._replace(
-        **{
-            name: _moved(getattr(network, name), averaged.filter(matrix_nos == matrix_no))
-            for matrix_no, name in enumerate(trained)
-        }
-    )
+    for matrix_no, name in enumerate(trained):
+        moves = averaged.filter(pc.equal(averaged["matrix_no"], matrix_no))
+        network = network._replace(**{name: _moved(getattr(network, name), moves)})
+    return network
 
 
 def measure(shards: DataFrame, network: Network) -> tuple[Measurement, Measurement]:
@@ -215,13 +213,35 @@ def measure(shards: DataFrame, network: Network) -> tuple[Measurement, Measureme
     return by_set.get(True, Measurement()), by_set.get(False, Measurement())
 
 
+def _own_tokens(inputs: pa.ListArray) -> tuple[np.ndarray, pa.ListArray]:
+    """A shard's distinct tokens, and its inputs renumbered so that it needs only their vectors."""
+    encoded = inputs.flatten().dictionary_encode()
+    renumbered = pa.ListArray.from_arrays(inputs.offsets, encoded.indices)
+    return encoded.dictionary.to_numpy().astype(np.int64), renumbered
+
+
 def _strips(matrix: np.ndarray) -> np.ndarray:
-    """A copy of a matrix with its rows padded and cut into strips."""
-    return np.pad(matrix, [(0, 0), (0, -matrix.shape[1] % _STRIP)]).reshape(-1, _STRIP)
+    """A copy of a matrix with each row padded and cut into strips."""
+    padded = np.pad(matrix, [(0, 0), (0, -matrix.shape[1] % _STRIP)])
+    return padded.reshape(len(matrix), -1, _STRIP)
+
+
+def _moves(matrix_no: int, change: np.ndarray, row_nos: np.ndarray | None) -> pa.RecordBatch:
+    """The strips that moved, given the change of a whole matrix or of its rows ``row_nos``."""
+    strips = _strips(change.astype(np.float32, copy=False))
+    rows, places = np.nonzero(strips.any(axis=2))
+    return pa.record_batch(
+        {
+            "matrix_no": np.full(len(rows), matrix_no),
+            "row_no": rows if row_nos is None else row_nos[rows],
+            "strip_no": places,
+            "move": as_lists(strips[rows, places]),
+        }
+    )
 
 
 def _moved(matrix: np.ndarray, moves: pa.Table) -> np.ndarray:
     strips = _strips(matrix)
-    totals = as_matrix(moves["total"].combine_chunks(), _STRIP)
-    strips[moves["strip_no"].to_numpy()] += totals / moves["shards"].to_numpy()[:, None]
+    means = as_matrix(moves["total"].combine_chunks(), _STRIP) / moves["shards"].to_numpy()[:, None]
+    strips[moves["row_no"].to_numpy(), moves["strip_no"].to_numpy()] += means
     return strips.reshape(len(matrix), -1)[:, : matrix.shape[1]].copy()

@@ -10,18 +10,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.bounded import broadcast_if_small
 from shelfmark.conventions import UNKNOWN
 from shelfmark.functions.codes import class_at, is_whole_code
 from shelfmark.functions.levels import level_rows
 from shelfmark.functions.text import is_filled
 from shelfmark.model.classifier import Classifier
 from shelfmark.operators import trusted
+from shelfmark.operators.joins import having_key
 from shelfmark.operators.variants import complete_variants, maps_to_itself, variant_extract
 from shelfmark.operators.vocabulary import CLASS_KEY
 from shelfmark.sources import schemas
 from shelfmark.sources.keyed_table import KeyedTable
 from shelfmark.streaming.sinks import LiveTable, start_updates, upsert
-from shelfmark.workspace import materialize
+from shelfmark.workspace import materialize, scratch_scope
 
 _VARIANTS = "ocr_value_id bigint, fuzzy_ocr string, verified_ocr string"
 _MACHINE_LABELS = (
@@ -42,9 +44,13 @@ def maintain_trusted_labels(
     table = KeyedTable(spark, f"{folder}/table", schemas.VERIFIED_EXTRACT, trusted.LABEL_KEY)
     open_counts = materialize(trusted.open_review_counts(reviews))
 
+    @scratch_scope()
     def merge(totals: DataFrame, delivery_no: int) -> None:
-        labels = trusted.with_open_reviews(totals, open_counts).where(~trusted.awaits_review())
-        upsert(table, labels.withColumns(trusted.extract_columns()), delivery_no)
+        # A stream's own session cannot adapt its joins, so the changed totals leave it first.
+        changed = materialize(totals, spark)
+        relevant = having_key(open_counts, changed.select(*trusted.TEXT_KEY).distinct())
+        labels = trusted.with_open_reviews(changed, relevant).where(~trusted.awaits_review())
+        table.commit(labels.withColumns(trusted.extract_columns()), version=delivery_no)
 
     query = start_updates(trusted.receipt_totals(sightings), merge, folder, interval)
     return LiveTable(query, table)
@@ -103,7 +109,7 @@ def watch_new_segments(
         sightings.where(is_whole_code(code))
         .select(classes, code, "seen_at")
         .where(F.col("cat") != UNKNOWN)
-        .join(vocabulary, CLASS_KEY, "left_anti")
+        .join(broadcast_if_small(vocabulary.select(*CLASS_KEY)), CLASS_KEY, "left_anti")
         .groupBy(*CLASS_KEY)
         .agg(
             F.count("*").alias("row_count"),

@@ -56,13 +56,13 @@ def scratch_scope() -> Iterator[None]:
             filesystem.delete(path, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and continue from there.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and continue from there, in ``spark`` if given.
 
     The table outlives lost executors, later steps read only the columns they need, and its true
     size is known when joins are planned.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "table")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

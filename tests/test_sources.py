@@ -39,6 +39,8 @@ def test_csv_from_a_spreadsheet(spark, tmp_path):
     path.write_bytes('code,name\r\n01,"Food, fresh"\r\n0102,NA\r\n'.encode("utf-8-sig"))
     sheet = read_csv(spark, str(path))
     assert rows_of(sheet, "code", "name") == [("01", "Food, fresh"), ("0102", "NA")]
+    cleaned = read_csv(spark, str(path), line_breaks=False, missing=["NA", "null"])
+    assert rows_of(cleaned, "code", "name") == [("01", "Food, fresh"), ("0102", None)]
 
 
 @pytest.mark.parametrize("content", ["b,a\n1,2\n", "a,b\n1,x\n"])
