@@ -42,7 +42,7 @@ class TrustedLabelStore:
     def apply(self, increment_no: int, sightings: DataFrame, reviews: DataFrame) -> bool:
         """Merge the next increment; they are numbered from 0. False if it was merged before.
 
-        Only the texts that the increment names are shuffled and written. The labels are committed
+        Only the texts that the increment names are merged and written. The labels are committed
         last, so readers see the old table until the new one is whole. After a stop, apply the same
         increment again.
         """

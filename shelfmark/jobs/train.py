@@ -13,9 +13,8 @@ from shelfmark.model.runs import TrainingRun
 from shelfmark.model.store import save_model
 from shelfmark.model.tokenizers import HashedNgrams
 from shelfmark.model.training import Samples, fit
-from shelfmark.operators.cleaning import training_records
+from shelfmark.operators.cleaning import trusted_records
 from shelfmark.operators.features import assemble_features
-from shelfmark.operators.trusted import trusted_labels
 from shelfmark.operators.variants import (
     add_misreadings,
     clean_variants,
@@ -69,7 +68,7 @@ def all_training_rows(
     """Every trusted label with its misreadings, encoded but not split, and the vocabulary."""
     records, variants = run_together(
         sightings.sparkSession,
-        lambda: materialize(training_records(trusted_labels(sightings, reviews))),
+        lambda: materialize(trusted_records(sightings, reviews)),
         lambda: materialize(distinct_spellings(clean_variants(variant_extract(mappings)))),
     )
     vocabulary = compute_once(build_vocabulary(category_counts(records)))

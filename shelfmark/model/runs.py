@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -43,6 +44,10 @@ class TrainingRun:
     def final_path(self) -> str:
         return f"{self.folder}/final"
 
+    def is_finished(self) -> bool:
+        """Whether the final model has been stored."""
+        return read_manifest(self.spark, self.final_path) is not None
+
     def history(self) -> DataFrame:
         """One row per finished epoch. ``attempt_no`` tells which start of the run trained it."""
         return self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{self.folder}/history")
@@ -80,6 +85,7 @@ class TrainingRun:
             "seed": seed,
             "stages": [stage._asdict() for stage in stages],
             "classes": [list(classes) for classes in model.labels.classes],
+            "encoder_shape": list(np.shape(model.network.vectors)),
             "train_fingerprint": samples.census.fingerprint,
         }
         model, done, attempt_no = self._resume(model, setup)
@@ -102,7 +108,7 @@ class TrainingRun:
                 saving = [partial(self._save_checkpoint, shards, model, setup, epoch)]
             run_together(self.spark, *saving)
 
-        if end == len(epochs) and not read_manifest(self.spark, self.final_path):
+        if end == len(epochs) and not self.is_finished():
             save_model(self.spark, model, self.final_path, {"setup": setup})
         return model
 
@@ -115,9 +121,10 @@ class TrainingRun:
         changed = [name for name, value in setup.items() if notes["setup"][name] != value]
         if changed:
             raise ValueError(f"the run in {self.folder} began with other {', '.join(changed)}")
-        # The stop may have come between the checkpoint and its line of history.
         metrics = notes["metrics"]
-        self._record(metrics)
+        if not self.is_finished():
+            # The stop may have come between the checkpoint and its line of history.
+            self._record(metrics)
         model = load_model(self.spark, checkpoints[-1])
         return model, metrics["epoch_no"] + 1, metrics["attempt_no"] + 1
 

@@ -175,6 +175,8 @@ def train_epoch(
     for matrix_no, name in enumerate(trained):
         moves = averaged.filter(pc.equal(averaged["matrix_no"], matrix_no))
         network = network._replace(**{name: _moved(getattr(network, name), moves)})
+    if not np.isfinite(network.heads).all():
+        raise ArithmeticError("the weights are no longer finite; check the features and the rate")
     return network
 
 

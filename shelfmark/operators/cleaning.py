@@ -46,20 +46,31 @@ def training_records(extract: DataFrame) -> DataFrame:
     )
 
 
-def record_keys(sightings: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The ``RECORD_KEY`` of every training record, straight from the source tables.
+def trusted_records(sightings: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The ``training_records`` of the trusted labels, without building the extract in between.
 
-    Which spelling a record keeps has no bearing on whether it exists, so no text is shuffled.
+    Each record carries its least spelling, and the least one from another source than a machine,
+    into the join with the review log. A caller that reads no text shuffles none.
     """
-    source, code = F.col("category_info_source"), F.col("category_code")
+    text, code = F.col("ocr_value_verified"), F.col("category_code")
+    by_machine = F.col("category_info_source") == MACHINE_SOURCE
     candidates = (
-        sightings.where(is_complete() & is_whole_code(code) & source.isNotNull())
-        .groupBy(*TEXT_KEY, code.alias("category"))
-        .agg(F.bool_and(source == MACHINE_SOURCE).alias("only_by_machine"))
+        sightings.where(is_complete() & is_whole_code(code) & by_machine.isNotNull())
+        # The least of several strings is found by sorting, which the leading hash speeds up.
+        .groupBy(F.xxhash64(*DUPLICATE_KEY), *TEXT_KEY, code.alias("category"))
+        .agg(
+            F.bool_and(by_machine).alias("only_by_machine"),
+            F.min(text).alias("any_text"),
+            F.min(F.when(~by_machine, text)).alias("vouched_text"),
+        )
+    )
+    under_review = F.col("open_reviews") > 0
+    spelling = F.when(under_review, F.col("vouched_text")).otherwise(F.col("any_text"))
+    return (
+        with_open_reviews(candidates, open_review_counts(reviews))
+        .where(~(under_review & F.col("only_by_machine")))
+        .select(*RECORD_KEY, spelling.alias("verified_ocr"))
     )
-    untrusted = F.col("only_by_machine") & (F.col("open_reviews") > 0)
-    judged = with_open_reviews(candidates, open_review_counts(reviews))
-    return judged.where(~untrusted).select(*RECORD_KEY)
 
 
 def rejected_records(extract: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.cleaning import DUPLICATE_KEY, is_complete, training_records
+from shelfmark.operators.cleaning import DUPLICATE_KEY, is_complete, trusted_records
 from shelfmark.operators.splits import HOLDOUT_SHARE
 from shelfmark.operators.trusted import trusted_labels
 from shelfmark.operators.variants import (
@@ -79,20 +79,26 @@ def approx_label_profile(sightings: DataFrame) -> DataFrame:
 def stage_counts(sightings: DataFrame, reviews: DataFrame, mappings: DataFrame) -> DataFrame:
     """The ``row_count`` after each stage of the preparation, by ``stage_name``."""
     extracted_variants = variant_extract(mappings)
-    extract, variants = run_together(
+    records, variants = run_together(
         sightings.sparkSession,
-        lambda: materialize(trusted_labels(sightings, reviews).drop("sum_receipts")),
+        lambda: materialize(trusted_records(sightings, reviews)),
         lambda: materialize(clean_variants(extracted_variants)),
     )
-    records = materialize(training_records(extract))
-    complete = extract.where(is_complete())
+    labels_per_key = (
+        trusted_labels(sightings, reviews)
+        .groupBy(*DUPLICATE_KEY)
+        .agg(F.count("*").alias("labels"), F.count_if(is_complete()).alias("complete_labels"))
+    )
 
     rows, categories = F.count("*"), F.count_distinct("category")
     held_out = F.bround(categories * F.lit(HOLDOUT_SHARE).cast("decimal(9, 8)")).cast("bigint")
     stages = [
         sightings.agg(rows.alias("source")),
-        extract.agg(rows.alias("extracted"), F.count_if(is_complete()).alias("complete")),
-        complete.select(*DUPLICATE_KEY).distinct().agg(rows.alias("deduplicated")),
+        labels_per_key.agg(
+            F.sum("labels").alias("extracted"),
+            F.sum("complete_labels").alias("complete"),
+            F.count_if(F.col("complete_labels") > 0).alias("deduplicated"),
+        ),
         records.agg(
             rows.alias("cleaned"),
             categories.alias("categories"),

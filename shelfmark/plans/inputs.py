@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.model.labels import LabelSet
-from shelfmark.operators.cleaning import training_records
+from shelfmark.operators.cleaning import trusted_records
 from shelfmark.operators.trusted import trusted_labels
 from shelfmark.operators.variants import clean_variants, variant_extract
 from shelfmark.sources.tables import read_table
@@ -21,7 +21,7 @@ def verified_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean records."""
-    return training_records(verified_extract(spark, data_dir))
+    return trusted_records(*label_sources(spark, data_dir))
 
 
 def mappings(spark: SparkSession, data_dir: str) -> DataFrame:

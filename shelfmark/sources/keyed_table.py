@@ -107,8 +107,6 @@ class KeyedTable:
 
     def _parts(self, as_of: int | None = None) -> list[_Part]:
         """The folders that make up a version: the last snapshot and the changes after it."""
-        parts: list[_Part] = []
-        for part in self._marked():
-            if as_of is None or part.version <= as_of:
-                parts = [part] if part.kind == _SNAPSHOT else [*parts, part]
-        return parts
+        parts = [part for part in self._marked() if as_of is None or part.version <= as_of]
+        snapshots = [place for place, part in enumerate(parts) if part.kind == _SNAPSHOT]
+        return parts[max(snapshots, default=0) :]

@@ -2,7 +2,7 @@
 
 Each job is a streaming aggregation, which Spark reduces inside every task before it shuffles, so
 a hot key reaches its state as one row per task. No job has a watermark: late rows always count.
-Each takes a ``folder`` for its table and its progress, and the ``interval`` of ``start_updates``.
+Each takes a ``folder`` for its table and its progress, and the ``interval`` of ``keep_current``.
 """
 
 from functools import partial
@@ -22,7 +22,7 @@ from shelfmark.operators.variants import complete_variants, maps_to_itself, vari
 from shelfmark.operators.vocabulary import CLASS_KEY
 from shelfmark.sources import schemas
 from shelfmark.sources.keyed_table import KeyedTable
-from shelfmark.streaming.sinks import LiveTable, start_updates, upsert
+from shelfmark.streaming.sinks import LiveTable, keep_current, upsert
 from shelfmark.workspace import materialize, scratch_scope
 
 _VARIANTS = "ocr_value_id bigint, fuzzy_ocr string, verified_ocr string"
@@ -52,8 +52,7 @@ def maintain_trusted_labels(
         labels = trusted.with_open_reviews(changed, relevant).where(~trusted.awaits_review())
         table.commit(labels.withColumns(trusted.extract_columns()), version=delivery_no)
 
-    query = start_updates(trusted.receipt_totals(sightings), merge, folder, interval)
-    return LiveTable(query, table)
+    return keep_current(table, trusted.receipt_totals(sightings), interval, merge)
 
 
 def maintain_clean_variants(
@@ -72,7 +71,7 @@ def maintain_clean_variants(
         .select("ocr_value_id", "first.*")
     )
     merge = partial(upsert, table, deleted=maps_to_itself())
-    return LiveTable(start_updates(first_rows, merge, folder, interval), table)
+    return keep_current(table, first_rows, interval, merge)
 
 
 def classify_new_texts(
@@ -95,7 +94,7 @@ def classify_new_texts(
     def merge(texts: DataFrame, delivery_no: int) -> None:
         upsert(table, model.classify(texts.where("is_new"), text), delivery_no)
 
-    return LiveTable(start_updates(arrivals, merge, folder, interval), table)
+    return keep_current(table, arrivals, interval, merge)
 
 
 def watch_new_segments(
@@ -118,4 +117,4 @@ def watch_new_segments(
             F.min(code).alias("least_code"),
         )
     )
-    return LiveTable(start_updates(segments, partial(upsert, table), folder, interval), table)
+    return keep_current(table, segments, interval)

@@ -1,11 +1,10 @@
 """Keep accuracies and training histories current as scores and logs arrive.
 
 Each job takes a ``folder`` for its table and its progress, and the ``interval`` of
-``start_updates``. Neither has a watermark: late rows always count.
+``keep_current``. Neither has a watermark: late rows always count.
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +16,7 @@ from shelfmark.operators.metrics import accuracy_profile
 from shelfmark.operators.outcomes import CASE_KEY, MODEL_AND_SPLIT, outcomes, usable_scores
 from shelfmark.sources.keyed_table import KeyedTable
 from shelfmark.sources.schemas import TABLES
-from shelfmark.streaming.sinks import LiveTable, start_updates, upsert
+from shelfmark.streaming.sinks import LiveTable, keep_current, upsert
 
 _DAILY_ACCURACY = (
     "model_name string, split_name string, scored_day date, row_count bigint, "
@@ -36,7 +35,7 @@ def track_daily_accuracy(scores: DataFrame, folder: str, interval: str | None =
         *CASE_KEY, F.date_from_unix_date(day_no).alias("scored_day"), "right_depth"
     )
     days = accuracy_profile(_thin_out_copies(cases).dropDuplicates(CASE_KEY), key)
-    return LiveTable(start_updates(days, partial(upsert, table), folder, interval), table)
+    return keep_current(table, days, interval)
 
 
 def maintain_metric_history(logs: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
@@ -57,7 +56,7 @@ def maintain_metric_history(logs: DataFrame, folder: str, interval: str | None =
         points = epoch_points(batches.read(delivery_no, matching=epochs))
         history.commit(points, deleted=is_void(), version=delivery_no)
 
-    return LiveTable(start_updates(newest_logs, merge, folder, interval), history)
+    return keep_current(history, newest_logs, interval, merge)
 
 
 def _thin_out_copies(rows: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfmark.sources.files import exists
 from shelfmark.sources.keyed_table import KeyedTable
 
 # No row is ever too late, so state is never dropped and must not have to fit on the heap.
@@ -31,21 +33,25 @@ class LiveTable:
         return self.table.read()
 
 
-def start_updates(
+def keep_current(
+    table: KeyedTable,
     updates: DataFrame,
-    merge: Callable[[DataFrame, int], None],
-    folder: str,
     interval: str | None,
-) -> StreamingQuery:
-    """Call ``merge`` with the rows that each delivery changes and with the delivery's number.
+    merge: Callable[[DataFrame, int], None] | None = None,
+) -> LiveTable:
+    """Upsert the rows that each delivery changes, or hand them to ``merge`` with its number.
 
     With an ``interval`` such as ``"1 minute"`` the stream runs on. Without, it ends once it has
-    caught up. Either way, the next start in ``folder`` goes on where this one stopped.
+    caught up. Its progress is kept beside the table, and the next start goes on from there.
     """
+    spark, progress = updates.sparkSession, f"{table.path}-progress"
+    if table.latest_version() >= 0 and not exists(spark, progress):
+        raise FileNotFoundError(f"{progress} is missing, so it is unknown what {table.path} holds")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = updates.writeStream.outputMode("update").foreachBatch(merge).trigger(**trigger)
-    with _state_defaults(updates.sparkSession):
-        return writer.start(checkpointLocation=f"{folder}/progress")
+    writer = updates.writeStream.outputMode("update").trigger(**trigger)
+    writer = writer.foreachBatch(merge or partial(upsert, table))
+    with _state_defaults(spark):
+        return LiveTable(writer.start(checkpointLocation=progress), table)
 
 
 def upsert(

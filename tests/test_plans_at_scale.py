@@ -90,6 +90,11 @@ def test_accuracy_neither_shuffles_logits_nor_computes_losses(spark, data_dir):
     assert not re.search("EXP|SortAggregate|scored_at|Python", plan)
 
 
+def test_the_vocabulary_is_built_without_shuffling_texts(spark, data_dir):
+    plan = final_plan(preparation.label_vocabulary(spark, data_dir))
+    assert "min(" not in plan and "SortAggregate" not in plan
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_dir):
     plan = final_plan(extraction.trusted_labels(spark, data_dir))
     assert "PushedFilters: [IsNotNull(category_code), IsNotNull(category_info_source)]" in plan

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfmark.jobs.metric_tables import record_history
 from shelfmark.model.store import load_model
 from shelfmark.plans import evaluation_sql, extraction_sql, preparation_sql, streams_sql
 from shelfmark.sources import keyed_table
@@ -66,6 +67,13 @@ def test_crashes_before_and_after_a_commit(spark, odd_dir, tmp_path, monkeypatch
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+def test_a_table_without_its_progress_is_not_continued(spark, odd_dir, tmp_path):
+    record_history(read_table(spark, odd_dir, "training_logs"), f"{tmp_path}/table")
+    logs = read_arrivals(spark, str(tmp_path), "training_logs")
+    with pytest.raises(FileNotFoundError, match="table-progress is missing"):
+        metrics.maintain_metric_history(logs, str(tmp_path))
+
+
 def states_after(spark, tmp_path, job, table, deliveries):
     (tmp_path / "arrivals").mkdir()
     live = job(read_arrivals(spark, f"{tmp_path}/arrivals", table), f"{tmp_path}/job", "0 seconds")

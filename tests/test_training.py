@@ -165,6 +165,23 @@ def test_weights_depend_on_the_train_rows_alone(spark, odd_dir, texts, monkeypat
     assert np.allclose(first.heads, second.heads) and np.allclose(first.vectors, second.vectors)
 
 
+def test_lost_shards_are_rebuilt_exactly(spark, feature_job, monkeypatch):
+    monkeypatch.setattr(training, "MAX_SHARD_ROWS", 10)
+    start, samples = feature_job
+    with training.cached_shards(start, samples, seed=1) as shards:
+        first = training.train_epoch(shards, start.network, SHORT_STAGES[0], (1, 0))
+        shards.unpersist(blocking=True)
+        second = training.train_epoch(shards, start.network, SHORT_STAGES[0], (1, 0))
+    assert first.heads.any() and np.allclose(first.heads, second.heads, rtol=1e-6, atol=0)
+
+
+def test_features_that_are_not_finite_stop_the_training(feature_job):
+    start, samples = feature_job
+    spoilt = samples.rows.withColumn("features", F.transform("features", lambda x: x * math.nan))
+    with pytest.raises(ArithmeticError, match="no longer finite"):
+        fit(start, replace(samples, rows=spoilt), SHORT_STAGES)
+
+
 def test_shards_stay_bounded_as_the_data_grows():
     assert [training.shard_count(rows) for rows in (0, 3_000, 100_000)] == [1, 2, 8]
     assert 10**11 / training.shard_count(10**11) <= training.MAX_SHARD_ROWS
