@@ -12,9 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmark.conventions import SEED, UNSEEN
 from shelfmark.jobs import dataset, encode, evaluate, export, metric_tables, train
 from shelfmark.jobs.label_store import TrustedLabelStore
+from shelfmark.jobs.model_inputs import write_model_inputs
 from shelfmark.jobs.refresh import ModelRefresh
 from shelfmark.jobs.taxonomy import flatten_taxonomy
 from shelfmark.model.encoders import encode_pretrained, onnx_encoder
+from shelfmark.model.labels import LabelSet
+from shelfmark.model.recipes import FEATURE_STAGES
+from shelfmark.model.runs import TrainingRun
 from shelfmark.model.store import load_model
 from shelfmark.model.tokenizers import HashedNgrams, WordPieces
 from shelfmark.model.training import Samples
@@ -93,6 +97,11 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--buckets", type=int, default=HashedNgrams().buckets)
     options.add_argument("--encoder-dir", help="fine-tune the word_pieces table of this folder")
 
+    options = command("train-heads", _train_heads, "--data-dir", "--artifact-dir", "--experiment")
+    options.add_argument("--seed", type=int, default=SEED)
+
+    command("batches", _batches, "--data-dir", "--output")
+
     command("evaluate", _evaluate, "--model-dir", *folders, "--output-dir")
 
     options = command("refresh", _refresh, "--data-dir", "--work-dir")
@@ -105,9 +114,11 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--text-column", default="ocr")
 
     options = command("embed", _embed, "--onnx-model", "--pieces", "--input", "--output")
+    options.add_argument("--partitions", type=int, help="share the texts among this many tasks")
     options.add_argument("--text-column", default="ocr")
 
     command("record-history", _record_history, "--data-dir", "--output")
+    command("record-scores", _record_scores, "--data-dir", "--output")
 
     options = command("stream", _stream, "--arrivals-dir", "--output-dir")
     options.add_argument("job", choices=STREAM_TABLES)
@@ -186,8 +197,24 @@ def _train(spark: SparkSession, args: Namespace) -> None:
         ngrams=HashedNgrams(args.buckets),
         seed=args.seed,
     )
-    _show(run.history().orderBy("epoch_no"))
-    print(f"the final model is in {run.final_path}")
+    _show_run(run)
+
+
+def _train_heads(spark: SparkSession, args: Namespace) -> None:
+    """Train the heads on cached encoder features, or continue a stopped experiment."""
+    features = read_table(spark, args.data_dir, "encoder_features")
+    labels = LabelSet.from_table(read_table(spark, args.data_dir, "saved_labels"))
+    run = TrainingRun(spark, f"{args.artifact_dir}/{args.experiment}")
+    run.train(*train.heads_on_features(features, labels), FEATURE_STAGES, seed=args.seed)
+    _show_run(run)
+
+
+def _batches(spark: SparkSession, args: Namespace) -> None:
+    """Write the labelled samples as ready-made batches for an outside trainer."""
+    samples = read_table(spark, args.data_dir, "labelled_samples")
+    tokenizer = WordPieces.from_table(read_table(spark, args.data_dir, "word_pieces"))
+    labels = LabelSet.from_table(read_table(spark, args.data_dir, "saved_labels"))
+    write_model_inputs(samples, tokenizer, labels, args.output)
 
 
 def _evaluate(spark: SparkSession, args: Namespace) -> None:
@@ -224,6 +251,7 @@ def _classify(spark: SparkSession, args: Namespace) -> None:
 def _embed(spark: SparkSession, args: Namespace) -> None:
     """Add a pretrained encoder's pooled and per-token vectors to a Parquet table of texts."""
     texts, tokenizer = spark.read.parquet(args.input), WordPieces.from_file(spark, args.pieces)
+    texts = texts.repartition(args.partitions) if args.partitions else texts
     encoder = onnx_encoder(spark, args.onnx_model)
     write_table(encode_pretrained(texts, tokenizer, encoder, text=args.text_column), args.output)
 
@@ -233,6 +261,12 @@ def _record_history(spark: SparkSession, args: Namespace) -> None:
     metric_tables.record_history(read_table(spark, args.data_dir, "training_logs"), args.output)
 
 
+def _record_scores(spark: SparkSession, args: Namespace) -> None:
+    """Measure stored model outputs, and add the figures to a metrics table."""
+    scores = read_table(spark, args.data_dir, "eval_scores")
+    _show(metric_tables.record_evaluation(scores, args.output))
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a stored table current from the Parquet files that arrive in a folder."""
 
@@ -270,5 +304,11 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         _show(result)
 
 
+def _show_run(run: TrainingRun) -> None:
+    _show(run.history().orderBy("epoch_no"))
+    print(f"best checkpoint: {run.best_checkpoint()}")
+    print(f"final model: {run.final_path}")
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(20, truncate=60)

@@ -47,13 +47,13 @@ def build_dataset(
     *,
     seed: int = SEED,
     split_by_text: bool = False,
-    require_misreadings: bool = True,
+    check_misreadings: bool = True,
 ) -> DatasetReport:
     """Clean, split, add misreadings, encode, and write the sets with their vocabulary.
 
     The vocabulary covers the held-out categories too. Misreadings are added after the split, so
     they follow their verified text into its set. A set without any misreading suggests that the
-    extracts do not match; with ``require_misreadings`` it fails the job before anything is written.
+    extracts do not match; with ``check_misreadings`` it fails the job before anything is written.
     """
     variant_extract = read_csv(spark, f"{raw_dir}/{VARIANT_EXTRACT_NAME}", schemas.VARIANT_EXTRACT)
     (records, _), spellings = run_together(
@@ -72,7 +72,7 @@ def build_dataset(
     plain_sets = [name for name, count in report.misreadings.items() if not count]
     if plain_sets:
         problem = f"no misreading was added to {', '.join(plain_sets)}"
-        if require_misreadings:
+        if check_misreadings:
             raise NoMisreadingsError(problem)
         log.warning(problem)
 

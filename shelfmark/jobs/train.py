@@ -19,6 +19,7 @@ from shelfmark.operators.variants import (
     add_misreadings,
     clean_variants,
     distinct_spellings,
+    require_misreadings,
     variant_extract,
 )
 from shelfmark.operators.vocabulary import build_vocabulary, category_counts, encode_categories
@@ -84,13 +85,17 @@ def refit_and_classify(
     predictions_path: str,
     *,
     seed: int = SEED,
+    check_misreadings: bool = True,
 ) -> DataFrame:
     """Train with nothing held out, store the model, and store a code for every receipt text.
 
     Each distinct text is classified once. ``is_new`` marks those that training never saw.
+    With ``check_misreadings``, training rows without any misreading fail the job.
     """
     rows, vocabulary = all_training_rows(sightings, reviews, mappings)
     rows = materialize(rows)
+    if check_misreadings:
+        require_misreadings(rows)
     samples = Samples.of_texts(rows.withColumn("split_name", F.lit(TRAIN)), TRAINING_ROW_KEY)
     start = Classifier.on_ngrams(LabelSet.from_table(vocabulary))
     model = fit(start, samples, NGRAM_STAGES[:1], seed)

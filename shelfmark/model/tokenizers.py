@@ -56,6 +56,8 @@ class WordPieces:
     length: int = SEQUENCE_LENGTH
 
     def __post_init__(self) -> None:
+        if len(self.pieces) > MAX_PIECES:
+            raise ValueError(f"there are more than {MAX_PIECES:,} word pieces")
         missing = sorted({PAD, UNK, CLS, SEP} - set(self.pieces))
         if missing:
             raise ValueError(f"the word pieces lack {', '.join(missing)}")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.joins import lookup_join
+from shelfmark.operators.joins import having_key, lookup_join
 from shelfmark.operators.ranking import first_per_key
-from shelfmark.workspace import materialize_observed
+from shelfmark.workspace import materialize, materialize_observed
 
 
 def resolve_chains(mappings: DataFrame) -> DataFrame:
@@ -21,10 +21,14 @@ def resolve_chains(mappings: DataFrame) -> DataFrame:
     """
     paths, finished_now, still_open = _store(_first_steps(mappings))
     finished, open_paths = paths.where("finished"), paths.where("NOT finished")
+    # Most links end at once and nothing leads to them; the passes need not read those again.
+    tails = materialize(
+        having_key(finished, open_paths.select(F.col("reached").alias("ocr_value_id")).distinct())
+    )
     while finished_now and still_open:
-        extended = _extend(open_paths, finished.unionByName(open_paths))
-        paths, finished_now, still_open = _store(extended)
+        paths, finished_now, still_open = _store(_extend(open_paths, tails.unionByName(open_paths)))
         finished = finished.unionByName(paths.where("finished"))
+        tails = tails.unionByName(paths.where("finished"))
         open_paths = paths.where("NOT finished")
 
     ended = F.col("finished")

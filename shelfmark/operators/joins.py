@@ -20,10 +20,11 @@ def lookup_join(
     shuffle and no later step leans on the join's partitioning, which is not so next to an
     aggregation on the same key. A hash of the key, as one more join column, secures both.
     """
-    key_hash = F.xxhash64(*on)
+    # Equal numbers of different widths hash differently.
+    as_in_rows = [F.col(name).try_cast(kind) for name, kind in rows.select(*on).dtypes]
     return (
-        rows.withColumn("_key_hash", key_hash)
-        .join(lookup.withColumn("_key_hash", key_hash), ["_key_hash", *on], how)
+        rows.withColumn("_key_hash", F.xxhash64(*on))
+        .join(lookup.withColumn("_key_hash", F.xxhash64(*as_in_rows)), ["_key_hash", *on], how)
         .drop("_key_hash")
     )
 

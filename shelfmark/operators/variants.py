@@ -77,10 +77,10 @@ def add_misreadings(
     return chosen.select(*key, "verified_ocr")
 
 
-def require_misreadings(rows: DataFrame, what: str = "the training rows") -> None:
+def require_misreadings(rows: DataFrame) -> None:
     """Fail unless some training row is a misreading. This stops at the first one that it finds."""
     if rows.where(is_misreading()).isEmpty():
-        raise NoMisreadingsError(f"no misreading was added to {what}")
+        raise NoMisreadingsError("no misreading was added to the training rows")
 
 
 def label_conflicts(rows: DataFrame) -> DataFrame:

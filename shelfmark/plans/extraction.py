@@ -16,6 +16,9 @@ from shelfmark.sources.manual_exports import OK
 from shelfmark.sources.tables import read_table
 from shelfmark.workspace import scratch_folder
 
+# Rows from this moment on, and rows without a time, make up the increment.
+LAST_LOAD = "2024-10-01T00:00:00Z"
+
 
 def trusted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled texts with their receipt totals, without machine labels that await review."""
@@ -32,14 +35,12 @@ def trusted_labels_ignoring_case(spark: SparkSession, data_dir: str) -> DataFram
     return trusted.trusted_labels(*inputs.label_sources(spark, data_dir), ignore_case=True)
 
 
-def refresh_trusted_labels(
-    spark: SparkSession, data_dir: str, since: str = "2024-10-01T00:00:00Z"
-) -> DataFrame:
-    """Store the trusted labels as of ``since``, merge all other rows in, and list the changes."""
+def refresh_trusted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the trusted labels as of the last load, merge the rest in, and list the changes."""
     sightings, reviews = inputs.label_sources(spark, data_dir)
 
     def is_early(time: str) -> Column:
-        return F.col(time).isNotNull() & (F.col(time) < F.lit(since).cast("timestamp_ltz"))
+        return F.col(time).isNotNull() & (F.col(time) < F.lit(LAST_LOAD).cast("timestamp_ltz"))
 
     seen_early, entered_early = is_early("seen_at"), is_early("updated_at")
     store = TrustedLabelStore(spark, scratch_folder(spark, "label-store"))

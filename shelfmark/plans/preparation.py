@@ -153,7 +153,7 @@ def build_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     folders = DatasetFolders(f"{folder}/train", f"{folder}/validation")
     export.register_source_tables(spark, data_dir)
     export.export_extracts(spark, export.standard_queries(spark), f"{folder}/raw")
-    dataset.build_dataset(spark, f"{folder}/raw", folders, require_misreadings=False)
+    dataset.build_dataset(spark, f"{folder}/raw", folders, check_misreadings=False)
 
     origin = F.min(F.struct(variants.is_misreading(), "verified_ocr"))["verified_ocr"]
     return (

@@ -50,13 +50,14 @@ def refit_and_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on all trusted labels and their misreadings, and give every receipt text a code."""
     folder = scratch_folder(spark, "refit")
     sources = (*inputs.label_sources(spark, data_dir), inputs.mappings(spark, data_dir))
-    return train.refit_and_classify(*sources, f"{folder}/model", f"{folder}/predictions")
+    outputs = (f"{folder}/model", f"{folder}/predictions")
+    return train.refit_and_classify(*sources, *outputs, check_misreadings=False)
 
 
 def full_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export, prepare, train and evaluate; returns accuracy and baseline per set and depth."""
     register_source_tables(spark, data_dir)
-    refresh = ModelRefresh(spark, scratch_folder(spark, "refresh"), require_misreadings=False)
+    refresh = ModelRefresh(spark, scratch_folder(spark, "refresh"), check_misreadings=False)
     refresh.run()
     return refresh.evaluation()
 
@@ -75,11 +76,11 @@ def train_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.history().drop("attempt_no")
 
 
-def resume_training(spark: SparkSession, data_dir: str, stop_after_epoch: int = 6) -> DataFrame:
-    """Stop a staged run and start it again from what it has stored; returns its history."""
+def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop a staged run after epoch 6 and restart it from what it stored; returns its history."""
     folder = scratch_folder(spark, "run")
     job = (*_heads_on_features(spark, data_dir), recipes.FEATURE_STAGES)
-    TrainingRun(spark, folder).train(*job, stop_after_epoch=stop_after_epoch)
+    TrainingRun(spark, folder).train(*job, stop_after_epoch=6)
     restarted = TrainingRun(spark, folder)
     restarted.train(*job)
     return restarted.history()

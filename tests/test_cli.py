@@ -6,6 +6,7 @@ import pytest
 
 from shelfmark.cli import main
 from shelfmark.jobs.metric_tables import history_table
+from shelfmark.operators.variants import NoMisreadingsError
 from shelfmark.sources.csv import write_csv
 from shelfmark.sources.tables import read_table, table_path
 
@@ -54,6 +55,16 @@ def test_housekeeping_commands(spark, odd_dir, tmp_path, run):
     assert (tmp_path / "paths/_SUCCESS").exists()
 
 
+def test_other_model_commands(odd_dir, empty_dir, tmp_path, run):
+    tables = f"--data-dir {odd_dir}"
+    assert "best checkpoint" in run(f"train-heads {tables} --artifact-dir @models --experiment a")
+    assert "skipped_count" in run(f"record-scores {tables} --output @metrics")
+    run(f"batches {tables} --output @batches")
+    assert (tmp_path / "batches/split_name=train").exists()
+    with pytest.raises(NoMisreadingsError):
+        run(f"refit --data-dir {empty_dir} --model-dir @model --output @predictions")
+
+
 def test_stream_command(odd_dir, tmp_path, run):
     (tmp_path / "arrivals").mkdir()
     shutil.copy(table_path(odd_dir, "sub_ocrs"), tmp_path / "arrivals")

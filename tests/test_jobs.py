@@ -90,7 +90,7 @@ def test_a_set_without_misreadings_fails_the_build(spark, extract_path, tmp_path
         build_dataset(spark, f"{tmp_path}/raw", folders)
     assert not Path(folders.train_dir).exists()
 
-    report = build_dataset(spark, f"{tmp_path}/raw", folders, require_misreadings=False)
+    report = build_dataset(spark, f"{tmp_path}/raw", folders, check_misreadings=False)
     assert (report.held_out_categories, report.held_out_records) == (0, 0)
     assert report.rows == {"train": 2, "validation": 2, "unseen_categories": 0}
 

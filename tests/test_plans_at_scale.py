@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmark import bounded
 from shelfmark.operators.cleaning import clean_extract
-from shelfmark.operators.joins import fan_out_join
+from shelfmark.operators.joins import fan_out_join, lookup_join
 from shelfmark.operators.trusted import trusted_labels
 from shelfmark.plans import (
     evaluation,
@@ -19,7 +19,7 @@ from shelfmark.plans import (
     preparation_sql,
     scoring,
 )
-from tests.support import assert_matches_sql, rows_of, settings
+from tests.support import assert_matches_sql, frame, rows_of, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -54,6 +54,13 @@ def test_a_hot_text_is_split_in_the_review_join(spark):
         assert "skew=true" in final_plan(clean_extract(trusted_labels(sightings, reviews)))
 
 
+def test_lookups_match_keys_of_different_widths(spark):
+    narrow = frame(spark, "key int, a int", [(1, 10), (None, 11)])
+    wide = frame(spark, "key bigint, b int", [(1, 20), (2**40, 21), (None, 22)])
+    for rows, lookup in [(narrow, wide), (wide, narrow)]:
+        assert rows_of(lookup_join(rows, lookup, ["key"], "inner"), "a", "b") == [(10, 20)]
+
+
 def test_a_key_that_multiplies_is_spread_over_all_tasks(spark):
     few = spark.range(40).select((F.col("id") % 4).alias("key"), F.col("id").alias("label"))
     many = spark.range(5000).select(F.greatest(F.col("id") - 4990, F.lit(0)).alias("key"), "id")
@@ -92,7 +99,7 @@ def test_accuracy_neither_shuffles_logits_nor_computes_losses(spark, data_dir):
 
 def test_the_vocabulary_is_built_without_shuffling_texts(spark, data_dir):
     plan = final_plan(preparation.label_vocabulary(spark, data_dir))
-    assert "min(" not in plan and "SortAggregate" not in plan
+    assert not re.search("(Aggregate|Exchange).*(ocr_value_verified|_text)|SortAggregate", plan)
 
 
 def test_filters_and_columns_reach_the_scan(spark, data_dir):
