@@ -73,6 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--url", help=f"JDBC URL; by default ${URL_VARIABLE}")
     options.add_argument("--connections", type=int, default=1)
     options.add_argument("--split-by", nargs="+", default=(), metavar="INTEGER_COLUMN")
+    options.add_argument("--by-range", action="store_true", help="split by ranges, not remainders")
 
     command("ingest", _ingest, "--data-dir", "--output", "--quarantine")
 
@@ -139,7 +140,7 @@ def _export(spark: SparkSession, args: Namespace) -> None:
         run_query = spark.sql
     else:
         sharing = {"split_by": args.split_by, "connections": args.connections}
-        run_query = partial(read_query, spark, url=args.url, **sharing)
+        run_query = partial(read_query, spark, url=args.url, by_range=args.by_range, **sharing)
     queries_dir = args.queries_dir or export.standard_queries(spark)
     print(export.export_extracts(spark, queries_dir, args.output_dir, run_query))
 

@@ -29,9 +29,7 @@ _INVISIBLE = r"[\p{Cc}\p{Cf}\x{FFFD}&&[^\t\n\r]]"
 
 # Characters that are words of their own: punctuation, ASCII symbols and the CJK ideograph blocks.
 _OWN_WORD = (
-    r"[\p{P}$+<=>^`|~"
-    r"\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}"
-    r"\x{20000}-\x{2A6DF}\x{2A700}-\x{2CEAF}\x{2F800}-\x{2FA1F}]"
+    r"[\p{P}$+<=>^`|~\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{323AF}]"
 )
 
 

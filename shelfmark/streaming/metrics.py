@@ -53,7 +53,9 @@ def maintain_metric_history(logs: DataFrame, folder: str, interval: str | None =
     def merge(changed: DataFrame, delivery_no: int) -> None:
         upsert(batches, changed, delivery_no)
         epochs = batches.changes(delivery_no).select(*EPOCH_KEY).distinct()
-        points = epoch_points(batches.read(delivery_no, matching=epochs))
+        # This bound reaches the Parquet scan, which then skips the files of older runs.
+        recent = F.col("run_id") >= F.lit(epochs.agg(F.min("run_id")).first()[0])
+        points = epoch_points(batches.read(delivery_no, matching=epochs).where(recent))
         history.commit(points, deleted=is_void(), version=delivery_no)
 
     return keep_current(history, newest_logs, interval, merge)

@@ -10,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from shelfmark import bounded, workspace
+from shelfmark.cli import main
 from shelfmark.jobs.export import export_database_query
 from shelfmark.sources import schemas
 from shelfmark.sources.csv import read_csv, read_csv_inferred, write_csv
@@ -102,6 +103,22 @@ def test_connections_share_out_every_row_once(spark, database_url, connections):
     assert len(shares) == connections and max(shares) < 2 * len(DATABASE_ROWS) / connections
 
 
+@pytest.mark.parametrize("condition", ["1 = 1", "GRP < 100 OR GRP IS NULL", "GRP IS NULL"])
+def test_ranges_cover_every_row_once(spark, database_url, condition):
+    query = f"SELECT * FROM log WHERE {condition}"
+    options = {"url": database_url, "split_by": ["GRP"], "connections": 4, "by_range": True}
+    expected = rows_of(read_query(spark, query, url=database_url))
+    assert expected and rows_of(read_query(spark, query, **options)) == expected
+
+
+def test_saved_queries_can_run_in_the_database(spark, database_url, tmp_path):
+    (tmp_path / "log.sql").write_text("SELECT * FROM log")
+    folders = ["--queries-dir", str(tmp_path), "--output-dir", f"{tmp_path}/raw"]
+    main(["export", *folders, "--url", database_url, "--connections", "3", "--split-by", "GRP"])
+    stored = read_csv(spark, f"{tmp_path}/raw/log", "ID bigint, GRP bigint")
+    assert rows_of(stored) == in_order(DATABASE_ROWS)
+
+
 def test_database_url_comes_from_the_environment(spark, database_url, tmp_path, monkeypatch):
     query = "SELECT * FROM log WHERE ID IS NULL -- open rows"
     monkeypatch.delenv(URL_VARIABLE, raising=False)
