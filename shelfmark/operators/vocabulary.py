@@ -70,6 +70,7 @@ def build_vocabulary(categories: DataFrame) -> DataFrame:
     """Number the classes of the ``category_counts`` by level, then in code point order.
 
     Each class is also shown to the later levels, which thereby learn where their own ids start.
+    These windows hold classes, whose number the alphabet bounds: 505 for codes of digits.
     """
     level_no, seen_from = F.col("level_no"), F.col("seen_from")
     position = F.row_number().over(Window.partitionBy(seen_from).orderBy(*CLASS_KEY)) - 1
