@@ -1,15 +1,42 @@
 """Size checks for the few tables that are collected or broadcast."""
 
+from typing import NamedTuple
+
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from shelfmark.workspace import materialize
+from shelfmark.workspace import materialize, materialize_observed
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 2**20
 
 
+class Measured(NamedTuple):
+    """A scratch table, with its rows and roughly the bytes that they take in memory."""
+
+    table: DataFrame
+    rows: int
+    size: int
+
+    @property
+    def is_small(self) -> bool:
+        return self.rows <= BROADCAST_ROWS and self.size <= BROADCAST_BYTES
+
+    def for_join(self) -> DataFrame:
+        """The table, marked for broadcast if it is small. Joins with an empty one fall away."""
+        if not self.rows:
+            return self.table.limit(0)
+        return F.broadcast(self.table) if self.is_small else self.table
+
+
+def measure(table: DataFrame) -> Measured:
+    """Compute a table of any size into scratch. Its size is taken while it is written."""
+    stored, found = materialize_observed(table, rows=F.count("*"), size=_total_bytes(table))
+    return Measured(stored, found["rows"], found["size"])
+
+
 def collect_bounded(table: DataFrame, max_rows: int, what: str) -> pa.Table:
     """Collect a table that is part of a model, refusing one that is larger than a model can be."""
     head = table.limit(max_rows + 1).toArrow()
@@ -20,18 +47,37 @@ def collect_bounded(table: DataFrame, max_rows: int, what: str) -> pa.Table:
 
 def compute_once(table: DataFrame) -> DataFrame:
     """Compute a table that is expected to be small: into memory if it is, else into scratch."""
-    small = _in_memory_if_small(table)
-    return materialize(table) if small is None else small
+    return _in_memory_or_stored(table)[0]
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute a lookup table once. A small one is broadcast; a larger one is joined by shuffle."""
-    small = _in_memory_if_small(table)
-    return materialize(table) if small is None else F.broadcast(small)
+    computed, is_small = _in_memory_or_stored(table)
+    return F.broadcast(computed) if is_small else computed
+
+
+def _in_memory_or_stored(table: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows leave the executors only if they pass the check; a cache spares a second run."""
+    fits = (F.count("*") <= BROADCAST_ROWS) & (_total_bytes(table) <= BROADCAST_BYTES)
+    cached_here = not table.is_cached
+    table.persist()
+    try:
+        head = table.limit(BROADCAST_ROWS + 1).agg(F.when(fits, F.collect_list(F.struct("*"))))
+        rows = head.toArrow()[0][0]
+        if not rows.is_valid:
+            return materialize(table), False
+        in_memory = pa.Table.from_arrays(rows.values.flatten(), table.columns)
+        return table.sparkSession.createDataFrame(in_memory, table.schema), True
+    finally:
+        if cached_here:
+            table.unpersist()
 
 
-def _in_memory_if_small(table: DataFrame) -> DataFrame | None:
-    head = table.limit(BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
-        return None
-    return table.sparkSession.createDataFrame(head, table.schema)
+def _total_bytes(table: DataFrame) -> Column:
+    widths = [
+        F.lit(8)
+        if isinstance(field.dataType, NumericType)
+        else F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+        for field in table.schema
+    ]
+    return F.coalesce(F.sum(sum(widths, F.lit(0).cast("bigint"))), F.lit(0))
