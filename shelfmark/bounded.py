@@ -56,14 +56,19 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(computed) if is_small else computed
 
 
+def hint_if_small(stored: DataFrame) -> DataFrame:
+    """A table that is cheap to read again, marked for broadcast if it is small."""
+    (is_small,) = stored.limit(BROADCAST_ROWS + 1).agg(_fits(stored)).first()
+    return F.broadcast(stored) if is_small else stored
+
+
 def _in_memory_or_stored(table: DataFrame) -> tuple[DataFrame, bool]:
     """The rows leave the executors only if they pass the check; a cache spares a second run."""
-    fits = (F.count("*") <= BROADCAST_ROWS) & (_total_bytes(table) <= BROADCAST_BYTES)
+    all_if_few = F.when(_fits(table), F.collect_list(F.struct("*")))
     cached_here = not table.is_cached
     table.persist()
     try:
-        head = table.limit(BROADCAST_ROWS + 1).agg(F.when(fits, F.collect_list(F.struct("*"))))
-        rows = head.toArrow()[0][0]
+        rows = table.limit(BROADCAST_ROWS + 1).agg(all_if_few).toArrow()[0][0]
         if not rows.is_valid:
             return materialize(table), False
         in_memory = pa.Table.from_arrays(rows.values.flatten(), table.columns)
@@ -73,6 +78,10 @@ def _in_memory_or_stored(table: DataFrame) -> tuple[DataFrame, bool]:
             table.unpersist()
 
 
+def _fits(table: DataFrame) -> Column:
+    return (F.count("*") <= BROADCAST_ROWS) & (_total_bytes(table) <= BROADCAST_BYTES)
+
+
 def _total_bytes(table: DataFrame) -> Column:
     widths = [
         F.lit(8)

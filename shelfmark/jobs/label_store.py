@@ -31,7 +31,7 @@ class TrustedLabelStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         label_schema = f"{schemas.VERIFIED_EXTRACT}, receipts bigint"
-        self._labels = KeyedTable(spark, f"{folder}/labels", label_schema, LABEL_KEY)
+        self._labels = KeyedTable(spark, f"{folder}/labels", label_schema, LABEL_KEY, TEXT_KEY)
         self._reviews = KeyedTable(spark, f"{folder}/open_reviews", _REVIEW_SCHEMA, TEXT_KEY)
 
     def read(self, as_of: int | None = None) -> DataFrame:

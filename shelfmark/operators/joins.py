@@ -1,5 +1,6 @@
 """Joins that hold up when one key carries a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.bounded import broadcast_if_small
 
-ROWS_PER_SLICE = 2_000
+ROWS_PER_SLICE = 100_000
 
 
 def lookup_join(
@@ -32,31 +33,47 @@ def lookup_join(
 def fan_out_join(
     few: DataFrame, many: DataFrame, on: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
-    """An inner many-to-many join in which the hot keys of ``many`` are salted.
+    """An inner many-to-many join in which keys that multiply are salted.
 
     Adaptive execution goes by the size of a join's input and cannot see that a key multiplies.
-    Here each key's rows in ``many`` are dealt into slices of about ``rows_per_slice``, and its
-    rows in ``few`` are repeated once per slice. Other keys are not repeated.
+    Here the pairs of each key are cut into a grid of slices with about ``rows_per_slice`` result
+    rows each. A row is dealt to one line of that grid and repeated along it, and the grid's shape
+    follows both sides' counts so that few copies are needed. Other keys are not repeated.
     """
+    sides = few.select(*on, F.lit(True).alias("_is_few")).union(many.select(*on, F.lit(False)))
+    of_few, of_many = F.count_if("_is_few").cast("double"), F.count_if(~F.col("_is_few"))
+    slices = F.ceil(of_few * of_many / rows_per_slice)
+    few_lines = F.least(F.ceil(of_few / math.sqrt(rows_per_slice)), slices)
     hot_keys = broadcast_if_small(
-        many.groupBy(*on)
-        .agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
-        .where(F.col("_slices") > 1)
-    )
-    slices = F.coalesce("_slices", F.lit(1))
-    dealt = lookup_join(many, hot_keys, on).select(
-        *many.columns, F.pmod(F.xxhash64(*many.columns), slices).alias("_slice")
-    )
-    repeated = lookup_join(few, hot_keys, on).select(
-        *few.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
+        sides.groupBy(*on)
+        .agg(few_lines.alias("_few"), F.ceil(F.try_divide(slices, few_lines)).alias("_many"))
+        .where(F.col("_few") * F.col("_many") > 1)
     )
     # A fixed number of partitions, as small inputs would otherwise be merged into few tasks again.
-    tasks, key = int(few.sparkSession.conf.get("spark.sql.shuffle.partitions")), [*on, "_slice"]
-    joined = repeated.repartition(tasks, *key).join(dealt.repartition(tasks, *key), key)
-    return joined.drop("_slice")
+    tasks = int(few.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = [*on, "_few", "_many"]
+
+    def on_grid(rows: DataFrame, own: str, other: str) -> DataFrame:
+        line = F.pmod(F.xxhash64(*rows.columns), F.coalesce(own, F.lit(1)))
+        across = F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1))
+        placed = lookup_join(rows, hot_keys, on)
+        placed = placed.select(*rows.columns, line.alias(own), across.alias(other))
+        return placed.repartition(tasks, *key)
+
+    joined = on_grid(few, "_few", "_many").join(on_grid(many, "_many", "_few"), key)
+    return joined.drop("_few", "_many")
 
 
 def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with one of the distinct ``keys`` in all columns, nulls being equal."""
+    return _by_key(rows, keys, "left_semi")
+
+
+def lacking_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``having_key`` leaves out."""
+    return _by_key(rows, keys, "left_anti")
+
+
+def _by_key(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     key = F.struct(*keys.columns).alias("_key")
-    return lookup_join(rows.select("*", key), keys.select(key), ["_key"], "left_semi").drop("_key")
+    return lookup_join(rows.select("*", key), keys.select(key), ["_key"], how).drop("_key")

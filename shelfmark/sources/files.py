@@ -1,5 +1,6 @@
 """Small files and folder listings on any file system that Spark is configured for."""
 
+import json
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -54,10 +55,15 @@ def find_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
 
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file, without any byte order mark."""
+    return read_bytes(spark, location).decode("utf-8-sig")
+
+
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a file that fits in memory."""
     filesystem, path = hadoop_path(spark, location)
     stream = filesystem.open(path)
     try:
-        return bytes(stream.readAllBytes()).decode("utf-8-sig")
+        return bytes(stream.readAllBytes())
     except Py4JJavaError as error:
         if error.java_exception.getClass().getSimpleName() == "ChecksumException":
             raise DamagedFileError(f"{location} does not match its checksum") from error
@@ -66,6 +72,17 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def first_line(spark: SparkSession, location: str, max_bytes: int = 4096) -> str:
+    """The start of a text file, up to its first line break."""
+    filesystem, path = hadoop_path(spark, location)
+    stream = filesystem.open(path)
+    try:
+        start = bytes(stream.readNBytes(max_bytes))
+    finally:
+        stream.close()
+    return start.partition(b"\n")[0].decode("utf-8-sig", "replace").rstrip("\r")
+
+
 def write_file(spark: SparkSession, location: str, content: bytes | str = b"") -> None:
     """Write a small file, creating its folder if need be."""
     filesystem, path = hadoop_path(spark, location)
@@ -76,6 +93,11 @@ def write_file(spark: SparkSession, location: str, content: bytes | str = b"") -
         stream.close()
 
 
+def write_json(spark: SparkSession, location: str, value: Any) -> None:
+    """Write a small value as JSON."""
+    write_file(spark, location, json.dumps(value))
+
+
 def require_replaceable(
     spark: SparkSession, location: str, partition_by: str | None = None
 ) -> None:

@@ -1,71 +1,82 @@
 """Upserts and deletes on plain Parquet, for tables that a job keeps current."""
 
-import re
+import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from textwrap import wrap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfmark.operators.joins import having_key
+from shelfmark.bounded import hint_if_small
+from shelfmark.operators.joins import having_key, lacking_key
 from shelfmark.operators.ranking import first_per_key
-from shelfmark.sources.files import folder_size, list_names, write_file
+from shelfmark.sources.files import folder_size, list_names, read_text, write_file, write_json
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
-_MARKER = re.compile(rf"((\d+)-({_CHANGES}|{_SNAPSHOT})-[0-9a-f]+)\.(\d+)\.done")
+_VERSION_DIGITS = 10
 
 
 class _Part(NamedTuple):
-    version: int
-    kind: str
+    """A Parquet folder inside the table, with one row per key at most."""
+
     folder: str
     size: int
+    buckets: int = 1
+
+
+class _State(NamedTuple):
+    """A version: the rows of its commit, and the parts that it is read from, the base first."""
+
+    version: int = -1
+    committed: _Part | None = None
+    parts: Sequence[_Part] = ()
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, stored as numbered folders of changed rows.
+    """A table with one row per key, stored as a base and a few folders of later changes.
+
+    A commit writes its changes, the list of the new version's parts, and last an empty marker, so
+    readers see a version whole or not at all. Markers lie in a tree of folders by the digits of
+    their version, so no listing is longer than 100 names.
 
-    A commit writes only its changes and then an empty marker file. Readers take the latest row of
-    each key from the marked folders, so they see a version whole or not at all. A snapshot is
-    written once ``compact_after`` commits have piled up and outweigh the last one, which bounds
-    what a reader has to merge and keeps the rewriting in proportion to the changes.
+    Changes are merged among themselves before there are ``compact_after`` folders of them, and into
+    a new base once they outweigh the old one. The base is split by a hash of ``bucket_by``, by
+    default the key, into buckets of about ``bucket_bytes``. A reader sorts only the changes; the
+    base passes them in an anti-join, without a shuffle while their keys can be broadcast.
 
-    Folders older than the latest snapshot are only read for earlier versions; they are left for
-    the owner's retention policy. A table takes one writer at a time.
+    Superseded folders are only read for earlier versions; they are left for the owner's retention
+    policy. A table takes one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
+    bucket_by: Sequence[str] = ()
     compact_after: int = 16
+    bucket_bytes: int = 128 * 2**20
 
     def latest_version(self) -> int:
         """The number of the last commit; -1 for a new table."""
-        return max((part.version for part in self._parts()), default=-1)
+        return self._state().version
 
     def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows as they are now, or were after the version ``as_of``.
 
-        ``matching`` holds distinct values of some of the key columns. It picks rows before the
-        versions are merged, which spares merging the rest of the table.
+        ``matching`` holds distinct values of some of the key columns, and picks those rows. If it
+        has all of ``bucket_by``, the other buckets are not read.
         """
-        parts = self._parts(as_of)
-        rows = self._scan(parts)
-        if matching is not None:
-            rows = having_key(rows, matching)
-        if len(parts) > 1:
-            rows = first_per_key(rows, self.key, [F.desc("_version")])
-        return rows.where(~F.col("_deleted")).select(StructType.fromDDL(self.schema).names)
+        return self._merged(self._state(as_of).parts, matching).select(self._fields.names)
 
     def changes(self, version: int) -> DataFrame:
         """The rows of one commit. Those that removed their key have ``is_deleted``."""
-        parts = [part for part in self._marked() if part[:2] == (version, _CHANGES)]
-        return self._scan(parts).drop("_version").withColumnRenamed("_deleted", "is_deleted")
+        state = self._state(version)
+        rows = self._scan([state.committed] if state.committed and state.version == version else [])
+        return rows.select(*self._fields.names, F.col("_deleted").alias("is_deleted"))
 
     def commit(
         self, changes: DataFrame, *, deleted: Column | None = None, version: int | None = None
@@ -75,38 +86,109 @@ class KeyedTable:
         Giving the ``version`` makes a retry safe: one that the table has already reached is
         skipped, and the result is then false.
         """
-        latest = self.latest_version()
-        version = latest + 1 if version is None else version
-        if version <= latest:
+        before = self._state()
+        version = before.version + 1 if version is None else version
+        if version <= before.version:
             return False
-        self._write(changes, F.lit(False) if deleted is None else deleted, version, _CHANGES)
-        base, *later = self._parts()
-        if len(later) >= self.compact_after and sum(part.size for part in later) >= base.size:
-            self._write(self.read(), F.lit(False), version, _SNAPSHOT)
-        return True
-
-    def _write(self, rows: DataFrame, deleted: Column, version: int, kind: str) -> None:
-        folder = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}"
-        rows.select(
-            *[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)],
+        name = f"{version:0{_VERSION_DIGITS}d}-{uuid.uuid4().hex}"
+        rows = changes.select(
+            *[F.col(field.name).cast(field.dataType) for field in self._fields],
             F.lit(version).cast("bigint").alias("_version"),
-            deleted.eqNullSafe(True).alias("_deleted"),
-        ).write.parquet(folder)
-        write_file(self.spark, f"{folder}.{folder_size(self.spark, folder)}.done")
+            (F.lit(False) if deleted is None else deleted.eqNullSafe(True)).alias("_deleted"),
+        )
+        committed = self._write(rows, f"data/{name}/changes")
+        parts = self._compacted([*before.parts, committed], f"data/{name}/compacted")
+        write_json(self.spark, f"{self.path}/data/{name}/state.json", [version, committed, parts])
+        branch = "/".join(wrap(name[: _VERSION_DIGITS - 2], 2))
+        write_file(self.spark, f"{self.path}/log/{branch}/{name[_VERSION_DIGITS - 2 :]}")
+        return True
 
-    def _scan(self, parts: list[_Part]) -> DataFrame:
+    @property
+    def _fields(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
+    def _compacted(self, parts: list[_Part], folder: str) -> list[_Part]:
+        """The same rows in few enough parts. Large parts are rewritten rarely, small ones often."""
+        base, *changes = parts
+        sizes = [part.size for part in changes]
+        buckets = 1 + (base.size + sum(sizes)) // self.bucket_bytes
+        is_crowded = len(changes) >= max(self.compact_after, 2)
+        if buckets > 2 * base.buckets or (is_crowded and sum(sizes) >= base.size):
+            return [self._write_base(self._merged(parts), folder, buckets)]
+        if not is_crowded:
+            return parts
+        kept = 0
+        while kept < len(sizes) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        return [base, *changes[:kept], self._write(self._latest(changes[kept:]), folder)]
+
+    def _merged(self, parts: Sequence[_Part], matching: DataFrame | None = None) -> DataFrame:
+        if not parts:
+            return self._scan(parts)
+        base, *changes = parts
+        matching = None if matching is None else hint_if_small(matching)
+        rows = self._scan_base(base, matching)
+        if changes:
+            replaced = hint_if_small(_only(self._scan(changes), matching).select(*self.key))
+            rows = lacking_key(rows, replaced).unionByName(self._latest(changes, matching))
+        return rows.where(~F.col("_deleted"))
+
+    def _latest(self, changes: Sequence[_Part], matching: DataFrame | None = None) -> DataFrame:
+        rows = _only(self._scan(changes), matching)
+        return first_per_key(rows, self.key, [F.desc("_version")]) if len(changes) > 1 else rows
+
+    def _scan_base(self, base: _Part, matching: DataFrame | None) -> DataFrame:
+        rows = self._scan([base])
+        named = [] if matching is None else matching.columns
+        if base.buckets > 1 and set(self.bucket_by or self.key) <= set(named):
+            (touched,) = matching.agg(F.collect_set(self._bucket(base.buckets))).first()
+            rows = rows.where(F.col("_bucket").isin(touched))
+        return _only(rows.drop("_bucket"), matching)
+
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _version bigint, _deleted boolean")
         rows = reader.parquet(*[f"{self.path}/{part.folder}" for part in parts])
         # The limit tells the optimizer that a new table is empty, so joins with it fall away.
         return rows if parts else rows.limit(0)
 
-    def _marked(self) -> list[_Part]:
-        """All complete folders, oldest first."""
-        markers = filter(None, map(_MARKER.fullmatch, list_names(self.spark, self.path)))
-        return [_Part(int(marker[2]), marker[3], marker[1], int(marker[4])) for marker in markers]
-
-    def _parts(self, as_of: int | None = None) -> list[_Part]:
-        """The folders that make up a version: the last snapshot and the changes after it."""
-        parts = [part for part in self._marked() if as_of is None or part.version <= as_of]
-        snapshots = [place for place, part in enumerate(parts) if part.kind == _SNAPSHOT]
-        return parts[max(snapshots, default=0) :]
+    def _bucket(self, buckets: int) -> Column:
+        fields = [self._fields[name] for name in self.bucket_by or self.key]
+        typed = [F.col(field.name).cast(field.dataType) for field in fields]
+        return F.pmod(F.xxhash64(*typed), F.lit(buckets))
+
+    def _write(self, rows: DataFrame, folder: str, partition_by: str | None = None) -> _Part:
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
+        return _Part(folder, folder_size(self.spark, f"{self.path}/{folder}"))
+
+    def _write_base(self, rows: DataFrame, folder: str, buckets: int) -> _Part:
+        if buckets == 1:
+            return self._write(rows.hint("rebalance"), folder)
+        dealt = rows.withColumn("_bucket", self._bucket(buckets)).hint("rebalance", "_bucket")
+        part = self._write(dealt, folder, "_bucket")
+        names = list_names(self.spark, f"{self.path}/{folder}")
+        has_rows = any(name.startswith("_bucket=") for name in names)
+        return part._replace(buckets=buckets) if has_rows else part
+
+    def _state(self, as_of: int | None = None) -> _State:
+        """The last version, or the last one up to ``as_of``."""
+        limit = "9" * _VERSION_DIGITS if as_of is None else f"{as_of:0{_VERSION_DIGITS}d}"
+
+        def last_marker(branch: list[str]) -> str | None:
+            for name in reversed(list_names(self.spark, "/".join([self.path, "log", *branch]))):
+                spelt = "".join([*branch, name])
+                if spelt[:_VERSION_DIGITS] <= limit:
+                    found = spelt if len(spelt) > _VERSION_DIGITS else last_marker([*branch, name])
+                    if found:
+                        return found
+            return None
+
+        name = last_marker([]) if as_of is None or as_of >= 0 else None
+        if name is None:
+            return _State()
+        stored = read_text(self.spark, f"{self.path}/data/{name}/state.json")
+        version, committed, parts = json.loads(stored)
+        return _State(version, _Part(*committed), [_Part(*part) for part in parts])
+
+
+def _only(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
+    return rows if matching is None else having_key(rows, matching)

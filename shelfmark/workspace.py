@@ -3,10 +3,12 @@
 import re
 import tempfile
 import uuid
+import warnings
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -24,12 +26,20 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfmark-"))
-    return context.getCheckpointDir()
+    is_one_machine = re.fullmatch(r"local(\[.*\])?", context.master)
+    if not configured:
+        if not is_one_machine:
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        return _temporary_folder().name
+    if configured.startswith("file:") and not is_one_machine:
+        warnings.warn(f"{configured} must be one shared mount on every executor", stacklevel=1)
+    return configured.rstrip("/")
+
+
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    """One folder for this process, which is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="shelfmark-", ignore_cleanup_errors=True)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -56,25 +66,29 @@ def scratch_scope() -> Iterator[None]:
             filesystem.delete(path, True)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once into a scratch table and continue from there, in ``spark`` if given.
 
     The table outlives lost executors, later steps read only the columns they need, and its true
-    size is known when joins are planned.
+    size is known when joins are planned. Filters on ``partition_by`` skip whole files.
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "table")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    return stored.select(rows.columns) if partition_by else stored
 
 
 def materialize_observed(
-    rows: DataFrame, /, **aggregates: Column
+    rows: DataFrame, partition_by: str | None = None, /, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """As ``materialize``, also returning the named aggregates, which cost no second pass."""
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    stored = materialize(rows.observe(observation, *named), partition_by=partition_by)
+    return stored, observation.get
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -71,6 +71,16 @@ def test_a_key_that_multiplies_is_spread_over_all_tasks(spark):
     assert max(per_task) < sum(per_task) / 4
 
 
+def test_a_text_with_few_misreadings_and_many_categories_is_spread_too(spark):
+    categories = spark.range(3000).select(F.lit("PAN").alias("key"), F.col("id").alias("label"))
+    misreadings = spark.range(5).select(F.lit("PAN").alias("key"), "id")
+    with settings(spark, NO_BROADCASTS):
+        joined = fan_out_join(categories, misreadings, ["key"], rows_per_slice=100)
+        per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert rows_of(joined) == rows_of(categories.join(misreadings, "key"))
+    assert max(per_task) < sum(per_task) / 4
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
