@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators.history import EPOCH_KEY, epoch_points, is_void, latest_logs
+from shelfmark.operators.history import BATCH_KEY, EPOCH_KEY, epoch_points, is_void, latest_logs
 from shelfmark.operators.metrics import summarize
 from shelfmark.operators.outcomes import MODEL_AND_SPLIT, case_outcomes
 from shelfmark.sources.keyed_table import KeyedTable
+from shelfmark.sources.schemas import TABLES
 from shelfmark.workspace import materialize
 
 _POINT = "metric_name string, metric_value double"
@@ -24,11 +25,23 @@ def evaluation_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, [*MODEL_AND_SPLIT, "metric_name"])
 
 
+def batch_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table of the one log that counts for each batch, from which epochs are recomputed."""
+    return KeyedTable(spark, path, TABLES["training_logs"], BATCH_KEY, bucket_by=EPOCH_KEY)
+
+
 def record_history(logs: DataFrame, path: str) -> DataFrame:
-    """Record the epochs that ``logs`` cover, from all their logs so far; return the whole table."""
-    table = history_table(logs.sparkSession, path)
-    table.commit(epoch_points(latest_logs(logs)), deleted=is_void())
-    return table.read()
+    """Add logs to a history table, in any parts and any order, and return the whole table.
+
+    The logs that count are kept beside the points. Each epoch that ``logs`` touch is recomputed
+    from all its batches so far, so a late log amends a point instead of replacing it.
+    """
+    spark = logs.sparkSession
+    history, batches = history_table(spark, path), batch_table(spark, f"{path}/batches")
+    stored = batches.read(matching=logs.select(*EPOCH_KEY).distinct())
+    batches.commit(latest_logs(stored.unionByName(logs.select(stored.columns))))
+    history.commit(epoch_points(batches.changes(batches.latest_version())), deleted=is_void())
+    return history.read()
 
 
 def record_evaluation(scores: DataFrame, path: str) -> DataFrame:

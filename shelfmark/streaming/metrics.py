@@ -10,12 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.jobs.metric_tables import history_table
+from shelfmark.jobs.metric_tables import batch_table, history_table
 from shelfmark.operators.history import BATCH_KEY, EPOCH_KEY, LOG_ORDER, epoch_points, is_void
 from shelfmark.operators.metrics import accuracy_profile
 from shelfmark.operators.outcomes import CASE_KEY, MODEL_AND_SPLIT, outcomes, usable_scores
 from shelfmark.sources.keyed_table import KeyedTable
-from shelfmark.sources.schemas import TABLES
 from shelfmark.streaming.sinks import LiveTable, keep_current, upsert
 
 _DAILY_ACCURACY = (
@@ -46,16 +45,14 @@ def maintain_metric_history(logs: DataFrame, folder: str, interval: str | None =
     """
     spark = logs.sparkSession
     history = history_table(spark, f"{folder}/table")
-    batches = KeyedTable(spark, f"{folder}/batches", TABLES["training_logs"], BATCH_KEY)
+    batches = batch_table(spark, f"{folder}/batches")
     newest = F.max(F.struct(*LOG_ORDER, "batch_rows", "loss", "right_rows")).alias("log")
     newest_logs = logs.groupBy(*BATCH_KEY).agg(newest).select(*BATCH_KEY, "log.*")
 
     def merge(changed: DataFrame, delivery_no: int) -> None:
         upsert(batches, changed, delivery_no)
         epochs = batches.changes(delivery_no).select(*EPOCH_KEY).distinct()
-        # This bound reaches the Parquet scan, which then skips the files of older runs.
-        recent = F.col("run_id") >= F.lit(epochs.agg(F.min("run_id")).first()[0])
-        points = epoch_points(batches.read(delivery_no, matching=epochs).where(recent))
+        points = epoch_points(batches.read(delivery_no, matching=epochs))
         history.commit(points, deleted=is_void(), version=delivery_no)
 
     return keep_current(history, newest_logs, interval, merge)
