@@ -9,9 +9,14 @@ def is_filled(text: Column) -> Column:
     return text.isNotNull() & (text != "")
 
 
+def lower_case(text: Column) -> Column:
+    """Lower case by Unicode's own rules. Plain ``lower`` follows the locale of the JVM."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def fold(text: Column) -> Column:
     """A text as a database compares it that ignores case and trailing spaces."""
-    return F.lower(F.rtrim(text))
+    return lower_case(F.rtrim(text))
 
 
 def hashed_ngrams(text: Column, buckets: int, size: int) -> Column:
@@ -20,7 +25,7 @@ def hashed_ngrams(text: Column, buckets: int, size: int) -> Column:
     N-grams survive misread and abbreviated words. Null counts as empty, and every text has at
     least one bucket.
     """
-    lowered = F.lower(F.coalesce(text, F.lit("")))
+    lowered = lower_case(F.coalesce(text, F.lit("")))
     spaced = F.regexp_replace(F.concat(F.lit(" "), lowered, F.lit(" ")), r"(?U)\s+", " ")
     ngrams = F.regexp_extract_all(spaced, F.lit(f"(?s)(?=(.{{{size}}}))."), 1)
     terms = F.concat(F.split(F.trim(spaced), " "), ngrams)

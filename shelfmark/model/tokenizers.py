@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.bounded import collect_bounded
 from shelfmark.conventions import SEQUENCE_LENGTH
-from shelfmark.functions.text import hashed_ngrams
+from shelfmark.functions.text import hashed_ngrams, lower_case
 from shelfmark.functions.vectors import pad
 from shelfmark.model.network import as_lists
 from shelfmark.sources.files import read_text
@@ -109,7 +109,7 @@ class WordPieces:
 
 
 def _visible_lower_case(text: Column) -> Column:
-    return F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), _INVISIBLE, ""))
+    return lower_case(F.regexp_replace(F.coalesce(text, F.lit("")), _INVISIBLE, ""))
 
 
 def _words(texts: pa.Array) -> pa.ListArray:

@@ -86,13 +86,15 @@ def export_raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_variants_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the misreadings as CSV and read them back without a schema.
 
-    A column without values gives no evidence of its type, so the result is cast to stable types.
+    A column without values gives no evidence of its type. Only such a one is given its usual type.
     """
     path = scratch_folder(spark, "variant-extract")
     extract = variant_extract(spark, data_dir)
     write_csv(extract, path)
     inferred = read_csv_inferred(spark, path)
-    return inferred.select([F.col(name).cast(kind) for name, kind in extract.dtypes])
+    counts = inferred.agg(*map(F.count, inferred.columns)).first()
+    blank = [column for column, count in zip(extract.dtypes, counts) if not count]
+    return inferred.withColumns({name: F.col(name).cast(kind) for name, kind in blank})
 
 
 def ingest_manual_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,11 @@ def category_list(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_folder(spark, "categories")
     numbered = number_rows(_categories(spark, data_dir), "sort_no", ["category"])
     write_category_list(numbered, path)
-    return read_category_list(spark, path).join(numbered, "category")
+    stored = read_category_list(spark, path).withColumn("is_stored", F.lit(True))
+    both = stored.join(numbered, "category", "full")
+    problem = F.concat_ws(" ", F.lit("the category list does not read back at"), "category")
+    category = F.when(F.col("is_stored") & F.isnotnull("sort_no"), F.col("category"))
+    return both.withColumn("category", category.otherwise(F.raise_error(problem))).drop("is_stored")
 
 
 def vocabulary_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,8 @@ def test_an_output_path_with_other_content_is_left_alone(spark, tmp_path):
 def test_category_list_is_sorted_and_has_no_header(spark, tmp_path):
     codes = frame(spark, "category string", [("02",), ("0102",), ("01",)])
     write_category_list(codes, str(tmp_path))
-    assert "".join(file.read_text() for file in sorted(tmp_path.glob("part-*"))) == "01\n0102\n02\n"
+    lines = "".join(file.read_text() for file in sorted(tmp_path.glob("part-*")))
+    assert lines == '"01"\n"0102"\n"02"\n'
     assert rows_of(read_category_list(spark, str(tmp_path))) == rows_of(codes)
 
 
@@ -175,3 +176,29 @@ def test_large_tables_are_neither_collected_nor_broadcast(spark):
     assert not bounded.broadcast_if_small(large.where("id > 0")).inputFiles()
     with pytest.raises(ValueError, match="more than 10 rows"):
         bounded.collect_bounded(large, 10, "the table")
+
+
+def test_a_large_lookup_table_is_computed_only_once(spark, monkeypatch):
+    monkeypatch.setattr(bounded, "BROADCAST_ROWS", 5)
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    assert bounded.compute_once(spark.range(100).mapInArrow(counted, "id bigint")).count() == 100
+    assert computed.value == 100
+
+
+def test_few_but_long_rows_are_not_collected(spark, monkeypatch):
+    monkeypatch.setattr(bounded, "BROADCAST_BYTES", 1000)
+    assert bounded.compute_once(frame(spark, "text string", [("x" * 600,)] * 2)).inputFiles()
+
+
+def test_a_single_machine_gets_a_temporary_folder_and_keeps_its_settings():
+    laptop = Mock()
+    laptop.conf.get.return_value = laptop.sparkContext.getCheckpointDir.return_value = None
+    laptop.sparkContext.master = "local[2]"
+    assert Path(workspace.shared_folder(laptop)).is_dir()
+    laptop.sparkContext.setCheckpointDir.assert_not_called()
