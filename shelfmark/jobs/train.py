@@ -1,18 +1,25 @@
 """Train the text classifier."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.bounded import compute_once
-from shelfmark.conventions import SEED, TRAIN
+from shelfmark.conventions import BATCH_SIZE, SEED, TRAIN, UNSEEN, VALIDATION
 from shelfmark.functions.text import is_filled
+from shelfmark.jobs.metric_tables import record_history
 from shelfmark.model.classifier import Classifier
 from shelfmark.model.labels import LabelSet
-from shelfmark.model.recipes import NGRAM_STAGES, WORD_PIECE_STAGES
+from shelfmark.model.recipes import NGRAM_STAGES, WORD_PIECE_STAGES, adjusted
 from shelfmark.model.runs import TrainingRun
+from shelfmark.model.step_logs import StepLogs
 from shelfmark.model.store import save_model
 from shelfmark.model.tokenizers import HashedNgrams
 from shelfmark.model.training import Samples, fit
+from shelfmark.operators.batches import assign_batches
 from shelfmark.operators.cleaning import trusted_records
 from shelfmark.operators.features import assemble_features
 from shelfmark.operators.variants import (
@@ -38,20 +45,59 @@ def train_text_model(
     *,
     word_pieces: DataFrame | None = None,
     ngrams: HashedNgrams = HashedNgrams(),
+    learning_rate: float | None = None,
+    epochs: int | None = None,
+    updates: int | None = None,
+    batch_size: int | None = None,
     seed: int = SEED,
+    step_logs: StepLogs | None = None,
 ) -> tuple[Classifier, TrainingRun]:
     """Train in two stages, with a checkpoint and a line of history per epoch.
 
     The model learns hashed n-grams from scratch or, given ``word_pieces``, fine-tunes that
-    pretrained encoder. Starting a stopped experiment again continues it.
+    pretrained encoder. The first stage's ``learning_rate`` and ``updates`` per epoch, the
+    ``epochs`` of each stage and the ``batch_size`` replace those of the standard recipe. Starting a
+    stopped experiment again continues it.
     """
     labels = LabelSet.from_table(vocabulary)
     if word_pieces is None:
         start, stages = Classifier.on_ngrams(labels, ngrams), NGRAM_STAGES
     else:
         start, stages = Classifier.on_word_pieces(labels, word_pieces), WORD_PIECE_STAGES
+    stages = adjusted(stages, learning_rate, epochs, updates)
+    samples = replace(samples, batch_size=batch_size) if batch_size else samples
     run = TrainingRun(vocabulary.sparkSession, f"{artifact_dir}/{experiment}")
-    return run.train(start, samples, stages, seed=seed), run
+    return run.train(start, samples, stages, seed=seed, step_logs=step_logs), run
+
+
+@scratch_scope()
+def train_tracked(
+    samples: DataFrame,
+    vocabulary: DataFrame,
+    artifact_dir: str,
+    experiment: str,
+    history_path: str,
+    *,
+    run_id: int = 0,
+    measured_sets: Sequence[str] = (VALIDATION, UNSEEN),
+    batch_size: int = BATCH_SIZE,
+    **settings: Any,
+) -> tuple[TrainingRun, DataFrame]:
+    """Train as ``train_text_model`` does with the same ``settings``, logging every batch.
+
+    Batches follow ``sample_id``. A train batch is logged with its loss before its own update, and
+    those of the ``measured_sets`` after each epoch. The per-epoch points of all sets are added to
+    the history table under ``run_id``. Returns the run and its stored logs.
+    """
+    batched = materialize(assign_batches(samples, "sample_id", ["split_name"], batch_size))
+    texts = Samples.of_texts(batched, ["sample_id"], batch_size)
+    folder = f"{artifact_dir}/{experiment}/logs"
+    logs = StepLogs(samples.sparkSession, folder, run_id, measured_sets)
+    _, run = train_text_model(
+        texts, vocabulary, artifact_dir, experiment, step_logs=logs, **settings
+    )
+    record_history(logs.read(), history_path)
+    return run, logs.read()
 
 
 def heads_on_features(features: DataFrame, labels: LabelSet) -> tuple[Classifier, Samples]:
@@ -98,7 +144,7 @@ def refit_and_classify(
         require_misreadings(rows)
     samples = Samples.of_texts(rows.withColumn("split_name", F.lit(TRAIN)), TRAINING_ROW_KEY)
     start = Classifier.on_ngrams(LabelSet.from_table(vocabulary))
-    model = fit(start, samples, NGRAM_STAGES[:1], seed)
+    model = fit(start, samples, NGRAM_STAGES, seed)
     save_model(sightings.sparkSession, model, model_dir)
 
     text = "ocr_value_verified"

@@ -10,14 +10,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.conventions import SEED
 from shelfmark.model.encoders import piece_vectors, share_weights
 from shelfmark.model.labels import LabelSet
 from shelfmark.model.network import Network, as_lists, blank_heads
 from shelfmark.model.tokenizers import HashedNgrams, WordPieces
 
-# A text's features are a mean over dozens of n-grams. Heads that start by magnifying it let a
-# single n-gram move a logit at the learning rate that also suits the heads.
-_NGRAM_GAIN = 100.0
+NGRAM_WIDTH = 48
 
 
 @dataclass(frozen=True, eq=False)
@@ -34,13 +33,21 @@ class Classifier:
         return cls(labels, Network(labels.level_sizes, blank_heads(labels.level_sizes, width)))
 
     @classmethod
-    def on_ngrams(cls, labels: LabelSet, ngrams: HashedNgrams = HashedNgrams()) -> "Classifier":
-        """An untrained text model in which every n-gram learns a vote for each class."""
+    def on_ngrams(
+        cls, labels: LabelSet, ngrams: HashedNgrams = HashedNgrams(), width: int = NGRAM_WIDTH
+    ) -> "Classifier":
+        """An untrained text model that learns a vector of ``width`` numbers for every n-gram.
+
+        The vectors start empty. Each class starts with a direction of its own among them, as far
+        from the others as the width allows.
+        """
         classes = sum(labels.level_sizes)
-        heads = blank_heads(labels.level_sizes, classes)
-        heads[:classes] = _NGRAM_GAIN * np.eye(classes)
-        votes = np.zeros((ngrams.buckets, classes), dtype=np.float32)
-        return cls(labels, Network(labels.level_sizes, heads, votes), ngrams)
+        heads = blank_heads(labels.level_sizes, width)
+        random = np.random.default_rng(SEED).standard_normal((width, classes))
+        left, _, right = np.linalg.svd(random, full_matrices=False)
+        heads[:width] = left @ right
+        vectors = np.zeros((ngrams.buckets, width), dtype=np.float32)
+        return cls(labels, Network(labels.level_sizes, heads, vectors), ngrams)
 
     @classmethod
     def on_word_pieces(cls, labels: LabelSet, word_pieces: DataFrame) -> "Classifier":
@@ -54,6 +61,18 @@ class Classifier:
         """What the network reads for a text, or for a list of features."""
         return self.tokenizer.tokens(source) if self.tokenizer else source
 
+    def features(self, source: Column) -> Column:
+        """The vector that the heads read."""
+        level_sizes, weights = self.network.level_sizes, self._shared_weights
+
+        @F.arrow_udf("array<double>")
+        def vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            network = Network(level_sizes, *weights.value)
+            for inputs in batches:
+                yield as_lists(network.features(inputs).astype(np.float64, copy=False))
+
+        return vectors(self.inputs(source))
+
     def predict(self, source: Column) -> Column:
         """The five predicted class ids. Each level is decided on its own."""
         level_sizes, weights = self.network.level_sizes, self._shared_weights

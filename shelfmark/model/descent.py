@@ -1,19 +1,29 @@
-"""One shard's share of an epoch: a pass of mini-batch steps over its rows."""
+"""One update of a network, from sums over rows that can be added up in any grouping.
 
+An update is an implicit gradient step: it moves as far as one step per row at the learning rate
+would on a quadratic model of the loss. More rows therefore take it further, up to that model's
+minimum, and a few updates per epoch do the work of thousands of mini-batch steps. The curvature is
+that of the features times that of each class (Martens and Grosse, 2015).
+"""
+
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from shelfmark.conventions import BATCH_SIZE
 from shelfmark.model.network import Network
 
-# Adam's usual decay rates and its guard against dividing by zero (Kingma and Ba, 2015).
-_MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
+# Added to each class's mean curvature, which understates that of the few rows still in doubt.
+_CURVATURE_FLOOR = 0.05
+# A token holds a small share of a text's mean, so its vector needs a far higher rate than a head.
+_TOKEN_RATE_GAIN = 1000.0
+# The tokens of a text rarely all move the same way, so each may go beyond its safe share.
+_TOKEN_OVERSTEP = 2.5
 
 
 class Stage(NamedTuple):
-    """A run of epochs with the same settings.
+    """A run of epochs with the same settings. Each deals its batches among ``updates`` updates.
 
     ``noise`` is the deviation of the normal noise on the features and ``dropout`` the share of
     them that is zeroed. Token vectors stay frozen unless ``tune_encoder`` is set.
@@ -24,84 +34,109 @@ class Stage(NamedTuple):
     tune_encoder: bool = False
     noise: float = 0.0
     dropout: float = 0.0
-    batch_size: int = BATCH_SIZE
-
-
-class Adam:
-    """Adam on a copy of a matrix."""
-
-    def __init__(self, start: np.ndarray, learning_rate: float):
-        self.values = start.copy()
-        self._mean, self._square = np.zeros_like(start), np.zeros_like(start)
-        self._learning_rate, self._steps = learning_rate, 0
-
-    def step(self, slope: np.ndarray) -> None:
-        self._steps += 1
-        self._mean += (1 - _MEAN_DECAY) * (slope - self._mean)
-        self._square += (1 - _SQUARE_DECAY) * (slope * slope - self._square)
-        correction = (1 - _SQUARE_DECAY**self._steps) ** 0.5 / (1 - _MEAN_DECAY**self._steps)
-        direction = self._mean / (np.sqrt(self._square) + _EPSILON)
-        self.values -= self._learning_rate * correction * direction
+    updates: int = 2
 
 
-class RowAdagrad:
-    """Adagrad on a copy of a table of token vectors, with one step size per token.
+class Sums(NamedTuple):
+    """All that an update needs to know of some rows. Its size does not grow with their number.
 
-    A step only touches the batch's tokens, and the optimiser's state is one number per token.
+    With ``z`` the features and a 1, and ``p`` the probabilities, the first three add up ``z z'``,
+    ``z (p - target)'`` and ``p (1 - p)``. ``of_tokens`` has a row for each of the ``tokens`` that
+    occur: the slope of the loss in its vector, and then its curvature.
     """
 
-    def __init__(self, start: np.ndarray, learning_rate: float):
-        self.values = start.copy()
-        self._square = np.zeros(len(start), start.dtype)
-        self._learning_rate = learning_rate
-
-    def step(self, slope: np.ndarray, rows: np.ndarray) -> None:
-        self._square[rows] += np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
-        rates = self._learning_rate / (np.sqrt(self._square[rows]) + _EPSILON)
-        self.values[rows] -= rates[:, None] * slope
-
-
-def descend(
+    moments: np.ndarray
+    slopes: np.ndarray
+    spread: np.ndarray
+    tokens: np.ndarray
+    of_tokens: np.ndarray
+
+
+def add_up(parts: Iterable[Sums]) -> Sums | None:
+    """The sums of all the parts' rows together; nothing if there are no parts."""
+    total = None
+    for part in parts:
+        if total is not None:
+            tokens = np.union1d(total.tokens, part.tokens)
+            of_tokens = np.zeros((len(tokens), len(part.moments)), np.float32)
+            of_tokens[np.searchsorted(tokens, total.tokens)] = total.of_tokens
+            of_tokens[np.searchsorted(tokens, part.tokens)] += part.of_tokens
+            part = Sums(*map(np.add, total[:3], part[:3]), tokens, of_tokens)
+        total = part
+    return total
+
+
+def disturb(
+    features: np.ndarray, tickets: np.ndarray, stage: Stage, seed: tuple[int, ...]
+) -> tuple[np.ndarray, np.ndarray | float]:
+    """The features with the stage's noise and dropout, and the factors that dropout applied.
+
+    A row's draws are a hash of its ticket and the seed, so its neighbours make no difference.
+    """
+    if not (stage.noise or stage.dropout):
+        return features, 1.0
+    salts = np.random.SeedSequence([part % 2**64 for part in seed])
+    bits = tickets.view(np.uint64)[:, None] + salts.generate_state(features.shape[1], np.uint64)
+    for multiplier in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
+        bits = (bits ^ (bits >> 33)) * np.uint64(multiplier)
+    radius, angle, lot = [((bits >> shift & 0xFFFFF) + 0.5) / 2**20 for shift in (44, 24, 4)]
+    normal = np.sqrt(-2 * np.log(radius)) * np.cos(2 * np.pi * angle)
+    kept = (lot >= stage.dropout) / (1 - stage.dropout)
+    return (features + stage.noise * normal) * kept, kept
+
+
+def sums_of(
     network: Network,
     inputs: pa.ListArray,
     targets: np.ndarray,
+    tickets: np.ndarray,
     stage: Stage,
-    random: np.random.Generator,
-) -> Network:
-    """The network after one pass over the given rows, in a fresh random order."""
-    heads = Adam(network.heads, stage.learning_rate)
-    network = network._replace(heads=heads.values)
+    seed: tuple[int, ...],
+) -> Sums:
+    """The sums over one Arrow batch of rows."""
+    features, kept = disturb(network.features(inputs), tickets, stage, seed)
+    rows, affine = np.column_stack([features, np.ones(len(features))]), network.affine()
+    errors = np.exp(network.log_probabilities(rows @ affine))
+    spread = np.einsum("ij,ij->j", errors, 1 - errors)
+    errors[network.target_cells(targets)] -= 1
+    tokens, of_tokens = np.empty(0, np.int64), np.empty((0, len(affine)), np.float32)
     if stage.tune_encoder:
-        vectors = RowAdagrad(network.vectors, stage.learning_rate)
-        network = network._replace(vectors=vectors.values)
-
-    order = random.permutation(len(targets))
-    for rows in np.array_split(order, -(-len(order) // stage.batch_size)):
-        batch = inputs.take(rows)
-        if stage.tune_encoder:
-            tokens, shares = _token_shares(batch)
-            features = shares @ network.vectors[tokens]
-        else:
-            features = network.features(batch)
-
-        kept = 1.0
-        if stage.noise:
-            features = features + stage.noise * random.standard_normal(features.shape)
-        if stage.dropout:
-            kept = (random.random(features.shape) >= stage.dropout) / (1 - stage.dropout)
-
-        of_heads, of_features = network.gradients(features * kept, targets[rows])
-        heads.step(of_heads)
-        if stage.tune_encoder:
-            vectors.step(shares.T @ (of_features * kept).astype(shares.dtype), tokens)
-    return network
-
-
-def _token_shares(batch: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The batch's distinct tokens, and the weight of each of them in each row's mean."""
-    counts = batch.value_lengths().to_numpy()
-    tokens, columns = np.unique(batch.flatten().to_numpy(), return_inverse=True)
-    shares = np.zeros((len(batch), len(tokens)), dtype=np.float32)
-    cells = np.repeat(np.arange(len(batch)) * len(tokens), counts) + columns
-    np.add.at(shares.ravel(), cells, np.repeat(1 / counts, counts).astype(np.float32))
-    return tokens, shares
+        tokens, of_tokens = _token_sums(inputs, errors @ affine[:-1].T * kept)
+    return Sums(rows.T @ rows, rows.T @ errors, spread, tokens, of_tokens)
+
+
+def update(network: Network, sums: Sums, stage: Stage) -> Network:
+    """The network after one step. When heads and vectors both move, the heads go half their way."""
+    if not all(np.isfinite(part).all() for part in sums):
+        raise ArithmeticError("the weights are no longer finite; check the features and the rate")
+    affine, rows = network.affine(), sums.moments[-1, -1]
+    curvature = sums.spread / rows + _CURVATURE_FLOOR
+
+    # The rate applies to features that are centred and scaled, so their units do not matter.
+    means = sums.moments[-1] / rows
+    variances = np.diag(sums.moments)[:-1] / rows - means[:-1] ** 2
+    standardise = np.eye(len(means)) / np.sqrt(max(variances.sum(), 1e-9) / len(means))
+    standardise[-1] = np.r_[-means[:-1] * standardise[0, 0], 1.0]
+    scales, axes = np.linalg.eigh(standardise.T @ sums.moments @ standardise)
+    axes = standardise @ axes
+    resistance = np.outer(np.maximum(scales, 0), curvature) + 1 / stage.learning_rate
+    step = axes @ (axes.T @ sums.slopes / resistance)
+    if not stage.tune_encoder:
+        return network.with_affine(affine - step)
+
+    of_features = (affine[:-1] * curvature) @ affine[:-1].T
+    of_features += np.eye(network.width) * (0.1 * np.diag(of_features).mean() + 1e-9)
+    resistance = sums.of_tokens[:, -1:] + 1 / (_TOKEN_RATE_GAIN * stage.learning_rate)
+    vectors, inverse = network.vectors.copy(), np.linalg.inv(of_features).astype(np.float32)
+    vectors[sums.tokens] -= sums.of_tokens[:, :-1] @ inverse / resistance
+    return network.with_affine(affine - step / 2)._replace(vectors=vectors)
+
+
+def _token_sums(inputs: pa.ListArray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hand each row's slope in its features on to the tokens whose mean they are."""
+    counts, numbers = inputs.value_lengths().to_numpy(), inputs.flatten().to_numpy()
+    occurs = np.bincount(numbers) > 0
+    place = (np.cumsum(occurs) - 1)[numbers]
+    per_row = np.vstack([slopes.T, 1 / _TOKEN_OVERSTEP + 1 / counts]) / counts
+    columns = [np.bincount(place, np.repeat(amounts, counts)) for amounts in per_row]
+    return np.flatnonzero(occurs), np.ascontiguousarray(np.array(columns, np.float32).T)

@@ -65,20 +65,23 @@ class Network(NamedTuple):
         """The index of every row's true classes in a matrix of logits."""
         return np.arange(len(targets))[:, None], targets + [level.start for level in self.levels]
 
-    def gradients(self, features: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The slopes of the batch's loss with respect to ``heads`` and to the features."""
-        logits = self.logits(features)
-        slopes = np.exp(self.log_probabilities(logits))
-        slopes[self.target_cells(targets)] -= 1
-        slopes /= len(targets)
-
-        chain = self.heads[self.width : -1]
-        of_chain = np.zeros_like(chain)
-        for level in reversed(self.levels[1:]):
-            of_chain[: level.start, level] = logits[:, : level.start].T @ slopes[:, level]
-            slopes[:, : level.start] += slopes[:, level] @ chain[: level.start, level].T
-        of_heads = np.vstack([features.T @ slopes, of_chain, slopes.sum(axis=0)])
-        return of_heads, slopes @ self.heads[: self.width].T
+    def affine(self) -> np.ndarray:
+        """The logits as one affine map of the features: a row per feature, then the constant."""
+        constant = self.logits(np.zeros((1, self.width)))
+        return np.vstack([self.logits(np.eye(self.width)) - constant, constant])
+
+    def with_affine(self, affine: np.ndarray) -> "Network":
+        """The network with the smallest weights whose heads together give this map.
+
+        Each head thus takes from the earlier logits whatever they already say about its classes.
+        """
+        heads = np.zeros_like(self.heads)
+        for level in self.levels:
+            earlier = affine[:, : level.start]
+            own = np.linalg.solve(np.eye(len(affine)) + earlier @ earlier.T, affine[:, level])
+            heads[: self.width, level], heads[-1, level] = own[:-1], own[-1]
+            heads[self.width : self.width + level.start, level] = earlier.T @ own
+        return self._replace(heads=heads)
 
 
 def blank_heads(level_sizes: tuple[int, ...], width: int) -> np.ndarray:

@@ -1,5 +1,7 @@
 """The standard training schedules."""
 
+from collections.abc import Sequence
+
 from shelfmark.model.descent import Stage
 from shelfmark.operators.features import DROPOUT_RATE, NOISE_DEVIATION
 
@@ -9,23 +11,48 @@ FINE_TUNING_DIVISOR = 100
 
 
 def two_stages(first: Stage, *, unfreeze: bool = False) -> tuple[Stage, Stage]:
-    """``first``, then as many epochs of fine-tuning, for which the encoder may be unfrozen."""
+    """``first``, then as many epochs of fine-tuning, for which the encoder may be unfrozen.
+
+    Fine-tuning moves so little that one update per epoch does as well as several.
+    """
     return first, first._replace(
         learning_rate=first.learning_rate / FINE_TUNING_DIVISOR,
         tune_encoder=first.tune_encoder or unfreeze,
+        updates=1,
     )
 
 
+def adjusted(
+    stages: Sequence[Stage],
+    learning_rate: float | None = None,
+    epochs: int | None = None,
+    updates: int | None = None,
+) -> list[Stage]:
+    """A schedule with other settings, where they are given.
+
+    ``learning_rate`` and ``updates`` are those of the first stage; later rates keep their ratio to
+    it. ``epochs`` applies to each stage.
+    """
+    if any(value is not None and value <= 0 for value in (learning_rate, epochs, updates)):
+        raise ValueError("the learning rate, the epochs and the updates must be positive")
+    first, *later = stages
+    factor = 1 if learning_rate is None else learning_rate / first.learning_rate
+    return [
+        stage._replace(learning_rate=stage.learning_rate * factor, epochs=epochs or stage.epochs)
+        for stage in [first._replace(updates=updates or first.updates), *later]
+    ]
+
+
+_DISTURBED = Stage(EPOCHS_PER_STAGE, 0.001, noise=NOISE_DEVIATION, dropout=DROPOUT_RATE)
+
 # A text model from scratch. Its n-gram vectors start empty, so they are trained throughout.
-NGRAM_STAGES = two_stages(Stage(EPOCHS_PER_STAGE, 0.01, tune_encoder=True))
+NGRAM_STAGES = two_stages(Stage(EPOCHS_PER_STAGE, 0.01, tune_encoder=True, updates=3))
 
 # Heads on a pretrained word-piece encoder, which is frozen in the first stage only.
-WORD_PIECE_STAGES = two_stages(Stage(EPOCHS_PER_STAGE, 0.05), unfreeze=True)
+WORD_PIECE_STAGES = two_stages(_DISTURBED, unfreeze=True)
 
 # Heads on cached encoder features, disturbed afresh in every epoch.
-FEATURE_STAGES = two_stages(
-    Stage(EPOCHS_PER_STAGE, 0.001, noise=NOISE_DEVIATION, dropout=DROPOUT_RATE)
-)
+FEATURE_STAGES = two_stages(_DISTURBED)
 
-# Heads on cached encoder features, fitted closely in few passes.
-CLOSE_FIT_STAGES = (Stage(4, 0.04, batch_size=32), Stage(1, 0.01, batch_size=32))
+# Heads on cached encoder features, fitted closely.
+CLOSE_FIT_STAGES = (Stage(EPOCHS_PER_STAGE, 0.1),)

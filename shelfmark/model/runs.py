@@ -12,11 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfmark.conventions import SEED
+from shelfmark.conventions import SEED, TRAIN, VALIDATION
 from shelfmark.model.classifier import Classifier
 from shelfmark.model.descent import Stage
+from shelfmark.model.step_logs import StepLogs
 from shelfmark.model.store import load_model, read_manifest, save_model, write_small_table
-from shelfmark.model.training import Samples, cached_shards, measure, schedule, train_epoch
+from shelfmark.model.training import (
+    Measurement,
+    Samples,
+    cached_shards,
+    measure,
+    schedule,
+    train_epoch,
+)
 from shelfmark.operators.history import MONITORED_DEPTH
 from shelfmark.sources.files import list_names
 from shelfmark.workspace import run_together
@@ -33,7 +41,7 @@ HISTORY_SCHEMA = (
 class TrainingRun:
     """A folder with a model per epoch in ``checkpoints``, a ``history`` and the ``final`` model.
 
-    Every epoch starts its optimiser afresh and seeds its draws by its number, so a checkpoint's
+    The solver keeps no state and every epoch seeds its draws by its number, so a checkpoint's
     weights are all that is needed to end exactly where an unbroken run would.
     """
 
@@ -74,16 +82,18 @@ class TrainingRun:
         *,
         seed: int = SEED,
         stop_after_epoch: int | None = None,
+        step_logs: StepLogs | None = None,
     ) -> Classifier:
         """Train the epochs that have no checkpoint yet, and return the latest model.
 
         ``model`` is where a new run starts. A run can only go on with the samples, stages and
-        seed that it began with.
+        seed that it began with. With ``step_logs``, every batch of every epoch is logged there.
         """
         epochs = schedule(stages)
         setup = {
             "seed": seed,
             "stages": [stage._asdict() for stage in stages],
+            "batch_size": samples.batch_size,
             "classes": [list(classes) for classes in model.labels.classes],
             "encoder_shape": list(np.shape(model.network.vectors)),
             "train_fingerprint": samples.census.fingerprint,
@@ -92,11 +102,20 @@ class TrainingRun:
         end = len(epochs) if stop_after_epoch is None else min(stop_after_epoch + 1, len(epochs))
 
         # Each epoch is measured and saved while the next one trains.
-        with cached_shards(model, samples, seed) as shards:
+        sets = [TRAIN, VALIDATION, *(step_logs.measured_sets if step_logs else [])]
+        with cached_shards(model, samples, seed, sets) as shards:
+
+            def finish(trained: Classifier, epoch: dict[str, Any], steps: list | None) -> None:
+                if step_logs:
+                    number, rate = epoch["epoch_no"], epoch["learning_rate"]
+                    step_logs.record(number, rate, steps, shards.rows, trained.network)
+                self._save_checkpoint(shards.rows, trained, setup, epoch)
+
             saving = []
             for epoch_no in range(done, end):
                 stage_no, stage = epochs[epoch_no]
-                training = partial(train_epoch, shards, model.network, stage, (seed, epoch_no))
+                draws, steps = (seed, epoch_no), [] if step_logs else None
+                training = partial(train_epoch, shards, model.network, stage, draws, steps)
                 network, *_ = run_together(self.spark, training, *saving)
                 model = replace(model, network=network)
                 epoch = {
@@ -105,7 +124,7 @@ class TrainingRun:
                     "learning_rate": stage.learning_rate,
                     "attempt_no": attempt_no,
                 }
-                saving = [partial(self._save_checkpoint, shards, model, setup, epoch)]
+                saving = [partial(finish, model, epoch, steps)]
             run_together(self.spark, *saving)
 
         if end == len(epochs) and not self.is_finished():
@@ -131,7 +150,8 @@ class TrainingRun:
     def _save_checkpoint(
         self, shards: DataFrame, model: Classifier, setup: dict[str, Any], epoch: dict[str, Any]
     ) -> None:
-        train, validation = measure(shards, model.network)
+        measured = measure(shards, model.network)
+        train, validation = (measured.get(name, Measurement()) for name in (TRAIN, VALIDATION))
         metrics = epoch | {
             "train_rows": train.rows,
             "validation_rows": validation.rows,

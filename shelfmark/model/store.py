@@ -70,7 +70,7 @@ def load_model(spark: SparkSession, folder: str) -> Classifier:
             tokenizer = replace(model.tokenizer, length=manifest["sequence_length"])
             model = replace(model, tokenizer=tokenizer)
     elif "ngrams" in manifest:
-        model = Classifier.on_ngrams(labels, HashedNgrams(**manifest["ngrams"]))
+        model = Classifier.on_ngrams(labels, HashedNgrams(**manifest["ngrams"]), manifest["width"])
     else:
         model = Classifier.on_features(labels, manifest["width"])
 

@@ -1,14 +1,13 @@
-"""Data-parallel training by iterative parameter mixing (McDonald, Hall and Mann, 2010).
+"""Synchronous data-parallel training.
 
-The samples are dealt into shards of bounded size, tokenized once and cached. In each epoch every
-shard takes its own pass of mini-batch steps from the same starting weights, and Spark averages
-the results. An epoch is thus one job, however many mini-batches it has.
-
-Shards, their order and all random draws follow from the samples' keys and the seed. A lost
-executor's shards are rebuilt exactly, and the result does not depend on the size of the cluster.
+The samples are cut into batches, tokenized once and cached in shards. An update is one Spark job:
+every task adds up slopes and curvatures over its rows, those sums are added in a tree, and the
+weights take a single step. Batches and random draws follow from the samples' keys and the seed. So
+shards are only a layout: their number changes nothing but rounding, nor does a lost executor.
 """
 
 import math
+import pickle
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -17,42 +16,48 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.conventions import DEPTH, LEVEL_COLUMNS, SEED, TRAIN, VALIDATION
+from shelfmark.conventions import BATCH_SIZE, DEPTH, LEVEL_COLUMNS, SEED, TRAIN, VALIDATION
 from shelfmark.functions.levels import level_array
 from shelfmark.functions.randomness import random_bits
 from shelfmark.model.classifier import Classifier
-from shelfmark.model.descent import Stage, descend
+from shelfmark.model.descent import Stage, Sums, add_up, disturb, sums_of, update
 from shelfmark.model.encoders import share_weights
 from shelfmark.model.network import Network, as_lists, as_matrix
 
-# Shards never average more than MAX_SHARD_ROWS. Smaller data is still spread over MIN_SHARDS,
-# as long as each keeps MIN_SHARD_ROWS, which it needs to make headway within an epoch.
-MAX_SHARD_ROWS = 65_536
-MIN_SHARD_ROWS = 1_024
-MIN_SHARDS = 8
+# A task sends one set of sums per update however many rows it has, so shards may be large. Small
+# data is spread over the cores as long as each shard is worth a task.
+MAX_SHARD_ROWS = 1_000_000
+MIN_SHARD_ROWS = 8_192
 
-# Weights are averaged in strips of this many columns, which Spark sums in generated code.
-_STRIP = 48
-_MOVES = "matrix_no bigint, row_no bigint, strip_no bigint, move array<float>"
+# Sums are added in groups of at most this many, and of about this size, until few enough are left.
+FAN_IN = 16
+_FAN_IN_BYTES = 256 * 2**20
+_SUMS = "part bigint, sums binary"
+_RESULTS = "split_name string, batch_no bigint, rows bigint, loss double, right_rows array<bigint>"
 
 
 @dataclass(frozen=True)
 class Samples:
-    """Rows with ``split_name`` and ``targets``, a ``source`` to learn from and a unique ``key``."""
+    """Rows with ``split_name`` and ``targets``, a ``source`` to learn from and a unique ``key``.
+
+    Rows without a ``batch_no`` are dealt by a hash into batches of ``batch_size`` on average.
+    """
 
     rows: DataFrame
     source: str
     key: Sequence[str]
+    batch_size: int = BATCH_SIZE
 
     @classmethod
-    def of_texts(cls, rows: DataFrame, key: Sequence[str]) -> "Samples":
+    def of_texts(
+        cls, rows: DataFrame, key: Sequence[str], batch_size: int = BATCH_SIZE
+    ) -> "Samples":
         """Rows that have ``ocr`` and the class ids ``level_1`` to ``level_5``."""
-        return cls(rows.withColumn("targets", F.array(*LEVEL_COLUMNS)), "ocr", key)
+        return cls(rows.withColumn("targets", F.array(*LEVEL_COLUMNS)), "ocr", key, batch_size)
 
     @cached_property
     def census(self) -> "Census":
@@ -76,6 +81,13 @@ class Census(NamedTuple):
     highest_ids: list[int | None]
 
 
+class Shards(NamedTuple):
+    """Cached model inputs, and the number of their partitions."""
+
+    rows: DataFrame
+    partitions: int
+
+
 class Measurement(NamedTuple):
     """A model's loss, summed over the levels, and accuracy by depth on one set."""
 
@@ -84,9 +96,9 @@ class Measurement(NamedTuple):
     accuracy: list[float] | None = None
 
 
-def shard_count(rows: int) -> int:
-    """How many shards the train rows are dealt into. It is a function of their number alone."""
-    return max(math.ceil(rows / MAX_SHARD_ROWS), min(MIN_SHARDS, rows // MIN_SHARD_ROWS), 1)
+def shard_count(rows: int, cores: int) -> int:
+    """How many shards the rows are cached in."""
+    return max(math.ceil(rows / MAX_SHARD_ROWS), min(cores, 2 + rows // MIN_SHARD_ROWS))
 
 
 def fit(
@@ -108,142 +120,144 @@ def schedule(stages: Sequence[Stage]) -> list[tuple[int, Stage]]:
 @contextmanager
 def cached_shards(
     model: Classifier, samples: Samples, seed: int, sets: Sequence[str] = (TRAIN, VALIDATION)
-) -> Iterator[DataFrame]:
-    """The rows of the given sets as model inputs, with one partition per shard."""
+) -> Iterator[Shards]:
+    """The rows of the given sets as model inputs, with each batch in one partition."""
     census = samples.census
     if census.rows and (
         census.lowest_id < 0 or np.greater_equal(census.highest_ids, model.labels.level_sizes).any()
     ):
         raise ValueError("the samples have class ids that the vocabulary lacks")
 
-    count = shard_count(census.rows)
-    ticket = random_bits(seed, "shard", *[F.col(name) for name in samples.key])
+    rows = samples.rows.where(F.col("split_name").isin(*sets))
+    ticket = random_bits(seed, "sample", *[F.col(name) for name in samples.key])
+    if "batch_no" not in rows.columns:
+        batches = max(1, math.ceil(census.rows / samples.batch_size))
+        rows = rows.withColumn("batch_no", F.pmod(ticket, F.lit(batches)))
+    count = shard_count(census.rows, rows.sparkSession.sparkContext.defaultParallelism)
     shards = (
-        samples.rows.where(F.col("split_name").isin(*sets))
-        .repartitionById(count, F.pmod(ticket, F.lit(count)).cast("int"))
-        .sortWithinPartitions(ticket, *samples.key)
+        rows.repartition(count, "batch_no")
         .select(
-            (F.col("split_name") == TRAIN).alias("is_train"),
+            "split_name",
+            F.col("batch_no").cast("bigint"),
+            ticket.alias("ticket"),
             model.inputs(F.col(samples.source)).alias("inputs"),
             "targets",
         )
         .persist()
     )
     try:
-        yield shards
+        yield Shards(shards, count)
     finally:
         shards.unpersist()
 
 
 def train_epoch(
-    shards: DataFrame, network: Network, stage: Stage, seed: tuple[int, ...]
+    shards: Shards,
+    network: Network,
+    stage: Stage,
+    seed: tuple[int, int],
+    step_results: list[DataFrame] | None = None,
 ) -> Network:
-    """Pass over all train rows once, and move the weights by the mean of the shards' moves.
+    """Use every train batch once. ``seed`` is that of the run and the epoch's number.
 
-    A shard only reports the weights that it moved. That keeps the shuffle small, and a rare
-    token's vector is not watered down by the shards that never saw it. What is collected is
-    never larger than one model.
+    ``step_results`` receives each update's ``batch_results``, under the weights before it.
     """
-    level_sizes, weights = network.level_sizes, share_weights(network.heads, network.vectors)
-    trained = ["heads", "vectors"] if stage.tune_encoder else ["heads"]
-    entropy = [part % 2**64 for part in seed]
-
-    def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        inputs, targets = (column.combine_chunks() for column in pa.Table.from_batches(batches))
-        random = np.random.default_rng([*entropy, TaskContext.get().partitionId()])
-        before, rows = Network(level_sizes, *weights.value), {}
-        if stage.tune_encoder:
-            rows["vectors"], inputs = _own_tokens(inputs)
-            before = before._replace(vectors=before.vectors[rows["vectors"]])
-        after = descend(before, inputs, as_matrix(targets, DEPTH), stage, random)
-        for matrix_no, name in enumerate(trained):
-            yield _moves(matrix_no, getattr(after, name) - getattr(before, name), rows.get(name))
-
-    sums = ", ".join(f"float(sum(move[{column}]))" for column in range(_STRIP))
-    averaged = (
-        shards.where("is_train")
-        .select("inputs", "targets")
-        .mapInArrow(train_shard, _MOVES)
-        .groupBy("matrix_no", "row_no", "strip_no")
-        .agg(F.expr(f"array({sums})").alias("total"), F.count("*").alias("shards"))
-        .toArrow()
-    )
-    weights.destroy()
-    for matrix_no, name in enumerate(trained):
-        moves = averaged.filter(pc.equal(averaged["matrix_no"], matrix_no))
-        network = network._replace(**{name: _moved(getattr(network, name), moves)})
-    if not np.isfinite(network.heads).all():
-        raise ArithmeticError("the weights are no longer finite; check the features and the rate")
+    # Any run of so many batches has one for each update, in a turn that changes with the epoch.
+    turn = F.pmod(F.xxhash64(F.expr(f"batch_no div {stage.updates:d}"), F.lit(str(seed))), 2**32)
+    update_of_batch = (F.col("batch_no") + turn) % stage.updates
+    for update_no in range(stage.updates):
+        rows = shards.rows.where((F.col("split_name") == TRAIN) & (update_of_batch == update_no))
+        weights = share_weights(network.heads, network.vectors)
+        sums = _sum_over(shards._replace(rows=rows), network, weights, stage, seed)
+        if step_results is None:
+            weights.destroy()
+        else:
+            step_results.append(batch_results(rows, network.level_sizes, weights, stage, seed))
+        if sums is not None:
+            network = update(network, sums, stage)
     return network
 
 
-def measure(shards: DataFrame, network: Network) -> tuple[Measurement, Measurement]:
-    """The loss and accuracy on the train and on the validation rows, without noise or dropout."""
-    level_sizes, weights = network.level_sizes, share_weights(network.heads, network.vectors)
+def batch_results(
+    shards: DataFrame,
+    level_sizes: tuple[int, ...],
+    weights: Broadcast,
+    stage: Stage | None = None,
+    seed: tuple[int, ...] = (),
+) -> DataFrame:
+    """The ``rows``, total ``loss`` and ``right_rows`` by depth of parts of batches, to be summed.
 
-    def measure_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = Network(level_sizes, *weights.value)
-        for batch in batches:
-            targets = as_matrix(batch["targets"], DEPTH)
-            logits = local.logits(local.features(batch["inputs"]))
-            losses = -local.log_probabilities(logits)[local.target_cells(targets)].sum(axis=1)
-            right = np.cumprod(local.predictions(logits) == targets, axis=1)
-            in_train = batch["is_train"].to_numpy(zero_copy_only=False)
-            sets = np.array([in_train, ~in_train], dtype=np.int64)
-            columns = [[True, False], sets.sum(axis=1), sets @ losses, as_lists(sets @ right)]
-            yield pa.record_batch(columns, ["is_train", "rows", "loss", "right_rows"])
-
-    rows = F.sum("rows")
-    totals = (
-        shards.mapInArrow(
-            measure_shard, "is_train boolean, rows bigint, loss double, right_rows array<bigint>"
-        )
-        .where(F.col("rows") > 0)
-        .groupBy("is_train")
-        .agg(
-            rows,
-            F.sum("loss") / rows,
-            level_array(lambda depth: F.expr(f"sum(right_rows[{depth - 1}]) / sum(rows)")),
-        )
-        .collect()
+    With a ``stage``, the features get the noise and dropout that training gives them.
+    """
+
+    def judge(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network = Network(level_sizes, *weights.value)
+        for part in parts:
+            features, targets = network.features(part["inputs"]), as_matrix(part["targets"], DEPTH)
+            if stage is not None:
+                features, _ = disturb(features, part["ticket"].to_numpy(), stage, seed)
+            logits = network.logits(features)
+            losses = -network.log_probabilities(logits)[network.target_cells(targets)].sum(axis=1)
+            right = np.cumprod(network.predictions(logits) == targets, axis=1)
+            ones = np.ones(len(losses), np.int64)
+            columns = [part["split_name"], part["batch_no"], ones, losses, as_lists(right)]
+            yield pa.record_batch(columns, ["split_name", "batch_no", "rows", "loss", "right_rows"])
+
+    return shards.mapInArrow(judge, _RESULTS)
+
+
+def summed_results(results: DataFrame, *group: str) -> DataFrame:
+    """The ``rows``, mean ``loss`` and ``right_rows`` of each group of ``batch_results``."""
+    return results.groupBy(*group).agg(
+        F.sum("rows").alias("rows"),
+        (F.sum("loss") / F.sum("rows")).alias("loss"),
+        level_array(lambda depth: F.expr(f"sum(right_rows[{depth - 1}])")).alias("right_rows"),
     )
+
+
+def measure(shards: DataFrame, network: Network) -> dict[str, Measurement]:
+    """The loss and accuracy on each set that has rows, without noise or dropout."""
+    weights = share_weights(network.heads, network.vectors)
+    results = batch_results(shards, network.level_sizes, weights)
+    totals = summed_results(results, "split_name").collect()
     weights.destroy()
-    by_set = {is_train: Measurement(*values) for is_train, *values in totals}
-    return by_set.get(True, Measurement()), by_set.get(False, Measurement())
-
-
-def _own_tokens(inputs: pa.ListArray) -> tuple[np.ndarray, pa.ListArray]:
-    """A shard's distinct tokens, and its inputs renumbered so that it needs only their vectors."""
-    encoded = inputs.flatten().dictionary_encode()
-    renumbered = pa.ListArray.from_arrays(inputs.offsets, encoded.indices)
-    return encoded.dictionary.to_numpy().astype(np.int64), renumbered
-
-
-def _strips(matrix: np.ndarray) -> np.ndarray:
-    """A copy of a matrix with each row padded and cut into strips."""
-    padded = np.pad(matrix, [(0, 0), (0, -matrix.shape[1] % _STRIP)])
-    return padded.reshape(len(matrix), -1, _STRIP)
-
-
-def _moves(matrix_no: int, change: np.ndarray, row_nos: np.ndarray | None) -> pa.RecordBatch:
-    """The strips that moved, given the change of a whole matrix or of its rows ``row_nos``."""
-    strips = _strips(change.astype(np.float32, copy=False))
-    rows, places = np.nonzero(strips.any(axis=2))
-    return pa.record_batch(
-        {
-            "matrix_no": np.full(len(rows), matrix_no),
-            "row_no": rows if row_nos is None else row_nos[rows],
-            "strip_no": places,
-            "move": as_lists(strips[rows, places]),
-        }
-    )
+    return {
+        name: Measurement(rows, loss, [right / rows for right in right_rows])
+        for name, rows, loss, right_rows in totals
+    }
 
 
-def _moved(matrix: np.ndarray, moves: pa.Table) -> np.ndarray:
-    strips = _strips(matrix)
-    means = as_matrix(moves["total"].combine_chunks(), _STRIP) / moves["shards"].to_numpy()[:, None]
-    strips[moves["row_no"].to_numpy(), moves["strip_no"].to_numpy()] += means
-    return strips.reshape(len(matrix), -1)[:, : matrix.shape[1]].copy()
+def _sum_over(
+    shards: Shards, network: Network, weights: Broadcast, stage: Stage, seed: tuple[int, ...]
+) -> Sums | None:
+    """One set of sums per task, added up in a tree so that only a few are collected."""
+    level_sizes = network.level_sizes
+
+    def packed(part: int, sums: Sums | None) -> pa.Table:
+        content = [] if sums is None else [pickle.dumps(tuple(sums))]
+        columns = [np.full(len(content), part), pa.array(content, pa.binary())]
+        return pa.table(columns, ["part", "sums"])
+
+    def total_of(table: pa.Table) -> Sums | None:
+        return add_up(Sums(*pickle.loads(content.as_buffer())) for content in table["sums"])
+
+    def sum_shard(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        local = Network(level_sizes, *weights.value)
+        sums = add_up(
+            sums_of(local, inputs, as_matrix(targets, DEPTH), tickets.to_numpy(), stage, seed)
+            for inputs, targets, tickets in (part.columns for part in parts)
+        )
+        yield from packed(TaskContext.get().partitionId(), sums).to_batches()
+
+    def sum_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        return packed(key[0].as_py(), total_of(group))
+
+    size = network.heads.nbytes + (network.vectors.nbytes if stage.tune_encoder else 0)
+    fan_in = min(FAN_IN, max(2, _FAN_IN_BYTES // size))
+    sums = shards.rows.select("inputs", "targets", "ticket").mapInArrow(sum_shard, _SUMS)
+    parts = shards.partitions
+    while parts > fan_in:
+        parts = math.ceil(parts / fan_in)
+        grouped = sums.withColumn("part", F.col("part") % parts).groupBy("part")
+        sums = grouped.applyInArrow(sum_group, _SUMS)
+    return total_of(sums.toArrow())

@@ -18,22 +18,45 @@ from shelfmark.workspace import scratch_folder
 
 def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the text classifier in two stages; returns the final model's view of every sample."""
-    return _train_on_texts(spark, data_dir, word_pieces=None)
+    samples, model, _ = _train_on_texts(spark, data_dir, word_pieces=None)
+    predicted = model.predict(F.col("ocr")).alias("predicted")
+    return samples.select("sample_id", "split_name", "targets", predicted)
+
+
+def tracked_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the text classifier while logging every batch of every set; returns the stored logs."""
+    folder, samples = scratch_folder(spark, "models"), inputs.samples(spark, data_dir)
+    vocabulary = read_table(spark, data_dir, "saved_labels")
+    _, logs = train.train_tracked(samples, vocabulary, folder, "tracked", f"{folder}/history")
+    batch = ["epoch_no", "split_name", "batch_no", "batch_rows"]
+    return logs.select(*batch, "learning_rate", "loss", "right_rows")
 
 
 def fine_tune_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train heads on the frozen word-piece encoder, then both together at a hundredth of the rate.
 
-    Returns the final model's view of every sample.
+    Returns every sample's text vector and logits after the frozen stage, and in the final model.
     """
-    return _train_on_texts(spark, data_dir, read_table(spark, data_dir, "word_pieces"))
+    word_pieces = read_table(spark, data_dir, "word_pieces")
+    samples, tuned, run = _train_on_texts(spark, data_dir, word_pieces)
+    frozen, text = load_model(spark, run.checkpoints()[recipes.EPOCHS_PER_STAGE - 1]), F.col("ocr")
+    before = frozen.score(samples).select(
+        "sample_id",
+        "split_name",
+        "targets",
+        text,
+        frozen.features(text).alias("frozen_vector"),
+        F.col("logits").alias("frozen_logits"),
+        tuned.features(text).alias("tuned_vector"),
+    )
+    return tuned.score(before).drop("ocr")
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a text classifier, save it, load it from its files, and predict with both."""
     samples, folder = _texts(spark, data_dir), scratch_folder(spark, "model")
     start = Classifier.on_ngrams(inputs.saved_labels(spark, data_dir))
-    fitted = fit(start, samples, recipes.NGRAM_STAGES[:1])
+    fitted = fit(start, samples, recipes.NGRAM_STAGES)
     save_model(spark, fitted, folder)
     loaded = load_model(spark, folder)
 
@@ -90,13 +113,14 @@ def _texts(spark: SparkSession, data_dir: str) -> Samples:
     return Samples.of_texts(inputs.samples(spark, data_dir), ["sample_id"])
 
 
-def _train_on_texts(spark: SparkSession, data_dir: str, word_pieces: DataFrame | None) -> DataFrame:
+def _train_on_texts(
+    spark: SparkSession, data_dir: str, word_pieces: DataFrame | None
+) -> tuple[DataFrame, Classifier, TrainingRun]:
     samples, vocabulary = _texts(spark, data_dir), read_table(spark, data_dir, "saved_labels")
-    model, _ = train.train_text_model(
+    model, run = train.train_text_model(
         samples, vocabulary, scratch_folder(spark, "models"), "texts", word_pieces=word_pieces
     )
-    predicted = model.predict(F.col("ocr")).alias("predicted")
-    return samples.rows.select("sample_id", "split_name", "targets", predicted)
+    return samples.rows, model, run
 
 
 def _heads_on_features(spark: SparkSession, data_dir: str) -> tuple[Classifier, Samples]:

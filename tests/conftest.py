@@ -32,7 +32,17 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     """The smallest sample tables that are large enough to learn from."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_dir():
+    return _sample_tables("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -53,6 +63,12 @@ def any_dir(request):
     return request.getfixturevalue(request.param)
 
 
+def _sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 def _store(folder, tables):
     for name, rows in tables.items():
         pq.write_table(arrow_table(name, rows), table_path(folder, name))

@@ -3,21 +3,24 @@
 import math
 from collections import Counter
 from dataclasses import replace
+from functools import cache
 from pathlib import Path
 from statistics import fmean
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.jobs.train import heads_on_features
+from shelfmark.jobs.metric_tables import history_table
+from shelfmark.jobs.train import heads_on_features, train_tracked
 from shelfmark.model import training
 from shelfmark.model.classifier import Classifier
-from shelfmark.model.descent import Stage
+from shelfmark.model.descent import Stage, sums_of
 from shelfmark.model.labels import LabelSet
 from shelfmark.model.network import Network
-from shelfmark.model.recipes import FEATURE_STAGES, WORD_PIECE_STAGES
+from shelfmark.model.recipes import FEATURE_STAGES, NGRAM_STAGES, WORD_PIECE_STAGES
 from shelfmark.model.runs import TrainingRun
 from shelfmark.model.store import MANIFEST, load_model, save_model
 from shelfmark.model.tokenizers import HashedNgrams
@@ -29,6 +32,13 @@ from tests.brute_force import Checkpoint, cross_entropy, targets_of
 from tests.support import assert_close, frame, rows_of, run_sql, stored_rows
 
 SHORT_STAGES = [stage._replace(epochs=2) for stage in FEATURE_STAGES]
+SETS = ("train", "validation")
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir):
+    """A query's result on the sample tables, computed once for all tests."""
+    return cache(lambda query: query(spark, data_dir).toArrow())
 
 
 @pytest.fixture(scope="module")
@@ -55,15 +65,18 @@ def lead_over_guessing(rows, depth):
 
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
-    network = Network((3, 2, 4, 1, 2), random.normal(size=(5 + 12 + 1, 12)) / 3)
-    features = random.normal(size=(6, 5))
-    targets = random.integers(0, network.level_sizes, size=(6, 5))
+    sizes, vectors = (3, 2, 4, 1, 2), random.normal(size=(4, 5))
+    network = Network(sizes, random.normal(size=(5 + 12 + 1, 12)) / 3, vectors)
+    affine, tokens = network.affine(), pa.array([[0], [1, 2], [3, 3, 0], [2], [0, 1, 2, 3], [1]])
+    targets = random.integers(0, sizes, size=(6, 5))
 
     def loss():
-        log_probabilities = network.log_probabilities(network.logits(features))
-        return -log_probabilities[network.target_cells(targets)].sum(axis=1).mean()
+        chained = network.with_affine(affine)
+        log_probabilities = chained.log_probabilities(chained.logits(chained.features(tokens)))
+        return -log_probabilities[chained.target_cells(targets)].sum()
 
-    for values, slopes in zip((network.heads, features), network.gradients(features, targets)):
+    sums = sums_of(network, tokens, targets, np.arange(6), Stage(1, 0.1, tune_encoder=True), ())
+    for values, slopes in [(affine, sums.slopes), (vectors, sums.of_tokens)]:
         for cell in np.ndindex(values.shape):
             before = loss()
             values[cell] += 1e-7
@@ -72,8 +85,8 @@ def test_gradients_match_finite_differences():
 
 
 @pytest.mark.parametrize("query", [queries.train_job, queries.fine_tune_encoder])
-def test_text_models_learn(spark, data_dir, query):
-    rows = rows_of(query(spark, data_dir))
+def test_text_models_learn(data_dir, result_of, query):
+    rows = rows_of(result_of(query).select(["sample_id", "split_name", "targets", "predicted"]))
     samples = sorted(stored_rows(data_dir, "labelled_samples"), key=lambda row: row["sample_id"])
     assert [row[:3] for row in rows] == [
         (sample["sample_id"], sample["split_name"], targets_of(sample)) for sample in samples
@@ -85,6 +98,51 @@ def test_text_models_learn(spark, data_dir, query):
         assert by_text.setdefault((sample["ocr"] or "").lower(), row[3]) == row[3]
 
 
+def test_fine_tuning_moves_the_vectors_and_lowers_the_loss(data_dir, result_of):
+    rows = result_of(queries.fine_tune_encoder).to_pylist()
+    train = [row for row in rows if row["split_name"] == "train"]
+    texts = {row["sample_id"]: row["ocr"] for row in stored_rows(data_dir, "labelled_samples")}
+    checkpoint = Checkpoint(data_dir)
+
+    def loss(logits):
+        return fmean(sum(map(cross_entropy, row[logits], row["targets"])) for row in train)
+
+    for row in rows:
+        assert np.allclose(row["frozen_vector"], checkpoint.vector(texts[row["sample_id"]]))
+    assert not any(np.allclose(row["frozen_vector"], row["tuned_vector"]) for row in train)
+    assert loss("logits") < loss("frozen_logits")
+
+
+def test_a_tracked_run_logs_every_batch_and_learns(data_dir, result_of):
+    logs = rows_of(result_of(queries.tracked_training_run))
+    sizes = Counter(row["split_name"] for row in stored_rows(data_dir, "labelled_samples"))
+    assert [row[:5] for row in logs] == [
+        (epoch, name, number, min(128, size - 128 * number), 0.01 if epoch < 5 else 0.0001)
+        for epoch in range(10)
+        for name, size in sorted(sizes.items())
+        for number in range(math.ceil(size / 128))
+    ]
+    assert all((row[6] is None) == (row[1] == "train") and row[5] >= 0 for row in logs)
+    first, last = (sum(r[3] * r[5] for r in logs if r[:2] == (epoch, "train")) for epoch in (0, 9))
+    assert last < first / 2
+
+
+def test_a_runs_own_logs_give_its_history(spark, odd_dir, tmp_path):
+    tables = [read_table(spark, odd_dir, name) for name in ("labelled_samples", "saved_labels")]
+    settings = {"learning_rate": 0.02, "epochs": 1, "batch_size": 7, "measured_sets": ["validation"]}
+    run, logs = train_tracked(*tables, str(tmp_path), "a", f"{tmp_path}/all", run_id=5, **settings)
+
+    assert {*rows_of(logs, "epoch_no", "learning_rate")} == {(0, 0.02), (1, 0.0002)}
+    assert max(rows_of(logs, "batch_rows")) == (7,)
+    assert len({*rows_of(logs, "log_id")}) == logs.count()
+    points = rows_of(history_table(spark, f"{tmp_path}/all").read())
+    assert {point[:3:2] for point in points} == {(5, "train"), (5, "validation")}
+    assert_close(
+        [point[4] for point in points if point[2] == "validation"],
+        [value for line in rows_of(run.history()) for value in [*line[7], line[6]]],
+    )
+
+
 def test_heads_learn_from_cached_features(spark, data_dir):
     rows = rows_of(queries.train_heads(spark, data_dir))
     for *_, logits, predicted in rows:
@@ -157,7 +215,7 @@ def test_a_run_does_not_go_on_with_other_settings_or_samples(spark, feature_job,
 def test_weights_depend_on_the_train_rows_alone(spark, odd_dir, texts, monkeypatch):
     monkeypatch.setattr(training, "MAX_SHARD_ROWS", 100)
     start = Classifier.on_ngrams(inputs.saved_labels(spark, odd_dir), HashedNgrams(buckets=512))
-    stages = [Stage(2, 0.01, tune_encoder=True, batch_size=16)]
+    stages, texts = [Stage(2, 0.01, tune_encoder=True)], replace(texts, batch_size=16)
     reshuffled = texts.rows.where("split_name = 'train'").orderBy(F.desc("ocr")).repartition(5)
 
     first = fit(start, texts, stages).network
@@ -170,7 +228,7 @@ def test_lost_shards_are_rebuilt_exactly(spark, feature_job, monkeypatch):
     start, samples = feature_job
     with training.cached_shards(start, samples, seed=1) as shards:
         first = training.train_epoch(shards, start.network, SHORT_STAGES[0], (1, 0))
-        shards.unpersist(blocking=True)
+        shards.rows.unpersist(blocking=True)
         second = training.train_epoch(shards, start.network, SHORT_STAGES[0], (1, 0))
     assert first.heads.any() and np.allclose(first.heads, second.heads, rtol=1e-6, atol=0)
 
@@ -183,8 +241,55 @@ def test_features_that_are_not_finite_stop_the_training(feature_job):
 
 
 def test_shards_stay_bounded_as_the_data_grows():
-    assert [training.shard_count(rows) for rows in (0, 3_000, 100_000)] == [1, 2, 8]
-    assert 10**11 / training.shard_count(10**11) <= training.MAX_SHARD_ROWS
+    assert [training.shard_count(rows, cores=8) for rows in (0, 30_000, 100_000)] == [2, 5, 8]
+    assert 10**11 / training.shard_count(10**11, cores=8) <= training.MAX_SHARD_ROWS
+
+
+@pytest.mark.parametrize("reads", ["features", "texts"])
+def test_the_number_of_shards_is_only_a_layout(feature_job, texts, monkeypatch, reads):
+    start, samples, stage = *feature_job, FEATURE_STAGES[0]
+    if reads == "texts":
+        start = Classifier.on_ngrams(start.labels, HashedNgrams(buckets=512))
+        samples, stage = texts, NGRAM_STAGES[0]
+
+    def trained(shards):
+        monkeypatch.setattr(training, "shard_count", lambda rows, cores: shards)
+        return fit(start, replace(samples, batch_size=2), [stage._replace(epochs=1)]).network
+
+    one, *others = map(trained, [1, 8, 64])
+    for other in others:
+        assert np.allclose(other.heads, one.heads, atol=1e-4)
+        assert reads == "features" or np.allclose(other.vectors, one.vectors, atol=1e-3)
+
+
+def test_more_rows_give_more_progress_and_one_more_gives_no_jump(spark, large_dir):
+    features = read_table(spark, large_dir, "encoder_features")
+    start, samples = heads_on_features(features, inputs.saved_labels(spark, large_dir))
+    train, validation = (samples.rows.where(f"split_name = '{name}'") for name in SETS)
+    inputs_of_validation, targets = map(np.array, zip(*rows_of(validation, "features", "targets")))
+
+    def accuracy(rows):
+        first_rows = replace(samples, rows=train.orderBy("feature_id").limit(rows))
+        network = fit(start, first_rows, FEATURE_STAGES).network
+        right = network.predictions(network.logits(inputs_of_validation)) == targets
+        return right.cumprod(axis=1).mean(axis=0)[::2]
+
+    fewer, one_more, every = map(accuracy, [2_047, 2_048, 20_000])
+    assert np.abs(fewer - one_more).max() < 0.01
+    assert (every > one_more + 0.02).all() and (every > [0.81, 0.65, 0.42]).all()
+
+
+def test_what_a_task_sends_does_not_grow_with_buckets_times_classes():
+    def bytes_sent(classes_per_level):
+        classes = tuple(f"{number:02d}" for number in range(classes_per_level))
+        labels = LabelSet((classes,) * 5, tuple(range(5 * classes_per_level)))
+        tokens = pa.array(np.arange(2**15).reshape(-1, 32).tolist())
+        targets, tickets = np.zeros((len(tokens), 5), int), np.arange(len(tokens))
+        network = Classifier.on_ngrams(labels).network
+        sums = sums_of(network, tokens, targets, tickets, NGRAM_STAGES[0], ())
+        return sum(part.nbytes for part in sums)
+
+    assert bytes_sent(100) < 1.05 * bytes_sent(9)
 
 
 def test_the_encoder_only_moves_in_the_second_stage(spark, odd_dir, texts):
@@ -203,9 +308,12 @@ def test_class_ids_outside_the_vocabulary_are_refused(spark, odd_dir):
 def test_a_loaded_model_predicts_the_same(spark, any_dir):
     rows = rows_of(queries.model_roundtrip(spark, any_dir))
     checkpoint = Checkpoint(any_dir)
-    assert len(rows) == len(stored_rows(any_dir, "labelled_samples"))
+    true = {row["sample_id"]: targets_of(row) for row in stored_rows(any_dir, "labelled_samples")}
+    assert len(rows) == len(true)
     for _, _, before, after, code, unchanged in rows:
         assert unchanged and before == after and code == checkpoint.code(after)
+    if len(rows) > 2_000:
+        assert lead_over_guessing([(row[1], true[row[0]], row[3]) for row in rows], 1) > 0.3
 
 
 def test_an_imported_checkpoint_survives_saving(spark, odd_dir, tmp_path):
