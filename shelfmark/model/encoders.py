@@ -1,17 +1,15 @@
 """Run a frozen text encoder over a table."""
 
 from collections.abc import Callable, Iterator, Sequence
-from pathlib import PurePosixPath
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, SparkFiles
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmark.bounded import collect_bounded
-from shelfmark.conventions import BATCH_SIZE
 from shelfmark.model.network import as_lists, as_matrix, mean_vectors
 from shelfmark.model.tokenizers import MAX_PIECES, WordPieces
 
@@ -58,14 +56,19 @@ def encode_pretrained(
     load_encoder: Callable[[], Encoder],
     *,
     text: str = "ocr",
-    batch_size: int = BATCH_SIZE,
+    batch_size: int = 32,
 ) -> DataFrame:
     """Add ``pooled`` and ``token_states`` from a supplied encoder, which each task loads once.
 
-    A row grows a thousandfold here, so results leave the task in small batches.
+    ``token_count`` and ``token_norms``, the Euclidean length of each token vector, describe a text
+    to readers that do not want to load its token vectors. A row grows a thousandfold here, so
+    results leave the task in small batches.
     """
     kept, length = rows.columns, tokenizer.length
-    added = StructType.fromDDL("pooled array<float>, token_states array<array<float>>")
+    added = StructType.fromDDL(
+        "token_count int, token_norms array<double>, "
+        "pooled array<float>, token_states array<array<float>>"
+    )
     names = kept + added.names
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,27 +76,27 @@ def encode_pretrained(
         for batch in batches:
             for start in range(0, batch.num_rows, batch_size):
                 part = batch.slice(start, batch_size)
-                ids = as_matrix(part["input_ids"], length)
-                outputs = encoder(ids, as_matrix(part["attention_mask"], length))
-                vectors = [as_lists(np.asarray(output, np.float32)) for output in outputs]
-                yield pa.record_batch(part.select(kept).columns + vectors, names)
+                mask = as_matrix(part["attention_mask"], length)
+                outputs = encoder(as_matrix(part["input_ids"], length), mask)
+                pooled, states = (np.asarray(output, np.float32) for output in outputs)
+                norms = np.sqrt(np.einsum("ijk,ijk->ij", states, states, dtype=np.float64))
+                vectors = map(as_lists, [norms, pooled, states])
+                counts = mask.sum(axis=1, dtype=np.int32)
+                yield pa.record_batch([*part.select(kept).columns, counts, *vectors], names)
 
     schema = StructType(rows.schema.fields + added.fields)
     return tokenizer.tokenize(rows, text).mapInArrow(encode, schema)
 
 
-def onnx_encoder(
-    spark: SparkSession,
-    model_path: str,
-    outputs: Sequence[str] = ("pooler_output", "last_hidden_state"),
-) -> Callable[[], Encoder]:
-    """Ship an ONNX text encoder to the executors, and return a loader for ``encode_pretrained``.
+def onnx_encoder(spark: SparkSession, model_file: bytes) -> Callable[[], Encoder]:
+    """Broadcast a self-contained ONNX text encoder, and return a loader for ``encode_pretrained``.
 
-    The model takes ``input_ids`` and may take ``attention_mask`` and ``token_type_ids``.
-    ``outputs`` names its pooled and its per-token output.
+    The model takes ``input_ids`` and may take ``attention_mask`` and ``token_type_ids``. Its first
+    output with two dimensions is the pooled vector, and its first with three the token vectors.
     """
-    spark.sparkContext.addFile(model_path)
-    file_name = PurePosixPath(model_path).name
+    if len(model_file) > MAX_SHARED_BYTES:
+        raise ValueError(f"a model of {len(model_file):,} bytes is too large to broadcast")
+    shared = spark.sparkContext.broadcast(model_file)
     threads = int(spark.conf.get("spark.task.cpus", "1"))
 
     def load() -> Encoder:
@@ -102,13 +105,14 @@ def onnx_encoder(
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = threads
         providers = onnxruntime.get_available_providers()
-        session = onnxruntime.InferenceSession(SparkFiles.get(file_name), options, providers)
+        session = onnxruntime.InferenceSession(shared.value, options, providers)
         wanted = [model_input.name for model_input in session.get_inputs()]
 
         def run(ids: np.ndarray, mask: np.ndarray) -> Sequence[np.ndarray]:
             given = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
-            feed = {name: given[name].astype(np.int64) for name in wanted}
-            return session.run(list(outputs), feed)
+            outputs = session.run(None, {name: given[name].astype(np.int64) for name in wanted})
+            by_dimensions = {output.ndim: output for output in reversed(outputs)}
+            return by_dimensions[2], by_dimensions[3]
 
         return run
 

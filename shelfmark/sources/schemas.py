@@ -39,6 +39,8 @@ TABLES = {
     "saved_labels": VOCABULARY,
     "word_pieces": "piece_id bigint, piece string, piece_vector array<float>",
     "head_weights": "label_id bigint, bias double, weights array<double>",
+    # A supplied encoder: an ONNX file, and its word pieces in the order of their ids.
+    "pretrained_encoder": "encoder_id bigint, model_file binary, vocabulary array<string>",
     # What a saved n-gram model has in place of word pieces.
     "ngram_vectors": "bucket bigint, vector array<float>",
     # Labelled texts as the trainer gets them.
