@@ -5,27 +5,28 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.conventions import SEED, UNSEEN
+from shelfmark.conventions import BATCH_SIZE, SEED, UNSEEN, VALIDATION
 from shelfmark.jobs import dataset, encode, evaluate, export, metric_tables, train
+from shelfmark.jobs.embed import PretrainedEncoder, embed_texts
 from shelfmark.jobs.label_store import TrustedLabelStore
 from shelfmark.jobs.model_inputs import write_model_inputs
 from shelfmark.jobs.refresh import ModelRefresh
 from shelfmark.jobs.taxonomy import flatten_taxonomy
-from shelfmark.model.encoders import encode_pretrained, onnx_encoder
 from shelfmark.model.labels import LabelSet
-from shelfmark.model.recipes import FEATURE_STAGES
+from shelfmark.model.recipes import CLOSE_FIT_STAGES, FEATURE_STAGES, adjusted
 from shelfmark.model.runs import TrainingRun
 from shelfmark.model.store import load_model
 from shelfmark.model.tokenizers import HashedNgrams, WordPieces
 from shelfmark.model.training import Samples
 from shelfmark.plans.catalog import named_queries
 from shelfmark.session import get_session
-from shelfmark.sources.database import URL_VARIABLE, read_query
+from shelfmark.sources.database import URL_VARIABLE
 from shelfmark.sources.datasets import DatasetFolders, read_vocabulary
+from shelfmark.sources.outside_extracts import ExtractFormat
 from shelfmark.sources.tables import read_table, write_table
 from shelfmark.streaming import labels as label_streams
 from shelfmark.streaming import metrics as metric_streams
@@ -85,21 +86,30 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--vocabulary-in", help="encode with this earlier vocabulary")
     options.add_argument("--quarantine", help="for records that it cannot express")
     options.add_argument("--strict", action="store_true", help="fail on such records")
+    _add_format_options(options, "--headings")
 
     options = command("prepare", _prepare, "--raw-dir", "--train-dir", "--validation-dir")
     options.add_argument("--seed", type=int, default=SEED)
     options.add_argument("--split-by-text", action="store_true")
+    _add_format_options(options, "--verified-headings", "--variant-headings")
 
     command("breadcrumbs", _breadcrumbs, "--input", "--output")
 
     folders = ("--train-dir", "--validation-dir")
     options = command("train", _train, *folders, "--artifact-dir", "--experiment")
-    options.add_argument("--seed", type=int, default=SEED)
+    _add_training_options(options)
     options.add_argument("--buckets", type=int, default=HashedNgrams().buckets)
     options.add_argument("--encoder-dir", help="fine-tune the word_pieces table of this folder")
 
-    options = command("train-heads", _train_heads, "--data-dir", "--artifact-dir", "--experiment")
-    options.add_argument("--seed", type=int, default=SEED)
+    experiment = ("--data-dir", "--artifact-dir", "--experiment")
+    options = command("train-tracked", _train_tracked, *experiment, "--history")
+    _add_training_options(options)
+    options.add_argument("--run-id", type=int, required=True, help="its number in the history")
+    options.add_argument("--measure", nargs="*", default=[VALIDATION, UNSEEN], metavar="SET")
+
+    options = command("train-heads", _train_heads, *experiment)
+    _add_training_options(options)
+    options.add_argument("--staged", action="store_true", help="two stages, with noise and dropout")
 
     command("batches", _batches, "--data-dir", "--output")
 
@@ -115,7 +125,6 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--text-column", default="ocr")
 
     options = command("embed", _embed, "--onnx-model", "--pieces", "--input", "--output")
-    options.add_argument("--partitions", type=int, help="share the texts among this many tasks")
     options.add_argument("--text-column", default="ocr")
 
     command("record-history", _record_history, "--data-dir", "--output")
@@ -133,16 +142,46 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_training_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--seed", type=int, default=SEED)
+    options.add_argument("--learning-rate", type=float, help="of the first stage")
+    options.add_argument("--epochs", type=int, help="of each stage")
+    options.add_argument("--updates", type=int, help="per epoch of the first stage")
+    options.add_argument("--batch-size", type=int, default=BATCH_SIZE)
+
+
+def _training_settings(args: Namespace) -> dict[str, float | None]:
+    names = ("learning_rate", "epochs", "updates", "batch_size", "seed")
+    return {name: getattr(args, name) for name in names}
+
+
+def _add_format_options(options: argparse.ArgumentParser, *heading_maps: str) -> None:
+    def heading_and_column(pair: str) -> tuple[str, str]:
+        heading, column = pair.rsplit("=", 1)
+        return heading, column
+
+    for flag in heading_maps:
+        pairs = {"nargs": "+", "type": heading_and_column, "metavar": "HEADING=COLUMN"}
+        options.add_argument(flag, default=[], help="the extract's own headings", **pairs)
+    options.add_argument(
+        "--no-line-breaks", action="store_true", help="no field has any, so files can be split"
+    )
+
+
+def _extract_format(args: Namespace, headings: Sequence[tuple[str, str]]) -> ExtractFormat:
+    return ExtractFormat(dict(headings), line_breaks=not args.no_line_breaks)
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Run every saved extract query and write its result as CSV."""
     if args.data_dir:
         export.register_source_tables(spark, args.data_dir)
-        run_query = spark.sql
+        queries_dir = args.queries_dir or export.standard_queries(spark)
+        print(export.export_extracts(spark, queries_dir, args.output_dir))
     else:
-        sharing = {"split_by": args.split_by, "connections": args.connections}
-        run_query = partial(read_query, spark, url=args.url, by_range=args.by_range, **sharing)
-    queries_dir = args.queries_dir or export.standard_queries(spark)
-    print(export.export_extracts(spark, queries_dir, args.output_dir, run_query))
+        options = {"url": args.url, "connections": args.connections, "by_range": args.by_range}
+        folders = (args.output_dir, args.queries_dir)
+        print(export.download_extracts(spark, *folders, args.split_by, **options))
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -163,20 +202,27 @@ def _update_labels(spark: SparkSession, args: Namespace) -> None:
 def _encode(spark: SparkSession, args: Namespace) -> None:
     """Clean the verified extract and encode its codes as class ids."""
     outputs = encode.EncodingOutputs(args.vocabulary_out, args.records_out, args.categories_out)
+    extract_format = _extract_format(args, args.headings)
     if args.vocabulary_in:
         quarantine = args.quarantine or f"{args.records_out.rstrip('/')}-rejected"
+        paths = (args.extract, args.vocabulary_in, outputs, quarantine)
         report = encode.encode_with_vocabulary(
-            spark, args.extract, args.vocabulary_in, outputs, quarantine, strict=args.strict
+            spark, *paths, strict=args.strict, extract_format=extract_format
         )
     else:
-        report = encode.encode_extract(spark, args.extract, outputs)
+        report = encode.encode_extract(spark, args.extract, outputs, extract_format)
     print(report)
 
 
 def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Build the train, validation and unseen-category sets from the raw extracts."""
     folders = DatasetFolders(args.train_dir, args.validation_dir)
-    choices = {"seed": args.seed, "split_by_text": args.split_by_text}
+    choices = {
+        "seed": args.seed,
+        "split_by_text": args.split_by_text,
+        "verified_format": _extract_format(args, args.verified_headings),
+        "variant_format": _extract_format(args, args.variant_headings),
+    }
     print(dataset.build_dataset(spark, args.raw_dir, folders, **choices))
 
 
@@ -196,7 +242,22 @@ def _train(spark: SparkSession, args: Namespace) -> None:
         args.experiment,
         word_pieces=word_pieces,
         ngrams=HashedNgrams(args.buckets),
-        seed=args.seed,
+        **_training_settings(args),
+    )
+    _show_run(run)
+
+
+def _train_tracked(spark: SparkSession, args: Namespace) -> None:
+    """Train on the labelled samples, logging every batch and adding the run to a history table."""
+    run, _ = train.train_tracked(
+        read_table(spark, args.data_dir, "labelled_samples"),
+        read_table(spark, args.data_dir, "saved_labels"),
+        args.artifact_dir,
+        args.experiment,
+        args.history,
+        run_id=args.run_id,
+        measured_sets=args.measure,
+        **_training_settings(args),
     )
     _show_run(run)
 
@@ -206,7 +267,10 @@ def _train_heads(spark: SparkSession, args: Namespace) -> None:
     features = read_table(spark, args.data_dir, "encoder_features")
     labels = LabelSet.from_table(read_table(spark, args.data_dir, "saved_labels"))
     run = TrainingRun(spark, f"{args.artifact_dir}/{args.experiment}")
-    run.train(*train.heads_on_features(features, labels), FEATURE_STAGES, seed=args.seed)
+    start, samples = train.heads_on_features(features, labels)
+    stages = FEATURE_STAGES if args.staged else CLOSE_FIT_STAGES
+    stages = adjusted(stages, args.learning_rate, args.epochs, args.updates)
+    run.train(start, replace(samples, batch_size=args.batch_size), stages, seed=args.seed)
     _show_run(run)
 
 
@@ -251,10 +315,8 @@ def _classify(spark: SparkSession, args: Namespace) -> None:
 
 def _embed(spark: SparkSession, args: Namespace) -> None:
     """Add a pretrained encoder's pooled and per-token vectors to a Parquet table of texts."""
-    texts, tokenizer = spark.read.parquet(args.input), WordPieces.from_file(spark, args.pieces)
-    texts = texts.repartition(args.partitions) if args.partitions else texts
-    encoder = onnx_encoder(spark, args.onnx_model)
-    write_table(encode_pretrained(texts, tokenizer, encoder, text=args.text_column), args.output)
+    encoder = PretrainedEncoder.from_files(spark, args.onnx_model, args.pieces)
+    embed_texts(spark.read.parquet(args.input), encoder, args.output, args.text_column)
 
 
 def _record_history(spark: SparkSession, args: Namespace) -> None:

@@ -22,8 +22,9 @@ from shelfmark.operators.variants import (
 )
 from shelfmark.operators.vocabulary import build_vocabulary, category_counts, encode_categories
 from shelfmark.sources import schemas
-from shelfmark.sources.csv import read_csv
 from shelfmark.sources.datasets import DatasetFolders, write_category_list, write_vocabulary
+from shelfmark.sources.files import exists
+from shelfmark.sources.outside_extracts import ExtractFormat
 from shelfmark.workspace import materialize, materialize_observed, run_together, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -48,18 +49,31 @@ def build_dataset(
     seed: int = SEED,
     split_by_text: bool = False,
     check_misreadings: bool = True,
+    verified_format: ExtractFormat = ExtractFormat(),
+    variant_format: ExtractFormat = ExtractFormat(),
 ) -> DatasetReport:
     """Clean, split, add misreadings, encode, and write the sets with their vocabulary.
 
     The vocabulary covers the held-out categories too. Misreadings are added after the split, so
     they follow their verified text into its set. A set without any misreading suggests that the
     extracts do not match; with ``check_misreadings`` it fails the job before anything is written.
+
+    Each extract is a folder of CSV files under its name, or one file with ``.csv`` added to it.
+    Misreadings without row ids count in file order.
     """
-    variant_extract = read_csv(spark, f"{raw_dir}/{VARIANT_EXTRACT_NAME}", schemas.VARIANT_EXTRACT)
+
+    def located(name: str) -> str:
+        folder = f"{raw_dir}/{name}"
+        return folder if exists(spark, folder) else f"{folder}.csv"
+
+    def load_spellings() -> DataFrame:
+        extract = variant_format.read(spark, located(VARIANT_EXTRACT_NAME), schemas.VARIANT_EXTRACT)
+        return materialize(distinct_spellings(clean_variants(extract)))
+
     (records, _), spellings = run_together(
         spark,
-        partial(load_records, spark, f"{raw_dir}/{VERIFIED_EXTRACT_NAME}"),
-        partial(materialize, distinct_spellings(clean_variants(variant_extract))),
+        partial(load_records, spark, located(VERIFIED_EXTRACT_NAME), verified_format),
+        load_spellings,
     )
     categories = compute_once(category_counts(records))
     unit = ["verified_ocr"] if split_by_text else RECORD_KEY
@@ -99,6 +113,7 @@ def _split_and_augment(
     in_set = [F.col("split_name") == name for name in SPLITS]
     rows, counts = materialize_observed(
         add_misreadings(split_records, spellings, within=["split_name"]),
+        "split_name",
         rows=F.array(*[F.count_if(member) for member in in_set]),
         misreadings=F.array(*[F.count_if(member & is_misreading()) for member in in_set]),
     )

@@ -19,8 +19,9 @@ from shelfmark.operators.vocabulary import (
     with_class_ids,
 )
 from shelfmark.sources import schemas
-from shelfmark.sources.csv import read_csv, write_csv
+from shelfmark.sources.csv import write_csv
 from shelfmark.sources.datasets import read_vocabulary, write_category_list, write_vocabulary
+from shelfmark.sources.outside_extracts import ExtractFormat
 from shelfmark.sources.tables import write_table
 from shelfmark.workspace import materialize_observed, run_together, scratch_scope
 
@@ -54,7 +55,9 @@ class EncodingReport:
     saved: int
 
 
-def load_records(spark: SparkSession, extract_path: str) -> tuple[DataFrame, EncodingReport]:
+def load_records(
+    spark: SparkSession, extract_path: str, extract_format: ExtractFormat = ExtractFormat()
+) -> tuple[DataFrame, EncodingReport]:
     """Read and clean a verified extract once, counting its rows on the way."""
     before = Observation()
     too_deep = F.when(F.length("category_code") > MAX_CODE_LENGTH, F.col("category_code"))
@@ -63,7 +66,7 @@ def load_records(spark: SparkSession, extract_path: str) -> tuple[DataFrame, Enc
         F.count(too_deep).alias("too_deep"),
         F.min(too_deep).alias("too_deep_example"),
     ]
-    extract = read_csv(spark, extract_path, schemas.VERIFIED_EXTRACT)
+    extract = extract_format.read(spark, extract_path, schemas.VERIFIED_EXTRACT)
     cleaned = training_records(extract.observe(before, *counts))
     records, after = materialize_observed(cleaned, rows=F.count("*"))
 
@@ -80,11 +83,14 @@ def load_records(spark: SparkSession, extract_path: str) -> tuple[DataFrame, Enc
 
 @scratch_scope()
 def encode_extract(
-    spark: SparkSession, extract_path: str, outputs: EncodingOutputs
+    spark: SparkSession,
+    extract_path: str,
+    outputs: EncodingOutputs,
+    extract_format: ExtractFormat = ExtractFormat(),
 ) -> EncodingReport:
     """Encode an extract with a vocabulary that is built from its own codes."""
-    records, report = load_records(spark, extract_path)
-    categories = category_counts(records)
+    records, report = load_records(spark, extract_path, extract_format)
+    categories = compute_once(category_counts(records))
 
     def encode() -> None:
         vocabulary = compute_once(build_vocabulary(categories))
@@ -108,13 +114,14 @@ def encode_with_vocabulary(
     quarantine_path: str,
     *,
     strict: bool = False,
+    extract_format: ExtractFormat = ExtractFormat(),
 ) -> EncodingReport:
     """Encode an extract with an earlier vocabulary, so that class ids keep their meaning.
 
     Records with a segment that it lacks go to a quarantine table with their ``missing_level``.
     With ``strict`` they fail the job before anything is written.
     """
-    records, report = load_records(spark, extract_path)
+    records, report = load_records(spark, extract_path, extract_format)
     # A copy, as the vocabulary may be about to be written back to where it came from.
     vocabulary = compute_once(with_class_ids(read_vocabulary(spark, vocabulary_path)))
     lacking = F.col("missing_level").isNotNull()

@@ -45,8 +45,18 @@ def maps_to_itself() -> Column:
 
 def clean_variants(extract: DataFrame) -> DataFrame:
     """One correction per misread id: its first complete row, unless that corrects nothing."""
+    return _usable_rows(extract).drop("row_id")
+
+
+def mark_kept(extract: DataFrame) -> DataFrame:
+    """Add ``kept``: whether ``clean_variants`` takes its correction from this row."""
+    kept = _usable_rows(extract).select("row_id", F.lit(True).alias("kept"))
+    return extract.join(kept, "row_id", "left").fillna({"kept": False})
+
+
+def _usable_rows(extract: DataFrame) -> DataFrame:
     first = first_per_key(complete_variants(extract), ["ocr_value_id"], ["row_id"])
-    return first.where(~maps_to_itself()).drop("row_id")
+    return first.where(~maps_to_itself())
 
 
 def distinct_spellings(variants: DataFrame) -> DataFrame:

@@ -58,6 +58,8 @@ def test_housekeeping_commands(spark, odd_dir, tmp_path, run):
 def test_other_model_commands(odd_dir, empty_dir, tmp_path, run):
     tables = f"--data-dir {odd_dir}"
     assert "best checkpoint" in run(f"train-heads {tables} --artifact-dir @models --experiment a")
+    tracked = f"train-tracked {tables} --artifact-dir @models --experiment b --history @history"
+    assert "2.0E-4" in run(f"{tracked} --run-id 3 --epochs 1 --learning-rate 0.02 --updates 1")
     assert "skipped_count" in run(f"record-scores {tables} --output @metrics")
     run(f"batches {tables} --output @batches")
     assert (tmp_path / "batches/split_name=train").exists()
