@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.conventions import DEPTH, LEVELS
-from shelfmark.functions.codes import code_depth, shared_depth
 from shelfmark.functions.levels import leading_true, level_array
 from shelfmark.functions.scores import all_finite, argmax, cross_entropy, id_digits
 
@@ -68,13 +67,6 @@ def outcomes(scored: DataFrame) -> DataFrame:
     )
 
 
-def code_outcomes(rows: DataFrame, predicted: str, true: str) -> DataFrame:
-    """Add ``right_depth`` and ``known_depth`` to pairs of codes, for metrics that need no loss."""
-    guess, truth = F.col(predicted), F.col(true)
-    right_depth = F.when(guess == truth, DEPTH).otherwise(shared_depth(guess, truth))
-    return rows.withColumns({"right_depth": right_depth, "known_depth": code_depth(truth)})
-
-
 def usable_scores(scores: DataFrame) -> DataFrame:
     """The rows whose logits are present and all finite."""
     return scores.where(all_finite(F.col("logits")))

@@ -11,7 +11,8 @@ from shelfmark.functions.vectors import one_hot
 from shelfmark.operators import cleaning, metrics, taxonomy, variants, vocabulary
 from shelfmark.operators.batch_metrics import accuracy_by_class
 from shelfmark.operators.chains import resolve_chains
-from shelfmark.operators.outcomes import code_outcomes, outcomes
+from shelfmark.operators.code_agreement import exact_score_from_codes
+from shelfmark.operators.outcomes import outcomes
 from shelfmark.operators.trusted import trusted_labels
 from shelfmark.sources import schemas
 from tests.support import assert_close, frame, rows_of
@@ -156,8 +157,15 @@ def test_accuracy_and_exact_scores(spark):
         ("0201", "0201030405"),
         ("020203", "010203"),
     ]
-    pairs = code_outcomes(frame(spark, "truth string, guess string", as_codes), "guess", "truth")
-    assert rows_of(metrics.measure_by_depth(pairs, [], measures)) == expected
+    sightings = [
+        (1, text_id, "PAN", code, source)
+        for text_id, pair in enumerate(as_codes)
+        for code, source in zip(pair, ["Manual", "OCRClassification"])
+    ]
+    for limit, column in [(4, 3), (5, 4)]:
+        scores = exact_score_from_codes(frame(spark, "sub_ocrs", sightings), limit)
+        wanted = [(row[0], 4, row[column]) for row in expected]
+        assert rows_of(scores, "depth", "pair_count", "score") == wanted
 
 
 def test_score_functions(spark):
