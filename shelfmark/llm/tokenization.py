@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -17,9 +18,9 @@ from shelfmark.llm.arrays import offsets_of, ranges
 from shelfmark.llm.sharing import share
 from shelfmark.llm.words import byte_class, cut_strings, text_chunks, utf8_bytes
 
-KNOWN_PIECES = 600_000
+KNOWN_PIECES = 1_000_000
 ENCODE_BYTES = 6 * 2**20
-_PIECES_PER_CALL = 512
+_PIECES_PER_RUN = 128
 
 _BLANK = byte_class(rb"[ \n]")
 _STOP = byte_class(rb"[.,]")
@@ -100,26 +101,34 @@ class Encoder:
             return np.empty(0, np.int32), np.zeros(len(texts), np.int64)
         if len(self._known) > self._capacity:
             self._forget_latest()
-        cuts = _cuts(data, offsets)
-        numbered = pa.chunked_array([self._known, cut_strings(data, cuts)]).dictionary_encode()
-        self._learn(numbered.chunks[-1].dictionary)
-        pieces = numbered.chunks[-1].indices.to_numpy()
+        is_cut = _safe_cuts(data)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        numbered = cut_strings(data, cuts).dictionary_encode()
+        pieces = self._positions_of(numbered.dictionary)[numbered.indices.to_numpy()]
         return pieces, np.diff(offsets_of(self._lengths[pieces])[np.searchsorted(cuts, offsets)])
 
-    def _learn(self, pieces: pa.Array) -> None:
-        """Encode the new pieces, which follow the known ones. Byte counts tell whose an id is."""
-        new = pieces[len(self._known) :]
+    def _positions_of(self, distinct: pa.Array) -> np.ndarray:
+        met = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
+        positions = np.full(len(distinct), -1, np.int32)
+        positions[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new = np.flatnonzero(positions < 0)
+        positions[new] = len(self._known) + np.arange(len(new))
+        self._learn(distinct.take(new))
+        return positions
+
+    def _learn(self, new: pa.Array) -> None:
+        """Encode pieces in runs, wherever no token can join two. Byte counts tell whose an id is."""
+        data, offsets = utf8_bytes(new)
+        ends_run = ~_safe_cuts(data)[offsets]
+        ends_run[::_PIECES_PER_RUN] = True
         encodings = (
-            self._tokenizer.encode(
-                new[start : start + _PIECES_PER_CALL].to_pylist(),
-                is_pretokenized=True,
-                add_special_tokens=False,
-            )
-            for start in range(0, len(new), _PIECES_PER_CALL)
+            self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids
+            for run in cut_strings(data, offsets[ends_run]).to_pylist()
         )
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
-        lengths = np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), utf8_bytes(new)[1]))
-        self._known = pieces
+        ids = np.fromiter(chain.from_iterable(encodings), np.int32)
+        lengths = np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+        self._known = pa.concat_arrays([self._known, new])
         self._lengths = np.concatenate([self._lengths, lengths.astype(np.int32)])
         self._ids = np.concatenate([self._ids, ids])
 
@@ -130,17 +139,16 @@ class Encoder:
         self._ids = self._ids[: self._lengths.sum()]
 
 
-def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and the places inside them that no token can span."""
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each place between two bytes, whether no token can span it; false at both ends."""
     is_cut = np.zeros(len(data) + 1, bool)
-    blanks = np.flatnonzero(_BLANK[data[3:]]) + 3
+    blanks = np.flatnonzero(_BLANK.take(data[3:])) + 3
     last = data[blanks - 1]
     doubtful = _MAY_START_BLANK[data[blanks - 2]] | _MAY_START_BLANK[data[blanks - 3]]
     is_cut[blanks] = _VISIBLE_ASCII[last] | ((last >= 0x80) & ~doubtful)
-    stops = np.flatnonzero(_STOP[data[1:]]) + 1
+    stops = np.flatnonzero(_STOP.take(data[1:])) + 1
     is_cut[stops] = _ALPHANUMERIC[data[stops - 1]]
-    is_cut[offsets] = True
-    return np.flatnonzero(is_cut)
+    return is_cut
 
 
 def _may_cut(definition: dict) -> bool:
