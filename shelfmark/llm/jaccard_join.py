@@ -265,8 +265,8 @@ def _link_counts(tile: _Tile) -> dict:
 
 def _link_pairs(tile: _Tile) -> dict:
     left, right, jaccard = tile.links()
-    ids = tile.column("doc_id")
-    return {"left_id": ids[left], "right_id": ids[right], "jaccard": jaccard}
+    left_ids, right_ids = np.sort(tile.column("doc_id")[np.stack([left, right])], axis=0)
+    return {"left_id": left_ids, "right_id": right_ids, "jaccard": jaccard}
 
 
 def _sketches(texts: pa.Array, similarity: Similarity) -> pa.StructArray:
