@@ -6,7 +6,9 @@ from functools import reduce
 
 import numpy as np
 
-from shelfmark.llm.arrays import offsets_of
+from shelfmark.llm.arrays import offsets_of, owners, ranges
+
+_STRETCH = 256
 
 Step = Callable[[Hashable, Hashable], tuple[Hashable, Hashable, float]]
 
@@ -57,10 +59,25 @@ class ArcTable:
         return cls(*[np.reshape(column, (len(states), len(inputs))) for column in zip(*arcs)])
 
     def run(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The output and weight at every symbol of several strings, which advance in lockstep."""
-        before = np.zeros(len(symbols), np.int64)
-        offsets = offsets_of(lengths)
-        at, ends = offsets[:-1], offsets[1:]
+        """The output and weight at every symbol of several strings.
+
+        Strings are cut into short stretches that advance in lockstep. One that does not end its
+        string is first run from every state, which tells where the next stretch really starts.
+        """
+        offsets, stretches = offsets_of(lengths), -(-lengths // _STRETCH)
+        string, place = owners(stretches), ranges(np.zeros_like(stretches), stretches)
+        starts = offsets[string] + place * _STRETCH
+        ends = np.minimum(starts + _STRETCH, offsets[string + 1])
+
+        before, continuing = np.zeros(len(symbols), np.int64), starts[place > 0]
+        if len(continuing):
+            leads_to = np.tile(np.arange(len(self.next_state)), (len(continuing), 1))
+            for back in range(_STRETCH, 0, -1):
+                leads_to = self.next_state[leads_to, symbols[continuing - back, None]]
+            for start, outcomes in zip(continuing, leads_to):
+                before[start] = outcomes[before[start - _STRETCH]]
+
+        at = starts
         while (goes_on := at + 1 < ends).any():
             at, ends = at[goes_on] + 1, ends[goes_on]
             before[at] = self.next_state[before[at - 1], symbols[at - 1]]
