@@ -44,10 +44,10 @@ def training_examples(documents: DataFrame, data_dir: str, label: str) -> Exampl
     return draw_examples(documents, labels.where(~is_held_out(F.col("doc_id"))), label)
 
 
-def stored_token_digests(documents: DataFrame) -> DataFrame:
-    """Write the documents' token ids as ORC, and describe each document from those files."""
+def stored_token_digests(documents: DataFrame, path: str | None = None) -> DataFrame:
+    """Write the token ids as ORC, by default into scratch, and describe each document from them."""
     spark = documents.sparkSession
-    store = TokenStore(spark, scratch_folder(spark, "token-ids"))
+    store = TokenStore(spark, path or scratch_folder(spark, "token-ids"))
     store.write(documents, TokenizerFile.load(TOKENIZER_FILE), END_ID)
     checksum = F.arrow_udf(_crc32_of_lists, "bigint")("ids").alias("ids_crc32")
     return store.read().select("doc_id", "start", "n_tokens", checksum)
