@@ -43,9 +43,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return ParetoMix(docs, cycling_weights(SOURCE_WEIGHTS)).documents()
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_ids(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, token_dir: str | None = None
+) -> DataFrame:
     """Store the token ids of every row, and return its place, length and checksum."""
-    return stored_token_digests(docs)
+    return stored_token_digests(docs, token_dir)
 
 
 STAGES = [
@@ -57,9 +59,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, token_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again.
+
+    The token store goes to ``token_dir``, or else to the session's scratch space.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *filters, (_, store) = STAGES
+    for _, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return materialize(store(spark, docs, sf_dir, token_dir))
