@@ -118,7 +118,7 @@ class Encoder:
         return positions
 
     def _learn(self, new: pa.Array) -> None:
-        """Encode pieces in runs, wherever no token can join two. Byte counts tell whose an id is."""
+        """Encode pieces in runs, where no token can join two. Byte counts tell whose an id is."""
         data, offsets = utf8_bytes(new)
         ends_run = ~_safe_cuts(data)[offsets]
         ends_run[::_PIECES_PER_RUN] = True

@@ -10,8 +10,9 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 
 ODD_TEXTS = [
     *(None, "", " ", "\n\t \r\n", "a", "one two", "NUL\x00 and\x1f controls\x7f", "'", '"', "."),
-    *("Ünï çödé İ ß 柚子 🍋 x", "no break   wide　 \u0085 blanks ", "x" * 70_000),
-    *("it's  two   spaces ,and.dots... \n\n  end. ", "<|endoftext|> a<|endoftext|>, b", "la " * 900),
+    *("Ünï çödé İ ß 柚子 🍋 x", "no\u00a0break \u2003 wide\u3000 \u0085 blanks ", "x" * 70_000),
+    *("it's  two   spaces ,and.dots... \n\n  end. ", "<|endoftext|> a<|endoftext|>, b"),
+    "la " * 900,
 ]
 
 # Names that the operators use for their own columns, and one that needs quoting.
@@ -25,7 +26,8 @@ CLASHING_COLUMNS = [
 def prose(seed, words):
     """Reproducible text of pronounceable nonsense."""
     random, syllables = Random(seed), [first + last for first in "bdkmprtz" for last in "aeiu"]
-    return " ".join("".join(random.choices(syllables, k=random.randint(2, 4))) for _ in range(words))
+    spelt = (random.choices(syllables, k=random.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, spelt))
 
 
 def documents(spark, texts):

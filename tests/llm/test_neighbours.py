@@ -63,7 +63,7 @@ def test_many_shards_and_blocks_with_one_vector_in_a_third_of_the_rows(spark, tm
 
 def test_clustered_vectors_need_few_leaves():
     random = np.random.default_rng(0)
-    matrix = np.repeat(random.normal(size=(200, 32)), 40, axis=0) + random.normal(size=(8000, 32)) / 9
+    matrix = random.normal(np.repeat(random.normal(size=(200, 32)), 40, axis=0), scale=1 / 9)
     forest = Forest.grow(np.arange(8000), matrix, ForestShape(), seed=1)
     assert forest.leaves_to_visit <= 32
     for row in range(0, 8000, 400):
@@ -71,7 +71,8 @@ def test_clustered_vectors_need_few_leaves():
 
 
 def test_unusable_vectors_ties_repeated_rows_and_clashing_columns(spark, tmp_path):
-    usable = {0: [1, 0], 7: [1, 2], 5: [1, -2], 2: [1e150, 0], 3: [0.1, 2, 3], 4: [-1, 2, 3], 9: [1]}
+    usable = {0: [1, 0], 7: [1, 2], 5: [1, -2], 2: [1e150, 0]}
+    usable |= {3: [0.1, 2, 3], 4: [-1, 2, 3], 9: [1]}
     unusable = [None, [], [0, -0.0], [1, None], [1, math.nan], [-math.inf, 1], [math.nan] * 2]
     rows = [*usable.items(), (7, [1, 2]), (7, [9, 9]), (None, [1, 1]), *enumerate(unusable, 100)]
     table = with_clashing_columns(frame(spark, VECTORS, rows))

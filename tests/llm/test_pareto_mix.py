@@ -50,7 +50,7 @@ def test_the_sample_documents(spark, data_dir):
 
 
 def test_capped_odd_and_hot_sources_whatever_the_layout(spark, monkeypatch):
-    counts = {"hot": 600, "Z": 4, "a": 60, "é": 90, "￿": 150, "🍋": 200, "": 1, None: 100}
+    counts = {"hot": 600, "Z": 4, "a": 60, "é": 90, "\uffff": 150, "🍋": 200, "": 1, None: 100}
     sources = [source for source, count in counts.items() for _ in range(count)]
     rows = [(n, prose(n, 1 + n % 30), "en", source) for n, source in enumerate(sources)]
     rows += [(None, text, None, "hot") for text in ODD_TEXTS] + [(-1, None, None, "wordless")] * 2
@@ -69,8 +69,8 @@ def test_capped_odd_and_hot_sources_whatever_the_layout(spark, monkeypatch):
 
 def test_documents_are_drawn_as_often_as_their_chances_say(spark):
     table = spark.range(30_000).selectExpr("id AS doc_id", "'' AS text", "'a' AS source")
-    size = F.pow(3, F.col("doc_id") % 3)
-    mix = ParetoMix(table, named_weights({"a": 1}), share=1.4, size=size, priority=lambda size: size)
+    size, weights = F.pow(3, F.col("doc_id") % 3), named_weights({"a": 1})
+    mix = ParetoMix(table, weights, share=1.4, size=size, priority=lambda size: size)
     decisions = mix.decisions().collect()
     assert abs(sum(row.taken for row in decisions) - 1.4 * 130_000) <= 4.5
     for words in (1, 3, 9):

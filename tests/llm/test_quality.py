@@ -36,7 +36,8 @@ def test_held_out_documents_are_judged_as_their_labels_say(spark, data_dir):
         assert held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
         assert 0 <= score <= 1 and predicted == (score >= 0.3)
     for label in (0, 1):
-        assert fmean(row[3] == label for row in rows if row[1] and labels.get(row[0]) == label) > 0.9
+        held_out = [row for row in rows if row[1] and labels.get(row[0]) == label]
+        assert fmean(row[3] == label for row in held_out) > 0.9
 
 
 def test_scores_are_the_weighted_votes_of_the_exact_neighbours(model):

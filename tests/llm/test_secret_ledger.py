@@ -11,8 +11,12 @@ from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import frame, rows_of, stored_rows
 
 VERSIONS = "path string, revision int, text string"
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-KINDS = {"assign": (ASSIGNMENT, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
+NAMES = "password|passwd|secret|token|api_?key"
+KINDS = {
+    "assign": (rf"""(?ai)({NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    "access": ("AKIA[A-Z0-9]+", 0, 20),
+    "hex": ("[0-9a-f]+", 0, 24),
+}
 FRAGMENTS = [
     *("token", "PassWord", "api_key", "ſecret", "toKen", "=", ": ", '"', " ", "\n", "🍋", "é"),
     *("abc", "hunter22", "AKIA", "Z" * 15, "Q", "0123456789ab", "f" * 23),

@@ -26,7 +26,8 @@ from tests.support import frame, in_order, rows_of, stored_rows
 BYTE_BPE, WORD_BPE = map(TokenizerFile.load, ["byte_bpe_50k.json", "word_bpe_49k.json"])
 PLAIN = {file: Tokenizer.from_str(file.definition) for file in (BYTE_BPE, WORD_BPE)}
 FORGETFUL = Encoder(BYTE_BPE.definition, known_pieces=40)
-FRAGMENTS = [*"  \n\n\t.,'!aZ7é柚🍋\0\x1c\x85\xa0  　", "'s", "'ll", "the", "<|endoftext|>"]
+CHARACTERS = "  \n\n\t.,'!aZ7é柚🍋\0\x1c\x85\xa0\u1680\u2003\u3000"
+FRAGMENTS = [*CHARACTERS, "'s", "'ll", "the", "<|endoftext|>"]
 CHANGES = f"{DOCUMENTS}, gone boolean"
 
 
@@ -91,8 +92,8 @@ def test_stripes_are_read_in_parallel_and_indexes_skip_row_groups(spark, tmp_pat
 
     def found_and_decoded(doc_id):
         rows = store.fetch([doc_id])
-        found, leaves = len(rows.collect()), rows._jdf.queryExecution().executedPlan().collectLeaves()
-        return found, leaves.head().metrics().apply("numOutputRows").value()
+        found, plan = len(rows.collect()), rows._jdf.queryExecution().executedPlan()
+        return found, plan.collectLeaves().head().metrics().apply("numOutputRows").value()
 
     with support.settings(spark, {"spark.sql.adaptive.enabled": False}):
         found, decoded = found_and_decoded(21_000)

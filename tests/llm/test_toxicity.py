@@ -78,7 +78,8 @@ def test_held_out_documents_are_judged_as_their_labels_say(spark, large_dir):
     assert len(rows) == len(stored_rows(large_dir, "documents"))
     assert all(0 <= score <= 1 and predicted == (score >= 0.5) for *_, score, predicted in rows)
     for label, bar in [(0, 0.99), (1, 0.9)]:
-        assert fmean(row[3] == label for row in rows if row[1] and labels.get(row[0]) == label) > bar
+        held_out = [row for row in rows if row[1] and labels.get(row[0]) == label]
+        assert fmean(row[3] == label for row in held_out) > bar
 
 
 def test_odd_texts_repeated_rows_and_clashing_columns(spark):

@@ -18,8 +18,10 @@ from tests.support import frame, in_order, rows_of, stored_rows
 
 PAGES = "page_id bigint, url string, html string"
 FOREIGN_RECORDS = [
-    b"WARC/1.0\r\nWARC-Type: warcinfo\r\nX-Note: folded\r\n over\r\nContent-Length: 0\r\n\r\n\r\n\r\n",
-    b"WARC/1.0\r\ncontent-length:16\r\nwarc-type: resource\r\n\r\n\r\n\r\nWARC/1.0\r\n\xff\0\r\n\r\n",
+    b"WARC/1.0\r\nWARC-Type: warcinfo\r\nX-Note: folded\r\n over\r\n"
+    b"Content-Length: 0\r\n\r\n\r\n\r\n",
+    b"WARC/1.0\r\ncontent-length:16\r\nwarc-type: resource\r\n\r\n"
+    b"\r\n\r\nWARC/1.0\r\n\xff\0\r\n\r\n",
 ]
 
 

@@ -66,7 +66,8 @@ def test_about_a_quarter_of_the_hashes_are_kept():
 def test_passages_odd_rows_and_clashing_columns(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(bounded, "BROADCAST_ROWS", broadcast_rows)
     items = [(n, prose(n, words)) for n, words in enumerate([40, 13, 12, 5, 3], 8)]
-    items += [items[0], (20, items[0][1]), (None, prose(30, 15)), (21, None), (22, "?!"), (23, "柚子")]
+    items += [items[0], (20, items[0][1]), (None, prose(30, 15))]
+    items += [(21, None), (22, "?!"), (23, "柚子")]
     random, texts = Random(0), [*ODD_TEXTS, f"{prose(1, 100_000)} {prose(9, 13)}"]
     texts += [f"{prose(2, words)} {prose(9, 13)}" for words in (247, 248)]
     for seed in range(60):
