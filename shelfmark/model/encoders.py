@@ -57,18 +57,17 @@ def encode_pretrained(
     *,
     text: str = "ocr",
     batch_size: int = 32,
+    with_summary: bool = False,
 ) -> DataFrame:
     """Add ``pooled`` and ``token_states`` from a supplied encoder, which each task loads once.
 
-    ``token_count`` and ``token_norms``, the Euclidean length of each token vector, describe a text
-    to readers that do not want to load its token vectors. A row grows a thousandfold here, so
-    results leave the task in small batches.
+    A row grows a thousandfold here, so results leave the task in small batches. For readers that
+    do not want to load the token vectors, ``with_summary`` also adds their Euclidean lengths,
+    ``token_norms``, and the ``token_count`` without padding.
     """
     kept, length = rows.columns, tokenizer.length
-    added = StructType.fromDDL(
-        "token_count int, token_norms array<double>, "
-        "pooled array<float>, token_states array<array<float>>"
-    )
+    summary = ", token_norms array<double>, token_count int" if with_summary else ""
+    added = StructType.fromDDL(f"pooled array<float>, token_states array<array<float>>{summary}")
     names = kept + added.names
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,10 +78,11 @@ def encode_pretrained(
                 mask = as_matrix(part["attention_mask"], length)
                 outputs = encoder(as_matrix(part["input_ids"], length), mask)
                 pooled, states = (np.asarray(output, np.float32) for output in outputs)
-                norms = np.sqrt(np.einsum("ijk,ijk->ij", states, states, dtype=np.float64))
-                vectors = map(as_lists, [norms, pooled, states])
-                counts = mask.sum(axis=1, dtype=np.int32)
-                yield pa.record_batch([*part.select(kept).columns, counts, *vectors], names)
+                columns = [*part.select(kept).columns, as_lists(pooled), as_lists(states)]
+                if with_summary:
+                    norms = np.sqrt(np.einsum("ijk,ijk->ij", states, states, dtype=np.float64))
+                    columns += [as_lists(norms), mask.sum(axis=1, dtype=np.int32)]
+                yield pa.record_batch(columns, names)
 
     schema = StructType(rows.schema.fields + added.fields)
     return tokenizer.tokenize(rows, text).mapInArrow(encode, schema)

@@ -72,8 +72,13 @@ def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_category_list(categories: DataFrame, path: str) -> None:
-    """Store distinct category codes, sorted, one per line and without a header."""
-    write_csv(categories.select("category").orderBy("category"), path, header=False)
+    """Store distinct category codes, sorted, one per line and without a header.
+
+    They are quoted if a reader could take the start of one for a file's byte order mark.
+    """
+    codes = categories.select("category")
+    is_plain = codes.where(F.col("category").startswith("\ufeff")).isEmpty()
+    write_csv(codes.orderBy("category"), path, header=False, quote_all=not is_plain)
 
 
 def read_category_list(spark: SparkSession, path: str) -> DataFrame:
