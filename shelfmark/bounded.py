@@ -64,6 +64,8 @@ def hint_if_small(stored: DataFrame) -> DataFrame:
 
 def _in_memory_or_stored(table: DataFrame) -> tuple[DataFrame, bool]:
     """The rows leave the executors only if they pass the check; a cache spares a second run."""
+    if table.isLocal():
+        return table, True
     all_if_few = F.when(_fits(table), F.collect_list(F.struct("*")))
     cached_here = not table.is_cached
     table.persist()

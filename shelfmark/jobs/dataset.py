@@ -20,7 +20,7 @@ from shelfmark.operators.variants import (
     distinct_spellings,
     is_misreading,
 )
-from shelfmark.operators.vocabulary import build_vocabulary, category_counts, encode_categories
+from shelfmark.operators.vocabulary import build_vocabulary, category_counts, encode_by_category
 from shelfmark.sources import schemas
 from shelfmark.sources.datasets import DatasetFolders, write_category_list, write_vocabulary
 from shelfmark.sources.files import exists
@@ -92,7 +92,7 @@ def build_dataset(
 
     run_together(
         spark,
-        lambda: dataset.write_splits(encode_categories(rows, vocabulary)),
+        lambda: dataset.write_splits(encode_by_category(rows, categories, vocabulary)),
         lambda: write_vocabulary(vocabulary, dataset.vocabulary_path),
         lambda: write_category_list(categories, dataset.categories_path),
     )

@@ -14,6 +14,7 @@ from shelfmark.operators.cleaning import training_records
 from shelfmark.operators.vocabulary import (
     build_vocabulary,
     category_counts,
+    encode_by_category,
     encode_categories,
     mark_unencodable,
     with_class_ids,
@@ -96,7 +97,7 @@ def encode_extract(
         vocabulary = compute_once(build_vocabulary(categories))
         run_together(
             spark,
-            lambda: write_csv(encode_categories(records, vocabulary), outputs.records),
+            lambda: write_csv(encode_by_category(records, categories, vocabulary), outputs.records),
             lambda: write_vocabulary(vocabulary, outputs.vocabulary),
         )
 
@@ -138,7 +139,7 @@ def encode_with_vocabulary(
         log.warning(problem)
         report = replace(report, saved=report.cleaned - rejected)
 
-    encoded = mark_unencodable(encode_categories(records, vocabulary))
+    encoded = mark_unencodable(encode_by_category(records, categories, vocabulary))
     run_together(
         spark,
         partial(write_csv, encoded.where(~lacking).drop("missing_level"), outputs.records),

@@ -11,11 +11,11 @@ from shelfmark.functions.levels import leading_true, level_rows
 from shelfmark.functions.randomness import random_bits
 from shelfmark.model.classifier import Classifier
 from shelfmark.operators import metrics
-from shelfmark.operators.batch_metrics import accuracy_by_class, batch_accuracy
-from shelfmark.operators.outcomes import outcomes, predicted_at, target_at
+from shelfmark.operators.batch_metrics import accuracy_by_class, accuracy_of_batches
+from shelfmark.operators.batches import assign_batches
+from shelfmark.operators.outcomes import outcomes
 from shelfmark.operators.trusted import TEXT_KEY, unreviewed_machine_labels
 from shelfmark.sources.tables import write_table
-from shelfmark.workspace import materialize
 
 
 def sample_outcomes(model: Classifier, samples: DataFrame) -> DataFrame:
@@ -41,10 +41,8 @@ def in_random_order(samples: DataFrame, key: Sequence[str], seed: int = SEED) ->
 
 def batch_results(model: Classifier, samples: DataFrame, order_by: str) -> DataFrame:
     """Each sample's top-level prediction and target, beside the five accuracies of its batch."""
-    judged = sample_outcomes(model, samples)
-    needed = judged.select(order_by, predicted_at(1), target_at(1), "right_depth")
-    # Stored first, as sorting would otherwise score the texts a second time to sample its bounds.
-    return batch_accuracy(materialize(needed), order_by)
+    batched = assign_batches(samples.select(order_by, "ocr", *LEVEL_COLUMNS), order_by)
+    return accuracy_of_batches(sample_outcomes(model, batched), order_by)
 
 
 def class_report(model: Classifier, samples: DataFrame, order_by: str, rows_path: str) -> DataFrame:

@@ -29,7 +29,7 @@ from shelfmark.operators.variants import (
     require_misreadings,
     variant_extract,
 )
-from shelfmark.operators.vocabulary import build_vocabulary, category_counts, encode_categories
+from shelfmark.operators.vocabulary import build_vocabulary, category_counts, encode_by_category
 from shelfmark.sources.tables import write_table
 from shelfmark.workspace import materialize, materialize_observed, run_together, scratch_scope
 
@@ -118,8 +118,15 @@ def all_training_rows(
         lambda: materialize(trusted_records(sightings, reviews)),
         lambda: materialize(distinct_spellings(clean_variants(variant_extract(mappings)))),
     )
-    vocabulary = compute_once(build_vocabulary(category_counts(records)))
-    return encode_categories(add_misreadings(records, variants), vocabulary), vocabulary
+
+    def labels() -> tuple[DataFrame, DataFrame]:
+        counts = compute_once(category_counts(records))
+        return counts, compute_once(build_vocabulary(counts))
+
+    rows, (categories, vocabulary) = run_together(
+        sightings.sparkSession, lambda: add_misreadings(records, variants), labels
+    )
+    return encode_by_category(rows, categories, vocabulary), vocabulary
 
 
 @scratch_scope()

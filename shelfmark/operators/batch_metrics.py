@@ -21,20 +21,19 @@ def batch_accuracy(
 
     The samples of each group ``by`` are batched in the order of ``sample_id``.
     """
-    top_level = outcomes.select(
-        *by,
-        sample_id,
-        predicted_at(1).alias("level1_pred"),
-        target_at(1).alias("level1_target"),
-        "right_depth",
-    )
+    needed = outcomes.select(*by, sample_id, predicted_at(1), target_at(1), "right_depth")
+    return accuracy_of_batches(assign_batches(needed, sample_id, by, size), sample_id, by)
+
+
+def accuracy_of_batches(outcomes: DataFrame, sample_id: str, by: Sequence[str] = ()) -> DataFrame:
+    """As ``batch_accuracy``, for outcomes that have their ``batch_no`` already."""
     batch = Window.partitionBy(*by, "batch_no")
-    return assign_batches(top_level, sample_id, by, size).select(
+    return outcomes.select(
         *by,
         sample_id,
         "batch_no",
-        "level1_pred",
-        "level1_target",
+        predicted_at(1).alias("level1_pred"),
+        target_at(1).alias("level1_target"),
         *[accuracy(depth).over(batch).alias(f"level{depth}_accuracy") for depth in LEVELS],
     )
 

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.bounded import broadcast_if_small
 from shelfmark.conventions import BATCH_SIZE, LEVEL_COLUMNS
 from shelfmark.functions.levels import level_array
 from shelfmark.functions.vectors import one_hot
+from shelfmark.operators.joins import lookup_join
 from shelfmark.operators.ranking import number_rows
 
 
@@ -21,10 +23,15 @@ def assign_batches(
     ).drop("_rank")
 
 
-def with_batch_rows(batched: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Add ``batch_rows``, the size of each row's batch."""
-    batch = Window.partitionBy(*within, "batch_no")
-    return batched.withColumn("batch_rows", F.count("*").over(batch).cast("int"))
+def with_batch_rows(
+    batched: DataFrame, within: Sequence[str] = (), size: int = BATCH_SIZE
+) -> DataFrame:
+    """Add ``batch_rows``, the size of each row's batch, which follows from its group's total."""
+    group = F.struct(F.lit(0), *within).alias("_group")
+    totals = broadcast_if_small(batched.groupBy(group).agg(F.count("*").alias("_total")))
+    batch_rows = F.least(F.col("_total") - F.col("batch_no") * size, F.lit(size)).cast("int")
+    sized = lookup_join(batched.select("*", group), totals, ["_group"])
+    return sized.select(*batched.columns, batch_rows.alias("batch_rows"))
 
 
 def pack_batches(tokenized: DataFrame, level_sizes: Sequence[int]) -> DataFrame:

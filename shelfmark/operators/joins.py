@@ -65,7 +65,7 @@ def fan_out_join(
 
 
 def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with one of the distinct ``keys`` in all columns, nulls being equal."""
+    """The rows that agree with one of the ``keys`` in all columns, nulls being equal."""
     return _by_key(rows, keys, "left_semi")
 
 

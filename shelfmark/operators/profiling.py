@@ -5,9 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.cleaning import DUPLICATE_KEY, is_complete, trusted_records
+from shelfmark.operators.cleaning import DUPLICATE_KEY, is_complete, training_records
 from shelfmark.operators.splits import HOLDOUT_SHARE
-from shelfmark.operators.trusted import trusted_labels
+from shelfmark.operators.trusted import LABEL_KEY, trusted_labels
 from shelfmark.operators.variants import (
     add_misreadings,
     clean_variants,
@@ -79,15 +79,14 @@ def approx_label_profile(sightings: DataFrame) -> DataFrame:
 def stage_counts(sightings: DataFrame, reviews: DataFrame, mappings: DataFrame) -> DataFrame:
     """The ``row_count`` after each stage of the preparation, by ``stage_name``."""
     extracted_variants = variant_extract(mappings)
-    records, variants = run_together(
+    extract, variants = run_together(
         sightings.sparkSession,
-        lambda: materialize(trusted_records(sightings, reviews)),
+        lambda: materialize(trusted_labels(sightings, reviews).select(LABEL_KEY)),
         lambda: materialize(clean_variants(extracted_variants)),
     )
-    labels_per_key = (
-        trusted_labels(sightings, reviews)
-        .groupBy(*DUPLICATE_KEY)
-        .agg(F.count("*").alias("labels"), F.count_if(is_complete()).alias("complete_labels"))
+    records = materialize(training_records(extract))
+    labels_per_key = extract.groupBy(*DUPLICATE_KEY).agg(
+        F.count("*").alias("labels"), F.count_if(is_complete()).alias("complete_labels")
     )
 
     rows, categories = F.count("*"), F.count_distinct("category")

@@ -79,9 +79,9 @@ def with_known_ancestor(rows: DataFrame, nodes: DataFrame, code: str) -> DataFra
     matched = rows
     for level in LEVELS:
         node = F.struct("code", "breadcrumb").alias(f"_node_{level}")
-        matched = matched.withColumn("_prefix", prefix(F.col(code), level)).join(
-            known.select(F.col("code").alias("_prefix"), node), "_prefix", "left"
-        )
+        by_code = known.select(F.col("code").alias("_prefix"), node)
+        matched = matched.withColumn("_prefix", prefix(F.col(code), level))
+        matched = lookup_join(matched, by_code, ["_prefix"])
     deepest = F.coalesce(*[f"_node_{level}" for level in reversed(LEVELS)])
     return matched.select(
         *rows.columns,

@@ -14,6 +14,7 @@ from shelfmark.conventions import DEPTH, LEVEL_COLUMNS, LEVELS, TRAIN, UNKNOWN,
 from shelfmark.functions.codes import class_at, segments
 from shelfmark.functions.levels import leading_true, level_array, level_rows
 from shelfmark.functions.vectors import multi_hot, one_hot
+from shelfmark.operators.joins import lookup_join
 
 CLASS_KEY = ["level_no", "cat"]
 
@@ -90,17 +91,27 @@ def encode_categories(rows: DataFrame, vocabulary: DataFrame, ids: str = "class_
     A segment that the vocabulary lacks gives null; it never counts as UNKNOWN. Level and segment
     are looked up as one string, so that the five joins share one broadcast.
     """
-    lookup = broadcast_if_small(
-        vocabulary.select(F.concat_ws(":", *CLASS_KEY).alias("_class"), F.col(ids).cast("int"))
+    lookup = broadcast_if_small(vocabulary).select(
+        F.concat_ws(":", *CLASS_KEY).alias("_class"), F.col(ids).cast("int")
     )
     encoded = rows
     for level, name in zip(LEVELS, LEVEL_COLUMNS):
         wanted = F.concat_ws(":", F.lit(level), class_at(F.col("category"), level))
         encoded = encoded.withColumn("_class", wanted)
-        encoded = encoded.join(lookup.withColumnRenamed(ids, name), "_class", "left")
+        encoded = lookup_join(encoded, lookup.withColumnRenamed(ids, name), ["_class"])
     return encoded.select(*rows.columns, *LEVEL_COLUMNS)
 
 
+def encode_by_category(rows: DataFrame, categories: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """As ``encode_categories``, with one lookup per row, given the rows' distinct ``categories``.
+
+    If ``compute_once`` found those small enough to keep in memory, their ids are broadcast.
+    """
+    ids = encode_categories(categories.select("category"), vocabulary)
+    ids = F.broadcast(ids) if categories.isLocal() else ids
+    return lookup_join(rows, ids, ["category"]).select(*rows.columns, *LEVEL_COLUMNS)
+
+
 def mark_unencodable(encoded: DataFrame) -> DataFrame:
     """Add ``missing_level``, the first level without an id, and clear all ids of such rows."""
     found = leading_true(F.col(name).isNotNull() for name in LEVEL_COLUMNS)

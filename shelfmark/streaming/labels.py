@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.bounded import broadcast_if_small
+from shelfmark.bounded import broadcast_if_small, hint_if_small
 from shelfmark.conventions import UNKNOWN
 from shelfmark.functions.codes import class_at, is_whole_code
 from shelfmark.functions.levels import level_rows
@@ -48,7 +48,7 @@ def maintain_trusted_labels(
     def merge(totals: DataFrame, delivery_no: int) -> None:
         # A stream's own session cannot adapt its joins, so the changed totals leave it first.
         changed = materialize(totals, spark)
-        relevant = having_key(open_counts, changed.select(*trusted.TEXT_KEY).distinct())
+        relevant = having_key(open_counts, hint_if_small(changed.select(*trusted.TEXT_KEY)))
         labels = trusted.with_open_reviews(changed, relevant).where(~trusted.awaits_review())
         table.commit(labels.withColumns(trusted.extract_columns()), version=delivery_no)
 
@@ -108,7 +108,6 @@ def watch_new_segments(
         sightings.where(is_whole_code(code))
         .select(classes, code, "seen_at")
         .where(F.col("cat") != UNKNOWN)
-        .join(broadcast_if_small(vocabulary.select(*CLASS_KEY)), CLASS_KEY, "left_anti")
         .groupBy(*CLASS_KEY)
         .agg(
             F.count("*").alias("row_count"),
@@ -117,4 +116,10 @@ def watch_new_segments(
             F.min(code).alias("least_code"),
         )
     )
-    return keep_current(table, segments, interval)
+    known = broadcast_if_small(vocabulary.select(*CLASS_KEY))
+
+    # The join comes after the aggregation, where a frequent segment is one row like any other.
+    def merge(seen: DataFrame, delivery_no: int) -> None:
+        upsert(table, seen.join(known, CLASS_KEY, "left_anti"), delivery_no)
+
+    return keep_current(table, segments, interval, merge)

@@ -62,7 +62,8 @@ def test_a_file_without_a_needed_heading_is_refused(spark, tmp_path):
 
 def test_the_first_misreading_in_file_order_reaches_the_data_set(spark, tmp_path):
     (tmp_path / "verified_ocrs.csv").write_text(VERIFIED)
-    (tmp_path / "fuzzy_mappings.csv").write_text("Id,Read,MeantId,Meant\n1,5AL,8,SAL\n1,P4N,9,PAN\n")
+    misreadings = "Id,Read,MeantId,Meant\n1,5AL,8,SAL\n1,P4N,9,PAN\n"
+    (tmp_path / "fuzzy_mappings.csv").write_text(misreadings)
     folders = DatasetFolders(f"{tmp_path}/train", f"{tmp_path}/validation")
     build_dataset(
         spark,

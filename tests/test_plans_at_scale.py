@@ -72,8 +72,8 @@ def test_a_key_that_multiplies_is_spread_over_all_tasks(spark):
 
 
 def test_a_text_with_few_misreadings_and_many_categories_is_spread_too(spark):
-    categories = spark.range(3000).select(F.lit("PAN").alias("key"), F.col("id").alias("label"))
-    misreadings = spark.range(5).select(F.lit("PAN").alias("key"), "id")
+    categories = frame(spark, "key string, label int", [("PAN", label) for label in range(3000)])
+    misreadings = frame(spark, "key string, id int", [("PAN", number) for number in range(5)])
     with settings(spark, NO_BROADCASTS):
         joined = fan_out_join(categories, misreadings, ["key"], rows_per_slice=100)
         per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]

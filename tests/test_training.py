@@ -129,7 +129,7 @@ def test_a_tracked_run_logs_every_batch_and_learns(data_dir, result_of):
 
 def test_a_runs_own_logs_give_its_history(spark, odd_dir, tmp_path):
     tables = [read_table(spark, odd_dir, name) for name in ("labelled_samples", "saved_labels")]
-    settings = {"learning_rate": 0.02, "epochs": 1, "batch_size": 7, "measured_sets": ["validation"]}
+    settings = {"learning_rate": 0.02, "epochs": 1, "batch_size": 7, "measured_sets": SETS[1:]}
     run, logs = train_tracked(*tables, str(tmp_path), "a", f"{tmp_path}/all", run_id=5, **settings)
 
     assert {*rows_of(logs, "epoch_no", "learning_rate")} == {(0, 0.02), (1, 0.0002)}
