@@ -1,16 +1,18 @@
 """A self-join on the Jaccard similarity of word shingles, with Bayesian pruning of candidates.
 
 1. Every text gets a MinHash signature. Texts with equal shingle sets collapse into one.
-2. Bands of the signatures sort the texts into buckets. A large bucket is cut into blocks, and each
-   pair of blocks is a tile, so a task's work is bounded however many texts are alike.
+2. Bands of the signatures sort the texts into buckets, and a crowded bucket is cut into tiles, so a
+   task's work is bounded however many texts are alike.
 3. In each tile, signatures are compared step by step and hopeless pairs are dropped.
 4. Only texts with a surviving pair are shingled again, and their pairs are verified exactly.
 5. A tile reports a count of links and one spanning edge per text. Pairs never become rows, unless
    they are asked for.
+
+Jaccard distance obeys the triangle inequality. So the texts of a crowd that lie within half the
+allowed distance of its centre are all linked. That clique is counted without visiting its pairs.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -20,19 +22,18 @@ from pyspark.sql import functions as F
 from shelfmark.bounded import measure
 from shelfmark.llm import minhash
 from shelfmark.llm.arrays import list_array, offsets_of
-from shelfmark.llm.components import component_roots, local_roots
+from shelfmark.llm.components import component_roots
 from shelfmark.llm.minhash import Similarity
-from shelfmark.llm.words import map_texts, utf8_bytes
+from shelfmark.llm.tiles import Tile, in_many_tiles, in_one_tile, map_tiles
+from shelfmark.llm.words import map_texts
 from shelfmark.operators.joins import lookup_join
-from shelfmark.workspace import materialize
+from shelfmark.workspace import materialize, materialize_observed
 
 TEXTS_PER_BLOCK = 1_024
 SHINGLES_PER_BLOCK = 500_000
-_ROWS_PER_BATCH = 50_000
-_BAND_SHIFT = 48
-_TILE = ["bucket", "left_block", "right_block"]
 _SKETCH = "struct<digest:binary,size:bigint,signature:binary>"
 _SHINGLES = "struct<digest:binary,shingles:array<bigint>>"
+_PLACED = "bucket bigint, left_block int, right_block int, doc_id bigint, block int"
 
 
 class JaccardJoin:
@@ -70,16 +71,20 @@ class JaccardJoin:
             .groupBy("digest", "size", "signature")
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         )
-        self._candidates = materialize(self._pruned(self._tiled(texts_per_block)))
+        self._members, found = materialize_observed(
+            self._in_shared_buckets(texts_per_block), crowded=F.count_if("is_crowded")
+        )
+        self._has_crowds = found["crowded"] > 0
 
     def classes(self) -> DataFrame:
         """Per ``doc_id``: ``class_id``, the least id that links lead to, and ``n_links``.
 
         ``n_links`` counts the other documents that are similar enough, copies included.
         """
-        reports = materialize(
-            self._verified(_link_counts, "doc_id bigint, root bigint, links bigint")
-        )
+        cliques = self._cliques() if self._has_crowds else None
+        schema = "doc_id bigint, root bigint, links bigint"
+        reports = self._verified(Tile.link_counts, schema, cliques)
+        reports = materialize(reports if cliques is None else reports.union(cliques))
         roots = component_roots(
             reports.where(F.col("root") != F.col("doc_id")).selectExpr("doc_id AS node", "root")
         )
@@ -101,7 +106,7 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Each link between two representatives: ``left_id`` < ``right_id``, and ``jaccard``."""
-        return self._verified(_link_pairs, "left_id bigint, right_id bigint, jaccard double")
+        return self._verified(Tile.link_pairs, "left_id bigint, right_id bigint, jaccard double")
 
     def representatives(self) -> DataFrame:
         """Per ``doc_id``: the ``representative``, the least id with the same set of shingles."""
@@ -123,150 +128,99 @@ class JaccardJoin:
         )
         return kept.select("row.*").union(self._documents.where(F.col("doc_id").isNull()))
 
-    def _tiled(self, texts_per_block: int) -> DataFrame:
-        """A row for each text in each tile of each bucket that it shares with another text."""
-        width = self._similarity.band_width
+    def _in_shared_buckets(self, texts_per_block: int) -> DataFrame:
+        """Each text's buckets that hold another text too, and its ``load`` on a block."""
+        width, bands = self._similarity.band_width, self._similarity.bands
 
         def bucket(band: int) -> Column:
             values = F.xxhash64(F.substring("signature", band * width + 1, width))
-            return F.shiftrightunsigned(values, 64 - _BAND_SHIFT) + (band << _BAND_SHIFT)
+            return F.shiftrightunsigned(values, 16) * bands + band
 
-        every_bucket = F.array(*map(bucket, range(self._similarity.bands)))
-        members = self._distinct.select("doc_id", "size", F.explode(every_bucket).alias("bucket"))
-        blocks = F.greatest(F.count("*") / texts_per_block, F.sum("size") / SHINGLES_PER_BLOCK)
+        load = F.greatest(F.lit(1 / texts_per_block), F.col("size") / SHINGLES_PER_BLOCK)
+        members = self._distinct.select(
+            "doc_id",
+            F.least(load, F.lit(1.0)).alias("load"),
+            F.explode(F.array(*map(bucket, range(bands)))).alias("bucket"),
+        )
         shared = (
             members.groupBy("bucket")
             .agg(
                 F.count("*").alias("texts"),
-                F.ceil(blocks).cast("int").alias("blocks"),
+                (F.sum("load") > 1).alias("is_crowded"),
                 F.min("doc_id").alias("least"),
                 F.bit_xor(F.xxhash64("doc_id")).alias("roster"),
             )
             .where(F.col("texts") > 1)
             # Of buckets with the same members, only the first can hold a pair's first meeting.
-            .groupBy("texts", "blocks", "least", "roster")
-            .agg(F.min("bucket").alias("bucket"))
-            .select("bucket", "blocks")
-        )
-        block = F.pmod(F.xxhash64("doc_id", "bucket"), F.col("blocks")).cast("int")
-        return (
-            lookup_join(members.drop("size"), measure(shared).for_join(), ["bucket"], "inner")
-            .join(self._distinct.select("doc_id", "signature"), "doc_id")
-            .withColumn("block", block)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .withColumn("left_block", F.least("block", "other"))
-            .withColumn("right_block", F.greatest("block", "other"))
-            .select(*_TILE, "doc_id", "block", "signature")
+            .groupBy("texts", "is_crowded", "least", "roster")
+            .agg(F.min_by("bucket", F.col("bucket") % bands).alias("bucket"))
+            .select("bucket", "is_crowded")
         )
+        return lookup_join(members, measure(shared).for_join(), ["bucket"], "inner")
 
-    def _pruned(self, members: DataFrame) -> DataFrame:
-        """The members of each tile that have a pair worth verifying."""
-        schema = "bucket bigint, left_block int, right_block int, doc_id bigint, block int"
-        return _map_tiles(members, self._similarity, _paired_members, schema)
+    def _cliques(self) -> DataFrame:
+        """For texts near the centre of a crowd: their clique's least id, and their links in it.
 
-    def _verified(self, report: Callable[["_Tile"], dict], schema: str) -> DataFrame:
-        """Bring the candidates' shingles to their tiles, and ``report`` on each tile."""
+        A text's centre is that of its bucket mates which lies in the most crowded buckets.
+        """
+        crowd = self._members.where("is_crowded").select("doc_id", "bucket")
+        merit = F.struct(F.count("*").over(Window.partitionBy("doc_id")), "doc_id")
+        rated = crowd.withColumn("merit", merit)
+        leaders = rated.groupBy("bucket").agg(F.max("merit").alias("best"))
+        centres = materialize(
+            lookup_join(crowd, measure(leaders).for_join(), ["bucket"])
+            .groupBy("doc_id")
+            .agg(F.max("best")["doc_id"].alias("centre"))
+        )
+        sets = materialize(self._sets(centres))
+        central = sets.toDF("centre", "central").join(centres.select("centre").distinct(), "centre")
+        jaccard = F.size(F.array_intersect("shingles", "central")) / F.size(
+            F.array_union("shingles", "central")
+        )
+        near = materialize(
+            lookup_join(centres.join(sets, "doc_id"), measure(central).for_join(), ["centre"])
+            .where(jaccard > (1 + self._similarity.threshold) / 2)
+            .join(self._distinct, "doc_id")
+            .select("doc_id", "centre", "copies")
+        )
+        totals = near.groupBy("centre").agg(
+            F.min("doc_id").alias("root"), F.sum("copies").alias("documents")
+        )
+        links = (F.col("documents") - F.col("copies")).alias("links")
+        counted = lookup_join(near, measure(totals).for_join(), ["centre"])
+        return counted.select("doc_id", "root", links)
+
+    def _verified(
+        self, report: Callable[[Tile], dict], schema: str, cliques: DataFrame | None = None
+    ) -> DataFrame:
+        """Prune the pairs outside ``cliques``, fetch the survivors' shingles, and ``report``."""
+        texts = self._distinct.select("doc_id", "signature", "copies")
+        if cliques is None:
+            texts = texts.withColumn("clique", F.col("doc_id"))
+        else:
+            clique = F.coalesce("root", "doc_id").alias("clique")
+            texts = texts.join(cliques, "doc_id", "left").select(*texts.columns, clique)
+
+        placed = in_one_tile(self._members.where(~F.col("is_crowded")))
+        if self._has_crowds:
+            crowd = self._members.where("is_crowded").join(texts, "doc_id")
+            placed = placed.unionByName(in_many_tiles(crowd))
+        signed = placed.join(texts, "doc_id")
+        candidates = materialize(map_tiles(signed, self._similarity, Tile.paired_members, _PLACED))
+        members = candidates.join(texts, "doc_id").join(self._sets(candidates), "doc_id")
+        return map_tiles(members, self._similarity, report, schema)
+
+    def _sets(self, wanted: DataFrame) -> DataFrame:
+        """The ``shingles`` of each wanted ``doc_id``, from the text that gave its signature."""
         similarity = self._similarity
-        wanted = measure(self._candidates.select("doc_id").distinct()).for_join()
         found = map_texts(lambda texts: _shingles(texts, similarity), F.col("text"), _SHINGLES)
-        sets = (
-            self._texts.join(wanted, "doc_id", "left_semi")
+        ids = measure(wanted.select("doc_id").distinct()).for_join()
+        return (
+            self._texts.join(ids, "doc_id", "left_semi")
             .select("doc_id", found.alias("found"))
-            .select("doc_id", "found.*")
-            .dropDuplicates(["doc_id", "digest"])
+            .groupBy("doc_id")
+            .agg(F.max("found")["shingles"].alias("shingles"))
         )
-        members = self._candidates.join(self._distinct, "doc_id").join(sets, ["doc_id", "digest"])
-        members = members.select(*_TILE, "doc_id", "block", "signature", "copies", "shingles")
-        return _map_tiles(members, similarity, report, schema)
-
-
-@dataclass(frozen=True)
-class _Tile:
-    """The members of one tile, by id, and their pairs that survive pruning."""
-
-    key: dict
-    members: pa.StructArray
-    left: np.ndarray
-    right: np.ndarray
-    threshold: float
-
-    def column(self, name: str) -> np.ndarray:
-        return self.members.field(name).to_numpy()
-
-    def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The pairs that are similar enough, and their exact similarity."""
-        sets = self.members.field("shingles")
-        sizes, shingles = sets.value_lengths().to_numpy(), sets.flatten().to_numpy()
-        jaccard = minhash.jaccard(sizes, shingles, self.left, self.right)
-        is_link = jaccard >= self.threshold
-        return self.left[is_link], self.right[is_link], jaccard[is_link]
-
-
-def _map_tiles(
-    members: DataFrame, similarity: Similarity, report: Callable[[_Tile], dict], schema: str
-) -> DataFrame:
-    """Gather each tile, prune its pairs, and return the columns that ``report`` makes of it."""
-
-    def reports(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            for key, group in zip(batch.select(_TILE).to_pylist(), batch["members"]):
-                group = group.values
-                signed = utf8_bytes(group.field("signature"))[0].reshape(len(group), -1)
-                block, band = group.field("block").to_numpy(), key["bucket"] >> _BAND_SHIFT
-                sides = block == key["left_block"], block == key["right_block"]
-                pairs = minhash.first_meetings(signed, *sides, band, similarity.band_width)
-                left, right = minhash.prune(signed, *pairs, similarity)
-                if len(left):
-                    yield report(_Tile(key, group, left, right, similarity.threshold))
-
-    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, rows = [], 0
-        for columns in reports(batches):
-            pending.append(pa.record_batch(columns))
-            rows += pending[-1].num_rows + 1
-            if rows >= _ROWS_PER_BATCH:
-                yield pa.concat_batches(pending)
-                pending, rows = [], 0
-        if pending:
-            yield pa.concat_batches(pending)
-
-    member = F.struct(*[name for name in members.columns if name not in _TILE])
-    # A tile is far more work than its bytes suggest, so partitions must not be merged by size.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = members.repartition(tasks, *_TILE).groupBy(*_TILE)
-    tiles = tiles.agg(F.sort_array(F.collect_list(member)).alias("members"))
-    return tiles.mapInArrow(in_batches, schema)
-
-
-def _paired_members(tile: _Tile) -> dict:
-    is_paired = np.zeros(len(tile.members), bool)
-    is_paired[tile.left] = is_paired[tile.right] = True
-    rows = np.count_nonzero(is_paired)
-    return {
-        "bucket": np.full(rows, tile.key["bucket"], np.int64),
-        "left_block": np.full(rows, tile.key["left_block"], np.int32),
-        "right_block": np.full(rows, tile.key["right_block"], np.int32),
-        "doc_id": tile.column("doc_id")[is_paired],
-        "block": tile.column("block")[is_paired],
-    }
-
-
-def _link_counts(tile: _Tile) -> dict:
-    left, right, _ = tile.links()
-    ids, copies = tile.column("doc_id"), tile.column("copies")
-    links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
-    roots, linked = local_roots(len(ids), left, right), links > 0
-    return {
-        "doc_id": ids[linked],
-        "root": ids[roots[linked]],
-        "links": links[linked].astype(np.int64),
-    }
-
-
-def _link_pairs(tile: _Tile) -> dict:
-    left, right, jaccard = tile.links()
-    left_ids, right_ids = np.sort(tile.column("doc_id")[np.stack([left, right])], axis=0)
-    return {"left_id": left_ids, "right_id": right_ids, "jaccard": jaccard}
 
 
 def _sketches(texts: pa.Array, similarity: Similarity) -> pa.StructArray:

@@ -8,9 +8,10 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmark import bounded
-from shelfmark.llm import minhash, queries
+from shelfmark.llm import jaccard_join, minhash, queries
 from shelfmark.llm.components import component_roots, local_roots
 from shelfmark.llm.jaccard_join import JaccardJoin
 from shelfmark.llm.minhash import Similarity
@@ -77,6 +78,20 @@ def test_a_crowd_of_near_copies_in_small_tiles_and_without_broadcasts(spark, mon
     assert_close(rows_of(join.links()), [link for link in links if {*link[:2]} <= named])
 
 
+def test_a_tight_crowd_is_counted_without_visiting_its_pairs(spark, monkeypatch):
+    rows_in_tiles = []
+
+    def counting(members, *arguments, map_tiles=jaccard_join.map_tiles):
+        rows_in_tiles.append(members.count())
+        return map_tiles(members, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "map_tiles", counting)
+    text = F.concat_ws(" ", F.lit(prose(1, 120)), "id").alias("text")
+    classes = JaccardJoin(spark.range(20_000).select(F.col("id").alias("doc_id"), text)).classes()
+    assert rows_of(classes.groupBy("class_id", "n_links").count()) == [(0, 19_999, 20_000)]
+    assert max(rows_in_tiles) < 5 * 20_000
+
+
 def test_one_row_of_each_class_stays(spark):
     first, second = prose(1, 100), prose(2, 100)
     rows = [(5, first), (3, f"{first} end"), (3, f"{first} end"), (7, second), (8, None), (9, None)]
