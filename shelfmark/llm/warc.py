@@ -33,7 +33,7 @@ from shelfmark.bounded import measure
 from shelfmark.llm import warc_format
 from shelfmark.llm.warc_format import MalformedArchiveError
 from shelfmark.operators.joins import lookup_join
-from shelfmark.sources.files import hadoop_path
+from shelfmark.sources.files import hadoop_path, list_names
 from shelfmark.workspace import materialize
 
 ARCHIVE_BYTES = 2**30
@@ -81,8 +81,10 @@ def write_archives(
 
     A null id is less than any other, and rows that tie for the largest are all responses. A null
     URL is written as ``about:blank``, and characters that a URI cannot hold are percent-encoded.
-    Other columns are ignored. No rows give no archives.
+    Other columns are ignored. No rows give no archives, and a folder that has files is refused.
     """
+    if list_names(pages.sparkSession, folder):
+        raise FileExistsError(f"{folder} is not empty")
     folder = _made_folder(pages.sparkSession, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -100,7 +102,9 @@ def write_archives(
                 archive.write(stream.flush())
             yield pa.RecordBatch.from_pylist([{"path": path, "records": written}], _FILES)
 
+    # In a fixed order, a task that is run again writes the very same files.
     captures = _with_revisits(pages, min_revisit_bytes)
+    captures = captures.sortWithinPartitions("page_id", "content", "url")
     return materialize(captures.mapInArrow(write, from_arrow_schema(_FILES)))
 
 

@@ -52,6 +52,8 @@ def test_odd_pages_read_back(spark, tmp_path, monkeypatch, min_bytes, broadcast_
 
     options = {"min_revisit_bytes": min_bytes, "archive_bytes": 1500}
     archives = warc.write_archives(pages, f"{tmp_path}/whole", **options)
+    with pytest.raises(FileExistsError):
+        warc.write_archives(pages, f"{tmp_path}/whole")
     normalised = warc.normalise_archives(archives, seekable)
     assert sum(records for _, records in normalised.collect()) == len(rows)
     records = warc.read_records(warc.read_index(spark, seekable), seekable)
