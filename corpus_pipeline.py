@@ -3,7 +3,9 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the labels and
 the benchmark, and works on all that the stage before it kept. All but the last return the columns
 of their input unchanged, whatever those are called. Null and empty texts are clean, have no copies
-and no size; very long ones are read whole; and no rows give no rows.
+and no size; very long ones are read whole; and no rows give no rows. A row without an id is never
+taken for a copy, and a null source is a source. Repeated rows share their fate in every stage but
+the second, which keeps one of them. Values that tie with a threshold count as reaching it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
