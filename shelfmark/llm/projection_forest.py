@@ -22,7 +22,7 @@ class ForestShape:
 
     trees: int = 16
     leaf_size: int = 64
-    target_recall: float = 0.96
+    target_recall: float = 0.99
     tuned_for: int = 10
 
 
