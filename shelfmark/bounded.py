@@ -65,7 +65,10 @@ def hint_if_small(stored: DataFrame) -> DataFrame:
 def _in_memory_or_stored(table: DataFrame) -> tuple[DataFrame, bool]:
     """The rows leave the executors only if they pass the check; a cache spares a second run."""
     if table.isLocal():
-        return table, True
+        # Its rows are in this process already, so measuring them takes no job.
+        sizes = [size for (size,) in table.select(_row_bytes(table)).collect()]
+        is_small = len(sizes) <= BROADCAST_ROWS and sum(sizes) <= BROADCAST_BYTES
+        return table if is_small else materialize(table), is_small
     all_if_few = F.when(_fits(table), F.collect_list(F.struct("*")))
     cached_here = not table.is_cached
     table.persist()
@@ -85,10 +88,14 @@ def _fits(table: DataFrame) -> Column:
 
 
 def _total_bytes(table: DataFrame) -> Column:
+    return F.coalesce(F.sum(_row_bytes(table)), F.lit(0))
+
+
+def _row_bytes(table: DataFrame) -> Column:
     widths = [
         F.lit(8)
         if isinstance(field.dataType, NumericType)
         else F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
         for field in table.schema
     ]
-    return F.coalesce(F.sum(sum(widths, F.lit(0).cast("bigint"))), F.lit(0))
+    return sum(widths, F.lit(0).cast("bigint"))
