@@ -65,6 +65,8 @@ def number_rows(
         (in_earlier_ranges(F.col("_rows")) - F.col("_first_tick") + start).alias(name),
         *[in_earlier_ranges(F.col(total)).alias(total) for total in totals],
     )
+    # Without groups there is one offset per partition, so their size needs no check.
+    offsets = broadcast_if_small(offsets) if within else F.broadcast(offsets)
 
     rows_so_far = (
         Window.partitionBy(*within, "_range")
@@ -73,7 +75,7 @@ def number_rows(
     )
     return (
         placed.select("*", run)
-        .join(broadcast_if_small(offsets), "_run")
+        .join(offsets, "_run")
         .select(
             *rows.columns,
             (F.col(name) + F.col("_tick")).alias(name),
