@@ -62,6 +62,11 @@ def hint_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if is_small else stored
 
 
+def one_task_if_in_memory(table: DataFrame) -> DataFrame:
+    """A table that ``compute_once`` found small as one partition, on which no step shuffles."""
+    return table.coalesce(1) if table.isLocal() else table
+
+
 def _in_memory_or_stored(table: DataFrame) -> tuple[DataFrame, bool]:
     """The rows leave the executors only if they pass the check; a cache spares a second run."""
     if table.isLocal():

@@ -7,6 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.bounded import one_task_if_in_memory
 from shelfmark.conventions import SEED, TRAIN, UNSEEN, VALIDATION
 from shelfmark.operators.cleaning import RECORD_KEY
 from shelfmark.operators.sampling import Draw, draw
@@ -28,7 +29,7 @@ def validation_size(units: int, share: float = VALIDATION_SHARE) -> int:
 
 def draw_holdout(categories: DataFrame, *, share: float = HOLDOUT_SHARE, seed: int = SEED) -> Draw:
     """Draw the codes to keep out of training from a table with one row per ``category``."""
-    codes = categories.select("category")
+    codes = one_task_if_in_memory(categories).select("category")
     return draw(codes, lambda count: holdout_size(count, share), seed, "holdout")
 
 

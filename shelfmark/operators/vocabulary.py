@@ -6,10 +6,10 @@ through all levels, and ``class_id`` starts from 0 in each level.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from shelfmark.bounded import broadcast_if_small, compute_once
+from shelfmark.bounded import compute_once, one_task_if_in_memory
 from shelfmark.conventions import DEPTH, LEVEL_COLUMNS, LEVELS, TRAIN, UNKNOWN, UNSEEN, VALIDATION
 from shelfmark.functions.codes import class_at, segments
 from shelfmark.functions.levels import leading_true, level_array, level_rows
@@ -17,6 +17,8 @@ from shelfmark.functions.vectors import multi_hot, one_hot
 from shelfmark.operators.joins import lookup_join
 
 CLASS_KEY = ["level_no", "cat"]
+# Spark searches a constant map from its start, so only so many classes are looked up without joins.
+MAX_INLINE_CLASSES = 1_000
 
 
 def split_levels(rows: DataFrame, code: str = "category_code") -> DataFrame:
@@ -35,13 +37,14 @@ def category_counts(records: DataFrame) -> DataFrame:
 def class_counts(categories: DataFrame) -> DataFrame:
     """The ``record_count`` of each class of the ``category_counts``; UNKNOWN is always there."""
     code, count = F.col("category"), F.col("record_count")
-    used = categories.select(
+    used = one_task_if_in_memory(categories).select(
         level_rows("level_no", lambda level: {"cat": class_at(code, level)}), count
     )
     unknown = categories.sparkSession.range(1, DEPTH + 1, numPartitions=1).select(
         F.col("id").cast("int"), F.lit(UNKNOWN), F.lit(0)
     )
-    return used.union(unknown).groupBy(*CLASS_KEY).agg(F.sum(count).alias("record_count"))
+    classes = used.union(unknown.coalesce(1))
+    return classes.groupBy(*CLASS_KEY).agg(F.sum(count).alias("record_count"))
 
 
 def level_layout(classes: DataFrame) -> DataFrame:
@@ -88,12 +91,18 @@ def build_vocabulary(categories: DataFrame) -> DataFrame:
 def encode_categories(rows: DataFrame, vocabulary: DataFrame, ids: str = "class_id") -> DataFrame:
     """Add ``level_1`` to ``level_5``: the vocabulary's ``ids`` for each row's ``category``.
 
-    A segment that the vocabulary lacks gives null; it never counts as UNKNOWN. Level and segment
-    are looked up as one string, so that the five joins share one broadcast.
+    A segment that the vocabulary lacks gives null; it never counts as UNKNOWN. A short vocabulary
+    becomes a constant map per level. In a longer one, level and segment are looked up as one
+    string, so that the five joins share one broadcast.
     """
-    lookup = broadcast_if_small(vocabulary).select(
-        F.concat_ws(":", *CLASS_KEY).alias("_class"), F.col(ids).cast("int")
-    )
+    vocabulary = compute_once(vocabulary)
+    if vocabulary.isLocal():
+        classes = vocabulary.select(*CLASS_KEY, ids).take(MAX_INLINE_CLASSES + 1)
+        if len(classes) <= MAX_INLINE_CLASSES:
+            return rows.withColumns({f"level_{level}": _id_at(level, classes) for level in LEVELS})
+        vocabulary = F.broadcast(vocabulary)
+
+    lookup = vocabulary.select(F.concat_ws(":", *CLASS_KEY).alias("_class"), F.col(ids).cast("int"))
     encoded = rows
     for level, name in zip(LEVELS, LEVEL_COLUMNS):
         wanted = F.concat_ws(":", F.lit(level), class_at(F.col("category"), level))
@@ -102,12 +111,21 @@ def encode_categories(rows: DataFrame, vocabulary: DataFrame, ids: str = "class_
     return encoded.select(*rows.columns, *LEVEL_COLUMNS)
 
 
+def _id_at(level: int, classes: Sequence[Row]) -> Column:
+    """The id of a ``category`` at one level, given rows of level, segment and id."""
+    ids = {cat: number for level_no, cat, number in classes if level_no == level and cat}
+    by_segment = F.map_from_arrays(
+        F.lit(list(ids)).cast("array<string>"), F.lit(list(ids.values())).cast("array<int>")
+    )
+    return F.try_element_at(by_segment, class_at(F.col("category"), level))
+
+
 def encode_by_category(rows: DataFrame, categories: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """As ``encode_categories``, with one lookup per row, given the rows' distinct ``categories``.
 
     If ``compute_once`` found those small enough to keep in memory, their ids are broadcast.
     """
-    ids = encode_categories(categories.select("category"), vocabulary)
+    ids = encode_categories(one_task_if_in_memory(categories).select("category"), vocabulary)
     ids = F.broadcast(ids) if categories.isLocal() else ids
     return lookup_join(rows, ids, ["category"]).select(*rows.columns, *LEVEL_COLUMNS)
 

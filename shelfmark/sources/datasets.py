@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfmark.bounded import one_task_if_in_memory
 from shelfmark.conventions import SPLITS, TRAIN
 from shelfmark.sources import schemas
 from shelfmark.sources.csv import read_csv, write_csv
@@ -63,7 +64,8 @@ class DatasetFolders:
 
 def write_vocabulary(vocabulary: DataFrame, path: str) -> None:
     """Store a label vocabulary in the order of its ids."""
-    write_csv(vocabulary.select("level_no", "cat", "label_id").orderBy("label_id"), path)
+    labels = one_task_if_in_memory(vocabulary).select("level_no", "cat", "label_id")
+    write_csv(labels.orderBy("label_id"), path)
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:
@@ -76,8 +78,8 @@ def write_category_list(categories: DataFrame, path: str) -> None:
 
     They are quoted if a reader could take the start of one for a file's byte order mark.
     """
-    codes = categories.select("category")
-    is_plain = codes.where(F.col("category").startswith("\ufeff")).isEmpty()
+    is_plain = categories.where(F.col("category").startswith("\ufeff")).isEmpty()
+    codes = one_task_if_in_memory(categories).select("category")
     write_csv(codes.orderBy("category"), path, header=False, quote_all=not is_plain)
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmark import bounded
+from shelfmark.operators import vocabulary
 from shelfmark.operators.cleaning import clean_extract
 from shelfmark.operators.joins import fan_out_join, lookup_join
 from shelfmark.operators.trusted import trusted_labels
@@ -112,6 +113,27 @@ def test_the_vocabulary_is_built_without_shuffling_texts(spark, data_dir):
     assert not re.search("(Aggregate|Exchange).*(ocr_value_verified|_text)|SortAggregate", plan)
 
 
+def test_categories_in_memory_give_their_vocabulary_without_a_shuffle(spark):
+    categories = frame(spark, "category string, record_count bigint", [("01", 2), ("0203", 1)])
+    assert "Exchange" not in final_plan(vocabulary.build_vocabulary(categories))
+
+
+@pytest.mark.parametrize(("inline_classes", "is_joined"), [(1_000, False), (0, True)])
+def test_short_and_long_vocabularies_encode_alike(spark, monkeypatch, inline_classes, is_joined):
+    monkeypatch.setattr(vocabulary, "MAX_INLINE_CLASSES", inline_classes)
+    classes = [(1, '"\\', 0), (1, "01", 1), (2, "🍋\n", 0), (2, "UNKNOWN", 1), (3, "UNKNOWN", 0)]
+    labels = frame(spark, "level_no int, cat string, class_id int", classes)
+    codes = frame(spark, "category string", [(None,), ('"\\',), ("0101",), *[("01🍋\n",)] * 2])
+    encoded = vocabulary.encode_categories(codes, labels)
+    assert ("Join" in final_plan(encoded)) == is_joined
+    assert rows_of(encoded) == [
+        (None, None, None, None, None, None),
+        ('"\\', 0, 1, 0, None, None),
+        ("0101", 1, None, 0, None, None),
+        *[("01🍋\n", 1, 0, 0, None, None)] * 2,
+    ]
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_dir):
     plan = final_plan(extraction.trusted_labels(spark, data_dir))
     assert "PushedFilters: [IsNotNull(category_code), IsNotNull(category_info_source)]" in plan
