@@ -51,6 +51,8 @@ def fan_out_join(
     )
     # A fixed number of partitions, as small inputs would otherwise be merged into few tasks again.
     tasks = int(few.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if hot_keys.isEmpty():
+        return few.repartition(tasks, *on).join(many.repartition(tasks, *on), list(on))
     key = [*on, "_few", "_many"]
 
     def on_grid(rows: DataFrame, own: str, other: str) -> DataFrame:
