@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.bounded import broadcast_if_small, hint_if_small
+from shelfmark.bounded import broadcast_if_small, hint_if_small, measure
 from shelfmark.conventions import UNKNOWN
 from shelfmark.functions.codes import class_at, is_whole_code
 from shelfmark.functions.levels import level_rows
@@ -39,16 +39,25 @@ _NEW_SEGMENTS = (
 def maintain_trusted_labels(
     sightings: DataFrame, reviews: DataFrame, folder: str, interval: str | None = None
 ) -> LiveTable:
-    """The verified extract of a stream of sightings, judged by a complete, static review log."""
+    """The verified extract of a stream of sightings, judged by a complete, static review log.
+
+    The log is counted once and kept in buckets, of which a delivery reads only those of its texts.
+    """
     spark = sightings.sparkSession
     table = KeyedTable(spark, f"{folder}/table", schemas.VERIFIED_EXTRACT, trusted.LABEL_KEY)
-    open_counts = materialize(trusted.open_review_counts(reviews))
+    counts = measure(trusted.open_review_counts(reviews))
+    text_hash = F.xxhash64(*[F.col(name).cast("bigint") for name in trusted.TEXT_KEY])
+    bucket = F.pmod(text_hash, F.lit(1 + counts.size // table.bucket_bytes))
+    dealt = counts.table.withColumn("_bucket", bucket).hint("rebalance", "_bucket")
+    open_counts = materialize(dealt, partition_by="_bucket")
 
     @scratch_scope()
     def merge(totals: DataFrame, delivery_no: int) -> None:
         # A stream's own session cannot adapt its joins, so the changed totals leave it first.
         changed = materialize(totals, spark)
-        relevant = having_key(open_counts, hint_if_small(changed.select(*trusted.TEXT_KEY)))
+        (touched,) = changed.agg(F.collect_set(bucket)).first()
+        nearby = open_counts.where(F.col("_bucket").isin(touched)).drop("_bucket")
+        relevant = having_key(nearby, hint_if_small(changed.select(*trusted.TEXT_KEY)))
         labels = trusted.with_open_reviews(changed, relevant).where(~trusted.awaits_review())
         table.commit(labels.withColumns(trusted.extract_columns()), version=delivery_no)
 
