@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.jobs.metric_tables import record_history
 from shelfmark.plans import evaluation_sql
+from shelfmark.sources.files import list_names
 from shelfmark.sources.keyed_table import KeyedTable
 from shelfmark.sources.tables import read_table
 from tests.support import assert_matches_sql, rows_of, settings
@@ -36,8 +37,8 @@ def test_every_version_can_be_read(table, version):
     assert rows_of(table.read(version).where("v < 0")) == changed
 
 
-def test_few_folders_are_listed_and_read(table):
-    listings = [len(folders + files) for _, folders, files in os.walk(f"{table.path}/log")]
+def test_few_folders_are_listed_and_read(spark, table):
+    listings = [len(list_names(spark, folder)) for folder, _, _ in os.walk(f"{table.path}/log")]
     commits_read = {re.search(r"/data/([^/]+)/", file)[1] for file in table.read().inputFiles()}
     assert max(listings) <= 100
     assert len(commits_read) <= table.compact_after
