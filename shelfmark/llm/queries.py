@@ -20,12 +20,12 @@ from shelfmark.llm.neighbours import ForestIndex
 from shelfmark.llm.pareto_mix import ParetoMix, cycling_weights
 from shelfmark.llm.quality import QualityModel, score_quality
 from shelfmark.llm.secret_ledger import BASE_RULES, SecretLedger
-from shelfmark.llm.token_orc import TokenStore
+from shelfmark.llm.token_orc import TokenStore, document_batches
 from shelfmark.llm.tokenization import TokenizerFile
 from shelfmark.llm.toxicity import ToxicityModel, score_toxicity
 from shelfmark.llm.winnowing import benchmark_overlap
 from shelfmark.sources.tables import table_path
-from shelfmark.workspace import scratch_folder
+from shelfmark.workspace import materialize, scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
@@ -50,7 +50,8 @@ def stored_token_digests(documents: DataFrame, path: str | None = None) -> DataF
     store = TokenStore(spark, path or scratch_folder(spark, "token-ids"))
     store.write(documents, TokenizerFile.load(TOKENIZER_FILE), END_ID)
     checksum = F.arrow_udf(_crc32_of_lists, "bigint")("ids").alias("ids_crc32")
-    return store.read().select("doc_id", "start", "n_tokens", checksum)
+    with document_batches(spark):
+        return materialize(store.read().select("doc_id", "start", "n_tokens", checksum))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

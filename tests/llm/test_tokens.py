@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfmark.llm import queries
+from shelfmark.llm import queries, token_orc
 from shelfmark.llm.token_orc import OrcLayout, TokenStore
 from shelfmark.llm.token_rollup import TokenRollup
 from shelfmark.llm.tokenization import Encoder, TokenizerFile
@@ -71,6 +71,27 @@ def test_odd_and_repeated_rows_lie_in_order_across_files(spark, tmp_path):
         store.write(documents(spark, []), BYTE_BPE, 2)
 
 
+def test_texts_and_ids_reach_the_workers_in_small_batches(spark, monkeypatch):
+    most = 2 * 2**20
+
+    def checked_chunks(texts, budget, text_chunks=token_orc.text_chunks):
+        if texts.nbytes > most:
+            raise MemoryError(f"a batch of {texts.nbytes} bytes")
+        return text_chunks(texts, budget)
+
+    def batch_bytes(lists: pa.Array) -> pa.Array:
+        return pa.array(np.full(len(lists), lists.nbytes))
+
+    monkeypatch.setattr(token_orc, "text_chunks", checked_chunks)
+    monkeypatch.setattr(queries, "_crc32_of_lists", batch_bytes)
+    table = spark.range(600).selectExpr("id AS doc_id", "repeat('one two ', 1000) AS text")
+    with support.settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        before = spark.conf.getAll
+        sizes = rows_of(queries.stored_token_digests(table), "ids_crc32")
+        assert spark.conf.getAll == before
+    assert len(sizes) == 600 and max(sizes) <= (most,)
+
+
 def test_an_empty_store(spark, tmp_path):
     store = TokenStore(spark, str(tmp_path))
     store.write(documents(spark, []), BYTE_BPE, 2)
