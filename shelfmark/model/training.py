@@ -33,9 +33,11 @@ from shelfmark.model.network import Network, as_lists, as_matrix
 MAX_SHARD_ROWS = 1_000_000
 MIN_SHARD_ROWS = 8_192
 
-# Sums are added in groups of at most this many, and of about this size, until few enough are left.
+# Sums are added in groups of at most this many, and of about this size, until one set is left.
 FAN_IN = 16
 _FAN_IN_BYTES = 256 * 2**20
+# A last group of no more than this size is not worth a shuffle, and is added after collecting it.
+_COLLECTED_BYTES = 4 * 2**20
 _SUMS = "part bigint, sums binary"
 _RESULTS = "split_name string, batch_no bigint, rows bigint, loss double, right_rows array<bigint>"
 
@@ -230,7 +232,7 @@ def measure(shards: DataFrame, network: Network) -> dict[str, Measurement]:
 def _sum_over(
     shards: Shards, network: Network, weights: Broadcast, stage: Stage, seed: tuple[int, ...]
 ) -> Sums | None:
-    """One set of sums per task, added up in a tree so that only a few are collected."""
+    """One set of sums per task, added up in a tree, so that more tasks send back no more."""
     level_sizes = network.level_sizes
 
     def packed(part: int, sums: Sums | None) -> pa.Table:
@@ -239,7 +241,9 @@ def _sum_over(
         return pa.table(columns, ["part", "sums"])
 
     def total_of(table: pa.Table) -> Sums | None:
-        return add_up(Sums(*pickle.loads(content.as_buffer())) for content in table["sums"])
+        # A shuffle delivers the parts in any order, which would show in the rounding.
+        contents = (table["sums"][row] for row in np.argsort(table["part"].to_numpy()))
+        return add_up(Sums(*pickle.loads(content.as_buffer())) for content in contents)
 
     def sum_shard(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = Network(level_sizes, *weights.value)
@@ -254,10 +258,11 @@ def _sum_over(
 
     size = network.heads.nbytes + (network.vectors.nbytes if stage.tune_encoder else 0)
     fan_in = min(FAN_IN, max(2, _FAN_IN_BYTES // size))
+    collected = min(fan_in, max(1, _COLLECTED_BYTES // size))
     sums = shards.rows.select("inputs", "targets", "ticket").mapInArrow(sum_shard, _SUMS)
     parts = shards.partitions
-    while parts > fan_in:
+    while parts > collected:
         parts = math.ceil(parts / fan_in)
-        grouped = sums.withColumn("part", F.col("part") % parts).groupBy("part")
+        grouped = sums.withColumn("next_part", F.col("part") % parts).groupBy("next_part")
         sums = grouped.applyInArrow(sum_group, _SUMS)
     return total_of(sums.toArrow())
