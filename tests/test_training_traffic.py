@@ -9,6 +9,7 @@ from shelfmark.model.classifier import Classifier
 from shelfmark.model.recipes import NGRAM_STAGES
 from shelfmark.model.training import Samples, fit
 from shelfmark.plans import inputs
+from shelfmark.plans import training as queries
 
 
 @pytest.fixture
@@ -45,3 +46,14 @@ def test_a_fit_collects_one_total_per_update_and_loses_no_bit(
     assert sets_collected[3:] == [4, 4, 4]
     assert (added_in_tasks.heads == added_afterwards.heads).all()
     assert (added_in_tasks.vectors == added_afterwards.vectors).all()
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.tracked_training_run,
+    ],
+)
+def test_a_whole_job_collects_one_total_per_update(spark, data_dir, sets_collected, query):
+    query(spark, data_dir)
+    assert sets_collected == [1] * sum(stage.epochs * stage.updates for stage in NGRAM_STAGES)
