@@ -52,6 +52,7 @@ def test_a_fit_collects_one_total_per_update_and_loses_no_bit(
     "query",
     [
         queries.tracked_training_run,
+        queries.train_job,
     ],
 )
 def test_a_whole_job_collects_one_total_per_update(spark, data_dir, sets_collected, query):
