@@ -54,6 +54,7 @@ def test_a_fit_collects_one_total_per_update_and_loses_no_bit(
         queries.tracked_training_run,
         queries.train_job,
         queries.full_model_refresh,
+        queries.refit_and_classify,
     ],
 )
 def test_a_whole_job_collects_one_total_per_update(spark, data_dir, sets_collected, query):
