@@ -4,8 +4,10 @@ from dataclasses import replace
 
 import pytest
 
+from shelfmark.conventions import DEPTH, LEVEL_COLUMNS
 from shelfmark.model import training
 from shelfmark.model.classifier import Classifier
+from shelfmark.model.labels import LabelSet
 from shelfmark.model.recipes import NGRAM_STAGES
 from shelfmark.model.training import Samples, fit
 from shelfmark.plans import inputs
@@ -48,6 +50,16 @@ def test_a_fit_collects_one_total_per_update_and_loses_no_bit(
     assert (added_in_tasks.vectors == added_afterwards.vectors).all()
 
 
+def test_more_shards_than_one_task_adds_up_still_give_one_total(spark, sets_collected, monkeypatch):
+    monkeypatch.setattr(training, "shard_count", lambda rows, cores: 4 * training.FAN_IN)
+    levels = [f"int(id % 2) AS {level}" for level in LEVEL_COLUMNS]
+    rows = spark.range(2_000).selectExpr("id", "'train' AS split_name", "hex(id) AS ocr", *levels)
+    start = Classifier.on_ngrams(LabelSet((("01", "UNKNOWN"),) * DEPTH, tuple(range(2 * DEPTH))))
+    stage = NGRAM_STAGES[0]._replace(epochs=1, updates=1)
+    fit(start, Samples.of_texts(rows, ["id"], batch_size=4), [stage])
+    assert sets_collected == [1]
+
+
 @pytest.mark.parametrize(
     "query",
     [
