@@ -56,10 +56,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(computed) if is_small else computed
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a table that is cheap to read again is small enough to be broadcast."""
+    (is_small,) = stored.limit(BROADCAST_ROWS + 1).agg(_fits(stored)).first()
+    return is_small
+
+
 def hint_if_small(stored: DataFrame) -> DataFrame:
     """A table that is cheap to read again, marked for broadcast if it is small."""
-    (is_small,) = stored.limit(BROADCAST_ROWS + 1).agg(_fits(stored)).first()
-    return F.broadcast(stored) if is_small else stored
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
 def one_task_if_in_memory(table: DataFrame) -> DataFrame:

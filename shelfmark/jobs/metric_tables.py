@@ -16,7 +16,7 @@ _POINT = "metric_name string, metric_value double"
 def history_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of per-epoch losses and accuracies of all training runs."""
     schema = f"run_id bigint, epoch_no int, split_name string, {_POINT}, row_count bigint"
-    return KeyedTable(spark, path, schema, [*EPOCH_KEY, "metric_name"])
+    return KeyedTable(spark, path, schema, [*EPOCH_KEY, "metric_name"], merge_by=EPOCH_KEY)
 
 
 def evaluation_table(spark: SparkSession, path: str) -> KeyedTable:

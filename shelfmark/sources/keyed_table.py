@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfmark.bounded import hint_if_small
+from shelfmark.bounded import fits_broadcast, hint_if_small
 from shelfmark.operators.joins import having_key, lacking_key
 from shelfmark.operators.ranking import first_per_key
 from shelfmark.sources.files import folder_size, list_names, read_text, write_file, write_json
@@ -48,6 +48,11 @@ class KeyedTable:
     default the key, into buckets of about ``bucket_bytes``. A reader sorts only the changes; the
     base passes them in an anti-join, without a shuffle while their keys can be broadcast.
 
+    Changes that are too many for that, and at least half the size of the base, are sorted together
+    with it instead, so that each row is shuffled once. Rows are then dealt by ``merge_by``, by
+    default the key. It may name a part of the key that only a few rows share; those rows stay side
+    by side and compress better.
+
     Superseded folders are only read for earlier versions; they are left for the owner's retention
     policy. A table takes one writer at a time.
     """
@@ -59,6 +64,7 @@ class KeyedTable:
     bucket_by: Sequence[str] = ()
     compact_after: int = 16
     bucket_bytes: int = 128 * 2**20
+    merge_by: Sequence[str] = ()
 
     def latest_version(self) -> int:
         """The number of the last commit; -1 for a new table."""
@@ -127,12 +133,25 @@ class KeyedTable:
             return self._scan(parts)
         base, *changes = parts
         matching = None if matching is None else hint_if_small(matching)
-        rows = self._scan_base(base, matching)
+        rows = self._scan_base(base, matching).where(~F.col("_deleted"))
         if changes:
-            replaced = hint_if_small(_only(self._scan(changes), matching).select(*self.key))
-            rows = lacking_key(rows, replaced).unionByName(self._latest(changes, matching))
+            changed = _only(self._scan(changes), matching)
+            replaced = changed.select(*self.key)
+            are_few = fits_broadcast(replaced)
+            if are_few or 2 * sum(part.size for part in changes) < base.size:
+                rows = lacking_key(rows, F.broadcast(replaced) if are_few else replaced)
+                rows = rows.unionByName(self._latest(changes, matching))
+            else:
+                rows = self._latest_in_one_shuffle(rows.unionByName(changed))
         return rows.where(~F.col("_deleted"))
 
+    def _latest_in_one_shuffle(self, rows: DataFrame) -> DataFrame:
+        """No key is hot, as it has one row per part at most, so none is thinned out beforehand."""
+        # The rows compress well, so partitions that were merged by size would be large to sort.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        dealt = rows.repartition(tasks, *(self.merge_by or self.key))
+        return first_per_key(dealt, self.key, [F.desc("_version")])
+
     def _latest(self, changes: Sequence[_Part], matching: DataFrame | None = None) -> DataFrame:
         rows = _only(self._scan(changes), matching)
         return first_per_key(rows, self.key, [F.desc("_version")]) if len(changes) > 1 else rows

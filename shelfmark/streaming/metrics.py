@@ -16,6 +16,7 @@ from shelfmark.operators.metrics import accuracy_profile
 from shelfmark.operators.outcomes import CASE_KEY, MODEL_AND_SPLIT, outcomes, usable_scores
 from shelfmark.sources.keyed_table import KeyedTable
 from shelfmark.streaming.sinks import LiveTable, keep_current, upsert
+from shelfmark.workspace import materialize, scratch_scope
 
 _DAILY_ACCURACY = (
     "model_name string, split_name string, scored_day date, row_count bigint, "
@@ -49,9 +50,11 @@ def maintain_metric_history(logs: DataFrame, folder: str, interval: str | None =
     newest = F.max(F.struct(*LOG_ORDER, "batch_rows", "loss", "right_rows")).alias("log")
     newest_logs = logs.groupBy(*BATCH_KEY).agg(newest).select(*BATCH_KEY, "log.*")
 
+    @scratch_scope()
     def merge(changed: DataFrame, delivery_no: int) -> None:
         upsert(batches, changed, delivery_no)
-        epochs = batches.changes(delivery_no).select(*EPOCH_KEY).distinct()
+        # The table reads these several times: to check sizes, to pick buckets and to join.
+        epochs = materialize(batches.changes(delivery_no).select(*EPOCH_KEY).distinct())
         points = epoch_points(batches.read(delivery_no, matching=epochs))
         history.commit(points, deleted=is_void(), version=delivery_no)
 

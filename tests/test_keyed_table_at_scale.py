@@ -7,12 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmark import bounded
 from shelfmark.jobs.metric_tables import record_history
 from shelfmark.plans import evaluation_sql
 from shelfmark.sources.files import list_names
 from shelfmark.sources.keyed_table import KeyedTable
 from shelfmark.sources.tables import read_table
-from tests.support import assert_matches_sql, rows_of, settings
+from tests.support import assert_matches_sql, frame, in_order, rows_of, settings
 from tests.test_plans_at_scale import NO_BROADCASTS, final_plan
 
 BASE_ROWS, COMMITS = 200_000, 200
@@ -58,6 +59,37 @@ def test_a_merge_reads_only_the_buckets_of_its_keys(spark, table):
     assert len(buckets.split(",")) <= 3 < len(list(Path(table.path).glob("data/*/*/_bucket=*")))
 
 
+def test_a_large_base_is_not_sorted_with_small_changes(table, monkeypatch):
+    monkeypatch.setattr(bounded, "BROADCAST_ROWS", 0)
+    plan = final_plan(table.read().where("v < 0"))
+    assert re.search("BroadcastHashJoin .* LeftAnti", plan)
+
+
+@pytest.mark.parametrize("merge_by", [(), ["a"]])
+def test_many_changes_are_merged_in_one_shuffle(spark, tmp_path, monkeypatch, merge_by):
+    monkeypatch.setattr(bounded, "BROADCAST_ROWS", 0)
+    schema = "a int, b string, v int"
+    table = KeyedTable(spark, str(tmp_path), schema, ["a", "b"], merge_by=merge_by)
+    commits = [
+        {(1, "x"): 1, (1, None): 2, (None, None): 3, (2, ""): None, (3, "x"): 4, (4, "x"): None},
+        {(1, None): 5, (None, None): None, (2, ""): 6, (9, "x"): None},
+        {},
+        {(None, None): 7, (1, "x"): None, (None, "x"): 8},
+    ]
+    state = {}
+    for changes in commits:
+        rows = frame(spark, schema, [(*key, v) for key, v in changes.items()])
+        table.commit(rows, deleted=F.isnull("v"))
+        state |= changes
+        live = in_order((*key, v) for key, v in state.items() if v is not None)
+        assert rows_of(table.read()) == live
+
+    wanted = frame(spark, "a int", [(None,), (1,)])
+    assert rows_of(table.read(matching=wanted)) == [(None, None, 7), (None, "x", 8), (1, None, 5)]
+    with settings(spark, NO_BROADCASTS):
+        assert final_plan(table.read()).count("Exchange") == 1
+
+
 @pytest.mark.parametrize("order", [(0, 1), (1, 0, 1)])
 def test_logs_that_are_recorded_in_parts_give_the_history_of_all(spark, data_dir, tmp_path, order):
     logs = read_table(spark, data_dir, "training_logs")

@@ -4,9 +4,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfmark import bounded
 from shelfmark.jobs.metric_tables import record_history
 from shelfmark.model.store import load_model
-from shelfmark.plans import evaluation_sql, extraction_sql, preparation_sql, streams_sql
+from shelfmark.plans import evaluation_sql, extraction_sql, preparation_sql, streams, streams_sql
 from shelfmark.sources import keyed_table
 from shelfmark.sources.tables import read_table, table_path
 from shelfmark.streaming import labels, metrics
@@ -14,6 +15,7 @@ from shelfmark.streaming.arrivals import read_arrivals
 from shelfmark.streaming.sinks import STATE_SETTINGS
 from tests import odd_rows
 from tests.support import arrow_table, assert_matches_sql, rows_of
+from tests.test_plans_at_scale import final_plan
 
 UNCATEGORISED_TEXTS = """
 SELECT DISTINCT mapping_group_id, verified_ocr_value_id, ocr_value_verified
@@ -74,6 +76,21 @@ def test_a_table_without_its_progress_is_not_continued(spark, odd_dir, tmp_path)
         metrics.maintain_metric_history(logs, str(tmp_path))
 
 
+def test_a_large_history_finds_its_epochs_once_a_delivery(spark, odd_dir, monkeypatch):
+    plans = []
+
+    def read(table, as_of=None, matching=None, read=keyed_table.KeyedTable.read):
+        if matching is not None:
+            plans.append(final_plan(matching))
+        return read(table, as_of, matching)
+
+    monkeypatch.setattr(keyed_table.KeyedTable, "read", read)
+    monkeypatch.setattr(bounded, "BROADCAST_ROWS", 0)
+    history = streams.stream_metric_history(spark, odd_dir)
+    assert_matches_sql(history, evaluation_sql.METRIC_HISTORY, odd_dir)
+    assert plans and not any("Exchange" in plan for plan in plans)
+
+
 def states_after(spark, tmp_path, job, table, deliveries):
     (tmp_path / "arrivals").mkdir()
     live = job(read_arrivals(spark, f"{tmp_path}/arrivals", table), f"{tmp_path}/job", "0 seconds")
