Copy labels up the tree after shuffling them in category_rollup

Symptom: category_rollup shuffled 119 MB for 49 MB of input.
Evidence: Each label was copied to all of its ancestors before the shuffle that counts distinct texts, which moved 1.38 million rows and 30 MB. Another 88 MB go into building the trusted labels that the roll-up starts from; that part is unchanged.
Fix: Labels are reduced by text id and code first, and a text counts at a node only for its first code under it. Rows are copied up the tree last, where only totals per node are shuffled. A hot text has one row per code at most, split by top-level category. Nothing is broadcast.
Effect: at 1 GB of input CPU 406 -> 370 s, shuffle 1.16 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 289 -> 168 MB; at 6 GB of input CPU 1255 -> 827 s, shuffle 7.27 -> 5.96 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.15 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 721 -> 352 MB; with hot keys, at 1 GB of input CPU 404 -> 354 s, shuffle 1.33 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 323 -> 168 MB.

@@ -1,11 +1,11 @@
 """The category sheet: one line per path, with a code and a name for each level."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.bounded import broadcast_if_small
 from shelfmark.conventions import DEPTH, LEVELS, SEGMENT_WIDTH
-from shelfmark.functions.codes import code_depth, is_whole_code, lineage, prefix
+from shelfmark.functions.codes import code_depth, is_whole_code, lineage, prefix, shared_depth
 from shelfmark.functions.levels import level_rows
 from shelfmark.functions.text import is_filled
 from shelfmark.operators.joins import lookup_join
@@ -94,23 +94,26 @@ def with_known_ancestor(rows: DataFrame, nodes: DataFrame, code: str) -> DataFra
 def roll_up(extract: DataFrame, nodes: DataFrame) -> DataFrame:
     """Labels, distinct texts and receipts under every code of the extract or of the tree.
 
-    The top of the tree holds most of the labels, so they are first reduced by code and text id.
-    That spreads every code over all tasks, and turns the distinct count into a plain one.
+    Labels are first reduced by text id and code, so even a hot text has one row per code at most.
+    In order, a text's codes under any one node are neighbours, and only the first counts the text
+    there. Rows are thus copied up the tree last, and only each task's totals per node are shuffled.
     """
-    own_code, sums = F.col("category_code"), ["label_count", "own_count", "sum_receipts"]
+    text_id, own_code, code = map(F.col, ["verified_ocr_value_id", "category_code", "code"])
+    in_order = Window.partitionBy(text_id, prefix(own_code, 1)).orderBy(own_code)
+    is_first_of_text = code_depth(code) > F.col("counted_depth")
     totals = (
         extract.where(is_whole_code(own_code))
+        .groupBy(text_id, own_code)
+        .agg(F.count("*").alias("labels"), F.sum("sum_receipts").alias("sum_receipts"))
+        .withColumn("previous_code", F.lag(own_code).over(in_order))
+        .withColumn("counted_depth", shared_depth(own_code, F.col("previous_code")))
         .withColumn("code", F.explode(lineage(own_code)))
-        .groupBy("code", "verified_ocr_value_id")
-        .agg(
-            F.count("*").alias("label_count"),
-            F.count_if(F.col("code") == own_code).alias("own_count"),
-            F.sum("sum_receipts").alias("sum_receipts"),
-        )
         .groupBy("code")
         .agg(
-            F.count("verified_ocr_value_id").alias("text_count"),
-            *[F.sum(name).alias(name) for name in sums],
+            F.sum("labels").alias("label_count"),
+            F.sum(F.when(code == own_code, F.col("labels"))).alias("own_count"),
+            F.count(F.when(is_first_of_text, text_id)).alias("text_count"),
+            F.sum("sum_receipts").alias("sum_receipts"),
         )
     )
     counts = ["label_count", "own_count", "text_count", "sum_receipts"]

@@ -9,6 +9,7 @@ from shelfmark import bounded
 from shelfmark.operators import vocabulary
 from shelfmark.operators.cleaning import clean_extract
 from shelfmark.operators.joins import fan_out_join, lookup_join
+from shelfmark.operators.taxonomy import roll_up
 from shelfmark.operators.trusted import trusted_labels
 from shelfmark.plans import (
     evaluation,
@@ -102,6 +103,29 @@ def test_duplicates_are_dropped_before_the_shuffle(spark, data_dir, query):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(query(spark, data_dir)))
 
 
+def test_labels_are_copied_up_the_tree_after_their_last_shuffle(spark):
+    codes = ["0102", "01", "010203", "0103", "0102", "02", "0🍋", "0🍋01", "010", "", None]
+    labels = [(1, code, 1) for code in codes]
+    labels += [(None, "0102", 10), (None, "0102", 10), (None, "03", None), (2, "0103", None)]
+    schema = "verified_ocr_value_id bigint, category_code string, sum_receipts bigint"
+    nodes = frame(spark, "code string, breadcrumb string", [("01", "Food"), ("04", "Toys")])
+    totals = roll_up(frame(spark, schema, labels), nodes)
+    assert rows_of(totals) == [
+        ("01", 1, "Food", 8, 1, 2, 25),
+        ("0102", 2, None, 5, 4, 1, 23),
+        ("010203", 3, None, 1, 1, 1, 1),
+        ("0103", 2, None, 2, 2, 2, 1),
+        ("02", 1, None, 1, 1, 1, 1),
+        ("03", 1, None, 1, 1, 0, 0),
+        ("04", 1, "Toys", 0, 0, 0, 0),
+        ("0🍋", 1, None, 2, 1, 1, 2),
+        ("0🍋01", 2, None, 1, 1, 1, 1),
+    ]
+    after_copying, _, before_copying = final_plan(totals).partition("Generate explode")
+    assert not re.search("Exchange.*verified_ocr_value_id", after_copying)
+    assert "partial_count" in before_copying
+
+
 def test_accuracy_neither_shuffles_logits_nor_computes_losses(spark, data_dir):
     plan = final_plan(evaluation.cumulative_accuracy(spark, data_dir))
     assert "logits" not in plan[: plan.rindex("Exchange")]
