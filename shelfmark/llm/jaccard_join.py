@@ -4,7 +4,7 @@
 2. Bands of the signatures sort the texts into buckets, and a crowded bucket is cut into tiles, so a
    task's work is bounded however many texts are alike.
 3. In each tile, signatures are compared step by step and hopeless pairs are dropped.
-4. Only texts with a surviving pair are shingled again, and their pairs are verified exactly.
+4. Only texts with a surviving pair are read again, and their pairs are verified exactly.
 5. A tile reports a count of links and one spanning edge per text. Pairs never become rows, unless
    they are asked for.
 
@@ -32,8 +32,11 @@ from shelfmark.workspace import materialize, materialize_observed
 TEXTS_PER_BLOCK = 1_024
 SHINGLES_PER_BLOCK = 500_000
 _SKETCH = "struct<digest:binary,size:bigint,signature:binary>"
-_SHINGLES = "struct<digest:binary,shingles:array<bigint>>"
-_PLACED = "bucket bigint, left_block int, right_block int, doc_id bigint, block int"
+_SHINGLES = "struct<digest:binary,shingles:array<bigint>,signature:binary>"
+_PLACED = (
+    "bucket bigint, left_block int, right_block int, "
+    "doc_id bigint, block int, copies bigint, clique bigint"
+)
 
 
 class JaccardJoin:
@@ -172,7 +175,7 @@ class JaccardJoin:
             .groupBy("doc_id")
             .agg(F.max("best")["doc_id"].alias("centre"))
         )
-        sets = materialize(self._sets(centres))
+        sets = materialize(self._sets(centres).drop("signature"))
         central = sets.toDF("centre", "central").join(centres.select("centre").distinct(), "centre")
         jaccard = F.size(F.array_intersect("shingles", "central")) / F.size(
             F.array_union("shingles", "central")
@@ -194,7 +197,7 @@ class JaccardJoin:
         self, report: Callable[[Tile], dict], schema: str, cliques: DataFrame | None = None
     ) -> DataFrame:
         """Prune the pairs outside ``cliques``, fetch the survivors' shingles, and ``report``."""
-        texts = self._distinct.select("doc_id", "signature", "copies")
+        texts = _having_id(self._distinct, self._members).select("doc_id", "signature", "copies")
         if cliques is None:
             texts = texts.withColumn("clique", F.col("doc_id"))
         else:
@@ -207,33 +210,48 @@ class JaccardJoin:
             placed = placed.unionByName(in_many_tiles(crowd))
         signed = placed.join(texts, "doc_id")
         candidates = materialize(map_tiles(signed, self._similarity, Tile.paired_members, _PLACED))
-        members = candidates.join(texts, "doc_id").join(self._sets(candidates), "doc_id")
+        members = candidates.join(self._sets(candidates, signed=True), "doc_id")
         return map_tiles(members, self._similarity, report, schema)
 
-    def _sets(self, wanted: DataFrame) -> DataFrame:
-        """The ``shingles`` of each wanted ``doc_id``, from the text that gave its signature."""
-        similarity = self._similarity
-        found = map_texts(lambda texts: _shingles(texts, similarity), F.col("text"), _SHINGLES)
-        ids = measure(wanted.select("doc_id").distinct()).for_join()
+    def _sets(self, wanted: DataFrame, *, signed: bool = False) -> DataFrame:
+        """The ``shingles`` of each wanted ``doc_id``, from the text that gave its signature.
+
+        The ``signature`` is empty unless ``signed``. Making it again for these few texts spares a
+        join with the signatures of all.
+        """
+        words = self._similarity.shingle_words
+        length = self._similarity.signature_length if signed else 0
+        found = map_texts(lambda texts: _shingles(texts, words, length), F.col("text"), _SHINGLES)
         return (
-            self._texts.join(ids, "doc_id", "left_semi")
+            _having_id(self._texts, wanted)
             .select("doc_id", found.alias("found"))
             .groupBy("doc_id")
-            .agg(F.max("found")["shingles"].alias("shingles"))
+            .agg(F.max("found").alias("found"))
+            .select("doc_id", "found.shingles", "found.signature")
         )
 
 
+def _having_id(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows with a wanted ``doc_id``. While those are few, the others are not shuffled."""
+    return rows.join(measure(wanted.select("doc_id").distinct()).for_join(), "doc_id", "left_semi")
+
+
 def _sketches(texts: pa.Array, similarity: Similarity) -> pa.StructArray:
     sizes, shingles = minhash.shingle_sets(texts, similarity.shingle_words)
-    signed = minhash.signatures(sizes[sizes > 0], shingles, similarity.signature_length)
-    fields = [_digests(sizes, shingles), pa.array(sizes), _binary(signed, sizes > 0)]
+    signatures = _signatures(sizes, shingles, similarity.signature_length)
+    fields = [_digests(sizes, shingles), pa.array(sizes), signatures]
     return pa.StructArray.from_arrays(fields, ["digest", "size", "signature"])
 
 
-def _shingles(texts: pa.Array, similarity: Similarity) -> pa.StructArray:
-    sizes, shingles = minhash.shingle_sets(texts, similarity.shingle_words)
-    fields = [_digests(sizes, shingles), list_array(sizes, shingles.view(np.int64))]
-    return pa.StructArray.from_arrays(fields, ["digest", "shingles"])
+def _shingles(texts: pa.Array, shingle_words: int, signature_length: int) -> pa.StructArray:
+    sizes, shingles = minhash.shingle_sets(texts, shingle_words)
+    signatures = _signatures(sizes, shingles, signature_length)
+    fields = [_digests(sizes, shingles), list_array(sizes, shingles.view(np.int64)), signatures]
+    return pa.StructArray.from_arrays(fields, ["digest", "shingles", "signature"])
+
+
+def _signatures(sizes: np.ndarray, shingles: np.ndarray, length: int) -> pa.Array:
+    return _binary(minhash.signatures(sizes[sizes > 0], shingles, length), sizes > 0)
 
 
 def _digests(sizes: np.ndarray, shingles: np.ndarray) -> pa.Array:

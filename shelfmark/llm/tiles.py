@@ -34,7 +34,7 @@ class Tile:
     threshold: float
 
     def paired_members(self) -> dict:
-        """The tile, id and block of the members that have a pair worth verifying."""
+        """The members that have a pair worth verifying, with their tile but no signature."""
         is_paired = np.zeros(len(self.members), bool)
         is_paired[self.left] = is_paired[self.right] = True
         rows = np.count_nonzero(is_paired)
@@ -44,6 +44,8 @@ class Tile:
             "right_block": np.full(rows, self.key["right_block"], np.int32),
             "doc_id": self._column("doc_id")[is_paired],
             "block": self._column("block")[is_paired],
+            "copies": self._column("copies")[is_paired],
+            "clique": self._column("clique")[is_paired],
         }
 
     def link_counts(self) -> dict:
@@ -122,7 +124,7 @@ def map_tiles(
 
     def reports(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            for key, group in zip(batch.select(TILE).to_pylist(), batch["members"]):
+            for key, group in zip(batch["tile"].to_pylist(), batch["members"]):
                 group, band = group.values, key["bucket"] % similarity.bands
                 signed = utf8_bytes(group.field("signature"))[0].reshape(len(group), -1)
                 block, clique = (group.field(name).to_numpy() for name in ("block", "clique"))
@@ -144,9 +146,11 @@ def map_tiles(
         if pending:
             yield pa.concat_batches(pending)
 
-    member = F.struct("doc_id", *members.drop("doc_id", *TILE).columns)
+    fields = ["doc_id", *members.drop("doc_id", *TILE).columns]
+    # Spark drops constant block numbers from a key of several columns, and then shuffles again.
+    keyed = members.select(F.struct(*TILE).alias("tile"), *fields)
     # A tile is far more work than its bytes suggest, so partitions must not be merged by size.
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = members.repartition(tasks, *TILE).groupBy(*TILE)
-    tiles = tiles.agg(F.sort_array(F.collect_list(member)).alias("members"))
+    tiles = keyed.repartition(tasks, "tile").groupBy("tile")
+    tiles = tiles.agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("members"))
     return tiles.mapInArrow(in_batches, schema)

@@ -16,7 +16,8 @@ from shelfmark.llm.components import component_roots, local_roots
 from shelfmark.llm.jaccard_join import JaccardJoin
 from shelfmark.llm.minhash import Similarity
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import assert_close, frame, rows_of, stored_rows
+from tests.support import assert_close, frame, rows_of, settings, stored_rows
+from tests.test_plans_at_scale import NO_BROADCASTS, final_plan
 
 
 def shingles(text):
@@ -92,6 +93,33 @@ def test_a_tight_crowd_is_counted_without_visiting_its_pairs(spark, monkeypatch)
     assert max(rows_in_tiles) < 5 * 20_000
 
 
+def test_only_needed_signatures_are_shuffled_and_tiles_are_dealt_once(spark, monkeypatch):
+    plans = []
+
+    def planning(*arguments, map_tiles=jaccard_join.map_tiles):
+        plans.append(final_plan(map_tiles(*arguments)))
+        return map_tiles(*arguments)
+
+    monkeypatch.setattr(jaccard_join, "map_tiles", planning)
+    texts = [*[prose(seed, 100) for seed in range(20)], f"{prose(0, 100)} end"]
+    with settings(spark, NO_BROADCASTS):
+        links = JaccardJoin(documents(spark, texts)).links()
+        assert rows_of(links, "left_id", "right_id") == [(0, 20)]
+    pruning, verifying = plans
+    assert re.search("BroadcastHashJoin .* LeftSemi", pruning)
+    assert not re.search("FileScan .*signature", verifying)
+    for plan in plans:
+        assert len(re.findall(r"Exchange hashpartitioning\((tile|bucket)", plan)) == 1
+
+
+def test_an_id_with_several_texts_is_linked_by_one_of_them(spark):
+    first, second = prose(1, 100), prose(2, 100)
+    repeated = [(1, first), (1, second), (1, second), (1, None), (1, "")]
+    near = [(2, f"{first} end"), (3, f"{second} end"), (None, f"{first} too"), (4, None), (5, " ")]
+    classes = JaccardJoin(frame(spark, DOCUMENTS, repeated + near)).classes()
+    assert rows_of(classes) == [(1, 1, 1), (2, 1, 1), (3, 3, 0), (4, 4, 0), (5, 5, 0)]
+
+
 def test_one_row_of_each_class_stays(spark):
     first, second = prose(1, 100), prose(2, 100)
     rows = [(5, first), (3, f"{first} end"), (3, f"{first} end"), (7, second), (8, None), (9, None)]
